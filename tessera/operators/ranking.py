@@ -1,15 +1,17 @@
-"""Ranking and ordering within groups.
+"""Ranking and ordered scans within groups.
 
 ``top_k_within`` keeps the first k rows per group. Spark plans a row_number
 filter as a WindowGroupLimit that also runs before the shuffle, so each task
 sends at most k rows per group and no group is ever gathered whole.
 
-``rank_within`` numbers every row of a group. A plain window would sort a
-whole group in one task, which does not scale when a group holds a large
-share of the rows (five languages, or one taxi with a tenth of all trips).
-Instead the rows are range-partitioned on (group, order), which spreads even
-one huge group over many tasks; each task numbers its slice locally and a
-small table of per-slice counts turns local numbers into group-wide ones.
+Numbering every row of a group, or pairing each row with its predecessor,
+needs the whole group in order. A plain window sorts a whole group inside one
+task, which does not scale when one group holds a large share of the rows (a
+language among five, or one taxi with a tenth of all trips). ``slice_in_order``
+range-partitions the rows on (group, order) instead: even one huge group is
+spread over many slices, each slice is processed locally, and a small table
+with one row per (group, slice) carries counts and boundary rows across
+slices. That table has at most slices + groups rows.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import shared_root
 
-_PID = "_slice"
-_LOCAL = "_local_seq"
+SLICE = "_slice"
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -36,42 +37,69 @@ def top_k_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 
 
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "rank") -> DataFrame:
-    """The global first k rows with their rank; planned as a partial plus final top-k."""
+    """The global first k rows with their rank, planned as a bounded partial and final top-k."""
     ranked = df.orderBy(*_cols(order)).limit(k)
-    w = Window.orderBy(*_cols(order))
-    return ranked.withColumn(name, F.row_number().over(w))
+    return ranked.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order))))
 
 
-def rank_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    name: str = "rank",
-    slices: int | None = None,
-) -> DataFrame:
-    """Number every row 1, 2, ... within its group of ``keys`` by ``order`` (a total order).
+def slice_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], slices: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on (keys, order) with each row's slice number in ``_slice``.
 
-    Works for groups of any size: no task ever holds more than one range slice.
+    The result is checkpointed to the shared folder, which fixes the slice of
+    every row for all later uses and cuts the lineage.
     """
     spark = df.sparkSession
     shared_root(spark)
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    order_cols = _cols(order)
-    # Range-partition on the full sort key, then fix each row's slice number by
-    # checkpointing, so both uses below see the same slices.
-    sliced = (
-        df.repartitionByRange(n, *_cols(keys), *order_cols)
-        .withColumn(_PID, F.spark_partition_id())
+    return (
+        df.repartitionByRange(n, *_cols(keys), *_cols(order))
+        .withColumn(SLICE, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local_w = Window.partitionBy(_PID, *keys).orderBy(*order_cols)
-    local = sliced.withColumn(_LOCAL, F.row_number().over(local_w))
-    # Rows per (group, slice); at most slices + groups rows, since each slice is a contiguous range.
-    counts = sliced.groupBy(*keys, _PID).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def rank_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rank", slices: int | None = None
+) -> DataFrame:
+    """Number every row 1, 2, ... within its group of ``keys`` by ``order`` (a total order)."""
+    sliced = slice_in_order(df, keys, order, slices)
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*_cols(order))))
+    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
-        local.join(offsets, [*keys, _PID], "inner")
-        .withColumn(name, (F.col("_offset") + F.col(_LOCAL)).cast("int"))
-        .drop(_PID, _LOCAL, "_offset")
+        local.join(offsets, [*keys, SLICE])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop(SLICE, "_local", "_offset")
+    )
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    cols: Sequence[str],
+    prefix: str = "prev_",
+    slices: int | None = None,
+) -> DataFrame:
+    """Each row with ``cols`` of the row before it in its group (null for a group's first row)."""
+    sliced = slice_in_order(df, keys, order, slices)
+    w = Window.partitionBy(SLICE, *keys).orderBy(*_cols(order))
+    local = sliced.select(
+        "*",
+        F.row_number().over(w).alias("_local"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        *[F.lag(c).over(w).alias(prefix + c) for c in cols],
+    )
+    # The last row of each (group, slice), and for each slice the last row of the group's previous slice.
+    last = local.where("_last").select(*keys, SLICE, F.struct(*cols).alias("_row"))
+    carried = last.select(
+        *keys, SLICE, F.lag("_row").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry")
+    )
+    firsts = local.where(F.col("_local") == 1).join(carried, [*keys, SLICE], "left")
+    firsts = firsts.select(
+        *[c for c in local.columns if not c.startswith(prefix) or c[len(prefix):] not in cols],
+        *[F.col(f"_carry.{c}").alias(prefix + c) for c in cols],
     )
+    rest = local.where(F.col("_local") > 1)
+    return rest.unionByName(firsts).drop(SLICE, "_local", "_last")

@@ -27,6 +27,8 @@ def _norm(v):
         return v + 0.0
     if isinstance(v, decimal.Decimal):
         return float(v) + 0.0
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
