@@ -404,3 +404,12 @@ def run_approx_pm10_site_percentiles(spark, d):
 
 def run_pm10_hour_gap_fill(spark, d):
     return pm10_hour_gap_fill(_r(spark, d))
+
+
+def run_pm10_radius_app(spark, d):
+    """The application's report for the default centre, radius and years over the folder's table."""
+    from tessera.apps.pm10_radius import parse_args, radius_report
+    from tessera.sources.tables import table_path
+
+    args = parse_args([table_path(d, PM10_HOURLY), str(CENTRE[0]), str(CENTRE[1]), str(RADIUS_MILES), str(YEARS[0]), str(YEARS[1])])
+    return radius_report(spark, args)

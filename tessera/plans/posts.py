@@ -507,3 +507,19 @@ def run_question_answer_summary(spark, d):
 
 def run_stopword_list_checks(spark, d):
     return stopword_list_checks(_s(spark, d))
+
+
+def write_language_counts_text(questions: DataFrame, folder: str, languages: Sequence[str] = LANGS) -> None:
+    """Write '(language,count)' lines for the language counts into ``folder``, which must be empty."""
+    from tessera.sources.ingest import write_lines
+
+    write_lines(counts_as_lines(language_popularity(questions, languages)), "line", folder)
+
+
+def run_language_counts_text(spark, d):
+    """Write the default language counts as text into a new folder and return the lines read back."""
+    from tessera.session import fresh_dir
+
+    folder = fresh_dir(spark, "language-counts")
+    write_language_counts_text(_q(spark, d), folder)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
