@@ -413,3 +413,34 @@ def run_pm10_radius_app(spark, d):
 
     args = parse_args([table_path(d, PM10_HOURLY), str(CENTRE[0]), str(CENTRE[1]), str(RADIUS_MILES), str(YEARS[0]), str(YEARS[1])])
     return radius_report(spark, args)
+
+
+# ---------------------------------------------------------------- merging corrections
+
+READING_COLUMNS = (*READING_KEY, "date_local", "time_local", "latitude", "longitude", "sample_measurement", "date_of_last_change")
+READING_WINNER = ("date_of_last_change", "sample_measurement")
+READING_PARTITION = "gmt_month"
+
+
+def _reading_partition() -> Column:
+    return F.date_format("date_gmt", "yyyy-MM")
+
+
+def merge_readings(target: str, batch: DataFrame, batch_id: str | None = None) -> bool:
+    """Merge new and corrected readings into the table at ``target`` keyed by monitor and hour.
+
+    The rule is that of ``pm10_latest_readings``: the latest revision wins,
+    then the largest value. Only the UTC months the batch touches are
+    rewritten. With a ``batch_id`` an already recorded batch is skipped.
+    """
+    from tessera.operators.merge import merge_batch_once, merge_into
+
+    rows = batch.select(*READING_COLUMNS)
+    if batch_id is None:
+        merge_into(target, rows, READING_KEY, READING_WINNER, READING_PARTITION, _reading_partition())
+        return True
+    return merge_batch_once(target, batch_id, rows, READING_KEY, READING_WINNER, READING_PARTITION, _reading_partition())
+
+
+def read_merged_readings(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(*READING_COLUMNS)

@@ -504,3 +504,33 @@ def run_taxi_idle_gaps(spark, d):
 
 def run_taxi_shifts(spark, d):
     return taxi_shifts(_t(spark, d))
+
+
+# ---------------------------------------------------------------- merging daily batches
+
+UPSERT_COLUMNS = ("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp", "trip_seconds", "trip_total", "tips")
+UPSERT_WINNER = ("trip_total", "tips")
+UPSERT_PARTITION = "key_bucket"
+
+
+def merge_trips(target: str, batch: DataFrame, batch_id: str, buckets: int | None = None) -> bool:
+    """Merge a batch of trip records into the table at ``target`` keyed by unique_key.
+
+    The version kept is the one ``taxi_trips_latest`` keeps (largest total,
+    then tips). Rows are bucketed by a hash of the key, so every version of a
+    trip meets in one bucket and only touched buckets are rewritten. A batch
+    whose id is already recorded is skipped, so a rerun resumes where it stopped.
+    ``buckets`` defaults to the shuffle partition count and must stay fixed for a table.
+    """
+    from tessera.operators.merge import merge_batch_once
+
+    spark = batch.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("unique_key"), F.lit(buckets))
+    return merge_batch_once(
+        target, batch_id, batch.select(*UPSERT_COLUMNS), ["unique_key"], UPSERT_WINNER, UPSERT_PARTITION, bucket
+    )
+
+
+def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
