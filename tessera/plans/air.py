@@ -383,7 +383,12 @@ def run_pm10_state_yearly_trend(spark, d):
 
 
 def run_pm10_time_checks(spark, d):
-    return pm10_time_checks(_r(spark, d))
+    """Write the rows that break the time rules to a new quarantine folder and return the per-monitor summary."""
+    from tessera.session import fresh_dir
+
+    r = _r(spark, d)
+    pm10_time_quarantine(r).write.parquet(fresh_dir(spark, "pm10-time-quarantine"))
+    return pm10_time_checks(r)
 
 
 def run_pm10_nearest_sites(spark, d):

@@ -534,3 +534,55 @@ def merge_trips(target: str, batch: DataFrame, batch_id: str, buckets: int | Non
 
 def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def trip_rules() -> dict[str, Column]:
+    """Row-level rules for trip records; amounts compared as exact cents."""
+    money = [F.col(c).cast("decimal(14,2)") for c in ("fare", "tips", "extras", "trip_total")]
+    fare, tips, extras, total = money
+    tolls = F.coalesce(F.col("tolls").cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)"))
+    known = F.col("fare").isNotNull() & F.col("tips").isNotNull() & F.col("extras").isNotNull() & F.col("trip_total").isNotNull()
+    return {
+        "end_before_start": F.col("trip_end_timestamp") < F.col("trip_start_timestamp"),
+        "huge_total": F.col("trip_total") >= 1000,
+        "missing_area": F.col("pickup_community_area").isNull() | F.col("dropoff_community_area").isNull(),
+        "missing_money": F.col("trip_total").isNull(),
+        "total_mismatch": known & (F.abs(fare + tips + extras + tolls - total) > F.lit(0.01)),
+        "zero_seconds": F.col("trip_seconds") == 0,
+    }
+
+
+def taxi_trip_checks(trips: DataFrame) -> DataFrame:
+    """Rows breaking each rule, all seven rules present, with their share of all rows."""
+    from tessera.operators.quality import repeated_key_count, rule_counts
+
+    return rule_counts(trips, trip_rules()).unionByName(repeated_key_count(trips, "unique_key"))
+
+
+def split_checked_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, failing rows with ``failed_rules``) by the row-level rules."""
+    from tessera.operators.quality import failed_rules
+
+    flagged = trips.withColumn("_failed", failed_rules(trip_rules()))
+    clean = flagged.where(F.size("_failed") == 0).drop("_failed")
+    bad = flagged.where(F.size("_failed") > 0).withColumn("failed_rules", F.array_join("_failed", ",")).drop("_failed")
+    return clean, bad
+
+
+def write_checked_trips(trips: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
+    """Write passing rows to ``clean_dir`` and failing rows, with the rules they break, to ``quarantine_dir``."""
+    clean, bad = split_checked_trips(trips)
+    clean.write.mode("errorifexists").parquet(clean_dir)
+    bad.write.mode("errorifexists").parquet(quarantine_dir)
+
+
+def run_taxi_trip_checks(spark, d):
+    """Write the clean and quarantine tables to new folders and return the per-rule summary."""
+    from tessera.session import fresh_dir
+
+    t = _t(spark, d)
+    write_checked_trips(t, fresh_dir(spark, "trips-clean"), fresh_dir(spark, "trips-quarantine"))
+    return taxi_trip_checks(t)
