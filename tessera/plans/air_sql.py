@@ -151,3 +151,13 @@ SELECT state_code, county_code, site_num, poc, g.hh AS hour_utc,
 FROM p, unnest(generate_series(h + INTERVAL 1 HOUR, nh - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS g(hh)
 WHERE nh IS NOT NULL AND (epoch(nh) - epoch(h)) / 3600 - 1 BETWEEN 1 AND 6
 """
+PM10_RADIUS_APP = f"""
+SELECT 'The average pm10 hourly measurement within the range from 2005 to 2008 is '
+       || coalesce(avg_pm10::DECIMAL(28,2)::VARCHAR, 'no readings') || '.' AS sentence
+FROM ({PM10_RADIUS_MEAN}) m
+"""
+STREAM_PM10_LATEST = f"""
+SELECT state_code, county_code, site_num, parameter_code, poc, date_gmt, time_gmt, sample_measurement, date_of_last_change
+FROM ({_LATEST}) l
+"""
+PM10_UPSERT_CORRECTIONS = f"SELECT * EXCLUDE (n_versions) FROM ({_LATEST}) l"

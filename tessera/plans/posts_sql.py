@@ -141,3 +141,5 @@ SELECT raw, normalized,
        n_lines
 FROM n
 """
+LANGUAGE_COUNTS_TEXT = f"SELECT '(' || language || ',' || n_questions || ')' AS line FROM ({LANGUAGE_POPULARITY}) p"
+STREAM_LANGUAGE_POPULARITY = LANGUAGE_POPULARITY

@@ -586,3 +586,90 @@ def run_taxi_trip_checks(spark, d):
     t = _t(spark, d)
     write_checked_trips(t, fresh_dir(spark, "trips-clean"), fresh_dir(spark, "trips-quarantine"))
     return taxi_trip_checks(t)
+
+
+# ---------------------------------------------------------------- area graphs and fare model
+
+
+def taxi_area_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Community areas ranked by PageRank over trip counts between pickup and dropoff areas."""
+    from tessera.operators.graph import pagerank
+    from tessera.operators.ranking import rank_within
+
+    t = taxi_trips_latest(trips).where(
+        F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
+    )
+    edges = t.groupBy(
+        F.col("pickup_community_area").alias("src"), F.col("dropoff_community_area").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint()
+    scores = pagerank(edges, damping).select(F.col("node").alias("area"), "score")
+    return rank_within(scores, [], [F.desc("score"), F.asc("area")]).select("area", "score", "rank")
+
+
+def taxi_area_reachability(
+    trips: DataFrame, start_area: int = DEFAULT_AREA, t1="2016-12-07 00:00:00", t2="2016-12-08 00:00:00"
+) -> DataFrame:
+    """Areas reachable from ``start_area`` by time-respecting chains of trips within [t1, t2], with the
+    fewest trips and the earliest arrival."""
+    from tessera.operators.graph import earliest_arrivals
+
+    lo, hi = wall_clock(utc_seconds(t1)), wall_clock(utc_seconds(t2))
+    t = taxi_trips_latest(trips.where(
+        (F.col("trip_start_timestamp") >= F.lit(lo)) & (F.col("trip_end_timestamp") <= F.lit(hi))
+    )).where(
+        F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
+        & (F.col("trip_start_timestamp") >= F.lit(lo)) & (F.col("trip_end_timestamp") <= F.lit(hi))
+        & (F.col("trip_end_timestamp") >= F.col("trip_start_timestamp"))
+    )
+    legs = t.select(
+        F.col("pickup_community_area").alias("pu"), F.col("dropoff_community_area").alias("do"),
+        F.col("trip_start_timestamp").alias("s"), F.col("trip_end_timestamp").alias("e"),
+    )
+    reach = earliest_arrivals(legs, start_area, lo)
+    return reach.select(F.col("area").cast("long").alias("area"), "min_hops", F.col("arr").alias("earliest_arrival"))
+
+
+def trip_total_model(trips: DataFrame) -> DataFrame:
+    """Least-squares fit trip_total ≈ b0 + b1·miles + b2·minutes, with the training RMSE and row count.
+
+    The fit uses the closed form on centred second moments (population
+    covariances, computed by Spark's numerically stable aggregates) in one pass.
+    """
+    t = taxi_trips_latest(trips).where(
+        F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull() & F.col("trip_seconds").isNotNull()
+        & (F.col("trip_total") > 0) & (F.col("trip_total") < 1000)
+    ).select(F.col("trip_total").alias("y"), F.col("trip_miles").alias("m"), (F.col("trip_seconds") / 60.0).alias("t"))
+    mo = t.agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("m").alias("mm"), F.avg("t").alias("mt"),
+        F.var_pop("m").alias("vmm"), F.var_pop("t").alias("vtt"), F.covar_pop("m", "t").alias("cmt"),
+        F.covar_pop("m", "y").alias("cmy"), F.covar_pop("t", "y").alias("cty"), F.var_pop("y").alias("vyy"),
+    )
+    det = F.col("vmm") * F.col("vtt") - F.col("cmt") * F.col("cmt")
+    b1 = F.try_divide(F.col("cmy") * F.col("vtt") - F.col("cty") * F.col("cmt"), det)
+    b2 = F.try_divide(F.col("cty") * F.col("vmm") - F.col("cmy") * F.col("cmt"), det)
+    fit = mo.select("*", b1.alias("b1"), b2.alias("b2"))
+    fit = fit.select(
+        "*",
+        (F.col("my") - F.col("b1") * F.col("mm") - F.col("b2") * F.col("mt")).alias("b0"),
+        F.sqrt(F.greatest(F.lit(0.0), F.col("vyy") - F.col("b1") * F.col("cmy") - F.col("b2") * F.col("cty"))).alias("rmse"),
+    )
+    terms = F.array(
+        F.struct(F.lit("intercept").alias("term"), F.col("b0").alias("value")),
+        F.struct(F.lit("miles").alias("term"), F.col("b1").alias("value")),
+        F.struct(F.lit("minutes").alias("term"), F.col("b2").alias("value")),
+        F.struct(F.lit("rmse").alias("term"), F.col("rmse").alias("value")),
+        F.struct(F.lit("n").alias("term"), F.col("n").cast("double").alias("value")),
+    )
+    return fit.select(F.explode(terms).alias("x")).select("x.term", "x.value")
+
+
+def run_taxi_area_rank(spark, d):
+    return taxi_area_rank(_t(spark, d))
+
+
+def run_taxi_area_reachability(spark, d):
+    return taxi_area_reachability(_t(spark, d))
+
+
+def run_trip_total_model(spark, d):
+    return trip_total_model(_t(spark, d))

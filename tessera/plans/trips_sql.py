@@ -175,3 +175,44 @@ TAXIS_VISITING_ALL_AREAS = taxis_visiting_all_areas()
 TAXI_ROUTES = taxi_routes()
 TAXI_ROUTES_LAST_AREA = taxi_routes(legs="last_area")
 TAXIS_MATCHING_PATH = taxis_matching_path()
+TAXI_TRIP_CHECKS = """
+WITH t AS (SELECT * FROM taxi_trips), k AS (SELECT unique_key, count(*) AS c FROM t GROUP BY unique_key),
+n AS (SELECT count(*) AS total FROM t),
+r AS (
+  SELECT 'missing_area' AS rule, count(*) FILTER (WHERE pickup_community_area IS NULL OR dropoff_community_area IS NULL) AS n_rows FROM t
+  UNION ALL SELECT 'missing_money', count(*) FILTER (WHERE trip_total IS NULL) FROM t
+  UNION ALL SELECT 'end_before_start', count(*) FILTER (WHERE trip_end_timestamp < trip_start_timestamp) FROM t
+  UNION ALL SELECT 'zero_seconds', count(*) FILTER (WHERE trip_seconds = 0) FROM t
+  UNION ALL SELECT 'total_mismatch', count(*) FILTER (WHERE fare IS NOT NULL AND tips IS NOT NULL AND extras IS NOT NULL
+      AND trip_total IS NOT NULL AND abs(fare::DECIMAL(14,2) + tips::DECIMAL(14,2) + extras::DECIMAL(14,2)
+      + coalesce(tolls, 0)::DECIMAL(14,2) - trip_total::DECIMAL(14,2)) > 0.01) FROM t
+  UNION ALL SELECT 'huge_total', count(*) FILTER (WHERE trip_total >= 1000) FROM t
+  UNION ALL SELECT 'repeated_key', coalesce(sum(c) FILTER (WHERE c > 1), 0) FROM k)
+SELECT rule, n_rows::BIGINT AS n_rows, n_rows / total AS share FROM r, n
+"""
+STREAM_TAXI_DOLLARS_PER_MINUTE = TAXI_DOLLARS_PER_MINUTE
+STREAM_AREA_HOURLY_TRIPS = """
+SELECT pickup_community_area AS pickup_area, date_trunc('hour', trip_start_timestamp) AS hour, count(*)::BIGINT AS n_trips,
+       sum(trip_total::DECIMAL(12,2))::DOUBLE AS revenue
+FROM (SELECT DISTINCT * FROM taxi_trips) t GROUP BY 1, 2
+"""
+STREAM_TRIP_QUARANTINE = """
+SELECT unique_key, taxi_id, array_to_string(list_sort(list_filter([
+         CASE WHEN trip_end_timestamp < trip_start_timestamp THEN 'end_before_start' END,
+         CASE WHEN trip_total >= 1000 THEN 'huge_total' END,
+         CASE WHEN pickup_community_area IS NULL OR dropoff_community_area IS NULL THEN 'missing_area' END,
+         CASE WHEN trip_total IS NULL THEN 'missing_money' END,
+         CASE WHEN fare IS NOT NULL AND tips IS NOT NULL AND extras IS NOT NULL AND trip_total IS NOT NULL
+               AND abs(fare::DECIMAL(14,2) + tips::DECIMAL(14,2) + extras::DECIMAL(14,2) + coalesce(tolls, 0)::DECIMAL(14,2)
+                       - trip_total::DECIMAL(14,2)) > 0.01 THEN 'total_mismatch' END,
+         CASE WHEN trip_seconds = 0 THEN 'zero_seconds' END], lambda x: x IS NOT NULL)), ',') AS failed_rules
+FROM taxi_trips
+WHERE trip_end_timestamp < trip_start_timestamp OR trip_total >= 1000 OR pickup_community_area IS NULL
+   OR dropoff_community_area IS NULL OR trip_total IS NULL OR trip_seconds = 0
+   OR (fare IS NOT NULL AND tips IS NOT NULL AND extras IS NOT NULL AND trip_total IS NOT NULL
+       AND abs(fare::DECIMAL(14,2) + tips::DECIMAL(14,2) + extras::DECIMAL(14,2) + coalesce(tolls, 0)::DECIMAL(14,2)
+               - trip_total::DECIMAL(14,2)) > 0.01)
+"""
+TAXI_TRIPS_UPSERT = f"""
+SELECT unique_key, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_total, tips FROM ({_LATEST}) l
+"""
