@@ -54,19 +54,19 @@ def _is_term(lang: str) -> bool:
 
 
 def mentioned_languages(text: Column, languages: Iterable[str]) -> Column:
-    """Array of the languages that occur in ``text`` as a whole token.
+    """Array of the distinct languages that occur in ``text`` as a whole token.
 
-    A token is a maximal run of term characters, so a language matches where it
-    is neither preceded nor followed by one. One anchored search per language
-    avoids materialising the token array of a 30,000-character body.
+    A token is a maximal run of term characters, so a language matches where
+    it is neither preceded nor followed by one. One pass of a single pattern
+    with every language as an alternative finds them all, without building the
+    token array of a 30,000-character body.
     """
-    hits = []
-    for lang in clean_languages(languages):
-        pattern = f"(?<![{TERM_CHARS}])\\Q{lang}\\E(?![{TERM_CHARS}])"
-        hits.append(F.when(text.rlike(pattern), F.lit(lang)))
-    if not hits:
+    langs = sorted(clean_languages(languages), key=len, reverse=True)
+    if not langs:
         return F.array().cast("array<string>")
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    alternatives = "|".join(f"\\Q{lang}\\E" for lang in langs)
+    pattern = f"(?<![{TERM_CHARS}])({alternatives})(?![{TERM_CHARS}])"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def code_spans(text: Column) -> Column:

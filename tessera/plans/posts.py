@@ -318,12 +318,16 @@ def unanswered_by_language(questions: DataFrame, answers: DataFrame, languages:
 
 
 def user_answer_stats(answers: DataFrame) -> DataFrame:
-    """Per answering user: answers, questions answered, total and mean score, first and last answer."""
-    distinct_rows = answers.where(F.col("owner_user_id").isNotNull()).dropDuplicates()
+    """Per answering user: answers, questions answered, total and mean score, first and last answer.
+
+    Copies of an answer share its id, so one row per id is kept before the
+    per-user aggregate, which then counts rows instead of distinct ids.
+    """
+    distinct_rows = answers.where(F.col("owner_user_id").isNotNull()).dropDuplicates(["id"])
     return (
         distinct_rows.groupBy(F.col("owner_user_id").alias("user_id"))
         .agg(
-            F.countDistinct("id").alias("n_answers"),
+            F.count(F.lit(1)).alias("n_answers"),
             F.countDistinct("parent_id").alias("n_questions"),
             F.sum("score").cast("long").alias("total_score"),
             F.min("creation_date").alias("first_answer"),

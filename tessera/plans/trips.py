@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, utc_seconds, wall_clock
-from tessera.operators.ranking import SLICE, slice_in_order, top_k, top_k_within, with_previous
+from tessera.operators.ranking import SLICE, rank_within, slice_in_order, top_k, top_k_within, with_previous
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
 DEFAULT_WINDOW = ("2016-12-07 01:30:00", "2016-12-07 03:30:00")
@@ -241,14 +241,13 @@ def route_for_trip_keys(trips: DataFrame, keys: DataFrame | Sequence[str]) -> Da
         F.struct(F.lit(0).alias("kind"), F.col("pickup_area").alias("area"), F.col("pickup_ts").alias("ts")),
         F.struct(F.lit(1).alias("kind"), F.col("dropoff_area").alias("area"), F.col("dropoff_ts").alias("ts")),
     )
-    exploded = legs.select("*", F.explode(stops).alias("s"))
-    w = Window.partitionBy("taxi_id").orderBy(
-        "pickup_ts", "dropoff_ts", "unique_key", "s.kind", "pickup_area", "dropoff_area"
-    )
-    return exploded.select(
-        "taxi_id", F.row_number().over(w).cast("int").alias("seq"), F.col("s.area").alias("area"),
-        F.col("s.ts").alias("ts"),
+    exploded = legs.select("*", F.explode(stops).alias("s")).select(
+        "taxi_id", "pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area",
+        F.col("s.kind").alias("kind"), F.col("s.area").alias("area"), F.col("s.ts").alias("ts"),
     )
+    # The listed keys may cover a taxi's whole history, so stops are numbered in range slices.
+    order = ["pickup_ts", "dropoff_ts", "unique_key", "kind", "pickup_area", "dropoff_area"]
+    return rank_within(exploded, ["taxi_id"], order, name="seq").select("taxi_id", "seq", "area", "ts")
 
 
 def trips_by_taxi(trips: DataFrame) -> DataFrame:
