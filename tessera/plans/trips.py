@@ -79,9 +79,10 @@ def approx_taxi_rate_quantiles(
     q = taxi_dollars_per_minute(trips).agg(
         F.percentile_approx("dollars_per_minute", F.array(*[F.lit(p) for p in probs]), accuracy).alias("v")
     )
-    return q.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("v").alias("value"))).alias("z")
-    ).select(F.col("z.p").alias("p"), F.col("z.value").alias("value"))
+    # One row per probability even when there are no rates (the value is then null).
+    return q.select(F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "p"), "v").select(
+        "p", F.element_at("v", F.col("i") + 1).alias("value")
+    )
 
 
 def sampled_trip_stats(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -613,9 +614,8 @@ def taxi_area_reachability(
     from tessera.operators.graph import earliest_arrivals
 
     lo, hi = wall_clock(utc_seconds(t1)), wall_clock(utc_seconds(t2))
-    t = taxi_trips_latest(trips.where(
-        (F.col("trip_start_timestamp") >= F.lit(lo)) & (F.col("trip_end_timestamp") <= F.lit(hi))
-    )).where(
+    # Versions of a trip are resolved over the whole table first: the kept version decides the times.
+    t = taxi_trips_latest(trips).where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
         & (F.col("trip_start_timestamp") >= F.lit(lo)) & (F.col("trip_end_timestamp") <= F.lit(hi))
         & (F.col("trip_end_timestamp") >= F.col("trip_start_timestamp"))

@@ -136,3 +136,16 @@ def test_sampled_stats_are_reproducible_and_close(spark, sf001):
     exact = {r[0]: r[1] for r in t.groupBy("pickup_community_area").count().collect()}
     big = [row for row in a if exact.get(row[0], 0) >= 1000]
     assert big and all(abs(row[1] - exact[row[0]]) / exact[row[0]] < 0.1 for row in big)
+
+
+def test_rate_quantiles_without_taxis(spark, sf001):
+    t = read_table(spark, sf001, TAXI_TRIPS).limit(0)
+    rows = trips.approx_taxi_rate_quantiles(t, [0.5, 0.9]).collect()
+    assert [(r.p, r.value) for r in rows] == [(0.5, None), (0.9, None)]
+
+
+def test_reachability_on_odd_rows(spark, odd):
+    t = read_table(spark, odd, TAXI_TRIPS)
+    got = {r.area: (r.min_hops, r.earliest_arrival) for r in trips.taxi_area_reachability(t).collect()}
+    want = _reach_reference(trips.taxi_trips_latest(t).collect(), 8, DAY0, DAY0 + dt.timedelta(days=1))
+    assert got == want
