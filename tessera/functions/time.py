@@ -35,10 +35,20 @@ def utc_seconds(value: str | dt.datetime | int) -> int:
 
 
 def wall_clock(seconds: int) -> dt.datetime:
-    """The zone-less UTC wall-clock datetime of epoch seconds (for literals compared with timestamps)."""
+    """The zone-less UTC wall-clock datetime of epoch seconds."""
     return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
 
 
+def ntz_literal(seconds: int) -> Column:
+    """A zone-less timestamp literal for epoch seconds, independent of the session and process zones."""
+    return F.lit(wall_clock(seconds).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_floor(ts: Column) -> Column:
+    """A zone-less timestamp cut down to its hour, computed from its fields (no zone conversion)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hour_instant(day: Column, hhmm: Column) -> Column:
     """A zone-less timestamp from a date and an 'HH:00' string; null when the string is malformed."""
     hour = F.when(hhmm.rlike("^([01][0-9]|2[0-3]):00$"), F.substring(hhmm, 1, 2).cast("int"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
-from tessera.functions.time import epoch_seconds, utc_seconds, wall_clock
+from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
 from tessera.operators.ranking import SLICE, rank_within, slice_in_order, top_k, top_k_within, with_previous
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
@@ -104,7 +104,7 @@ def sampled_trip_stats(trips: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 def _touches_window_raw(t1: int, t2: int) -> Column:
     """The window test on raw timestamps, which Parquet can use to skip row groups."""
-    lo, hi = F.lit(wall_clock(t1)), F.lit(wall_clock(t2))
+    lo, hi = ntz_literal(t1), ntz_literal(t2)
     start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
     return start.between(lo, hi) | end.between(lo, hi)
 
@@ -309,7 +309,7 @@ def taxi_hourly_demand(trips: DataFrame) -> DataFrame:
     t = taxi_trips_latest(trips)
     return t.groupBy(
         F.col("pickup_community_area").alias("pickup_area"),
-        F.date_trunc("hour", "trip_start_timestamp").cast("timestamp_ntz").alias("hour"),
+        hour_floor(F.col("trip_start_timestamp")).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n_trips"), _exact_sum("trip_total").alias("revenue"))
 
 
@@ -613,18 +613,21 @@ def taxi_area_reachability(
     fewest trips and the earliest arrival."""
     from tessera.operators.graph import earliest_arrivals
 
-    lo, hi = wall_clock(utc_seconds(t1)), wall_clock(utc_seconds(t2))
+    lo_s, hi_s = utc_seconds(t1), utc_seconds(t2)
+    lo, hi = ntz_literal(lo_s), ntz_literal(hi_s)
     # Versions of a trip are resolved over the whole table first: the kept version decides the times.
     t = taxi_trips_latest(trips).where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
-        & (F.col("trip_start_timestamp") >= F.lit(lo)) & (F.col("trip_end_timestamp") <= F.lit(hi))
+        & (F.col("trip_start_timestamp") >= lo) & (F.col("trip_end_timestamp") <= hi)
         & (F.col("trip_end_timestamp") >= F.col("trip_start_timestamp"))
     )
     legs = t.select(
         F.col("pickup_community_area").alias("pu"), F.col("dropoff_community_area").alias("do"),
         F.col("trip_start_timestamp").alias("s"), F.col("trip_end_timestamp").alias("e"),
     )
-    reach = earliest_arrivals(legs, start_area, lo)
+    from tessera.functions.time import wall_clock
+
+    reach = earliest_arrivals(legs, start_area, wall_clock(lo_s))
     return reach.select(F.col("area").cast("long").alias("area"), "min_hops", F.col("arr").alias("earliest_arrival"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
+from tessera.functions.time import hour_floor
 from tessera.operators.merge import latest_per_key, merge_into, path_exists
 from tessera.plans import air, posts, trips
 
@@ -126,7 +127,7 @@ def area_hourly_stream(spark: SparkSession, paths: StreamPaths, files_per_batch:
     distinct_rows = fingerprinted.dropDuplicates(["_fp_a", "_fp_b"])
     hourly = distinct_rows.groupBy(
         F.col("pickup_community_area").alias("pickup_area"),
-        F.date_trunc("hour", "trip_start_timestamp").cast("timestamp_ntz").alias("hour"),
+        hour_floor(F.col("trip_start_timestamp")).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n_trips"), F.sum(cents(F.col("trip_total"))).cast("double").alias("revenue"))
     writer = hourly.writeStream.outputMode("update").foreachBatch(_keyed_upsert(paths.result, ["pickup_area", "hour"], buckets))
     return _run(writer, paths.checkpoint, until_caught_up)
