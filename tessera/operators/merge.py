@@ -1,38 +1,29 @@
 """Keyed merges into Parquet tables, rewriting only the partitions a batch touches.
 
-A target table is partitioned by a column derived from the key, so every
-version of a key lives in one partition. Merging a batch reads the touched
-partitions (dynamic partition pruning keeps the scan to those), unions the
-batch, keeps one winner per key, checkpoints the result to cut it loose from
-the files it is about to replace, and overwrites just those partitions.
-
-The winner rule is a maximum over a struct, so merging is idempotent: merging
-the same batch again changes nothing, which makes replays and resumed runs
-safe. Applied batch ids are recorded next to the table so reruns skip them.
+A table is partitioned by a value derived from the key, so every version of a
+key lives in one partition. A merge reads the current rows of the partitions
+the batch touches, keeps one winner per key among old and new rows, and
+writes those partitions as a new committed version (``sources.commits``).
+Readers take, for each partition, its latest committed version. Nothing is
+overwritten or deleted, so a merge that dies half-way leaves the table as it
+was, and since the winner is a maximum, merging the same batch again changes
+nothing. Applied batch ids are recorded next to the table so reruns skip them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.session import shared_root
+from tessera.sources.commits import COMMITS, committed, create_marker, exists, list_names, read_marker, write_committed
 
 LEDGER = "_applied_batches"
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``winner`` columns, then by the remaining columns (nulls lowest)."""
     rest = [c for c in df.columns if c not in key and c not in winner]
@@ -40,6 +31,30 @@ def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) ->
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in [*winner, *rest]]).select(*df.columns)
 
 
+def _current_paths(spark: SparkSession, target: str, partition_col: str) -> tuple[list[str], str | None]:
+    """Folders of the latest committed version of every partition, and the table's schema."""
+    latest: dict[str, str] = {}
+    schema = None
+    for name in committed(spark, target):
+        marker = read_marker(spark, f"{target}/{COMMITS}/{name}")
+        schema = marker["schema"]
+        for part in list_names(spark, marker["folder"]):
+            if part.startswith(f"{partition_col}="):
+                latest[part] = f"{marker['folder']}/{part}"
+    return sorted(latest.values()), schema
+
+
+def read_merged(spark: SparkSession, target: str, partition_col: str) -> DataFrame | None:
+    """The table's current rows (without the partition column), or None before the first merge."""
+    paths, schema_json = _current_paths(spark, target, partition_col)
+    if schema_json is None:
+        return None
+    schema = T.StructType([f for f in T.StructType.fromJson(json.loads(schema_json)).fields if f.name != partition_col])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def merge_into(
     target: str,
     batch: DataFrame,
@@ -48,40 +63,25 @@ def merge_into(
     partition_col: str,
     partition_expr: Column,
 ) -> None:
-    """Merge ``batch`` into the Parquet table at ``target`` keyed by ``key``.
+    """Merge ``batch`` into the table at ``target`` keyed by ``key``.
 
-    ``partition_expr`` computes the partition value from the key columns; the
-    winner among old and new rows of a key is the greatest by ``winner``.
+    ``partition_expr`` computes the partition from the key columns; the winner
+    among old and new rows of a key is the greatest by ``winner``.
     """
     spark = batch.sparkSession
-    shared_root(spark)
+    current = read_merged(spark, target, partition_col)
     incoming = batch.withColumn(partition_col, partition_expr)
-    if path_exists(spark, target):
+    if current is not None:
         touched = incoming.select(partition_col).distinct()
-        stored = spark.read.parquet(target)
-        part_type = incoming.schema[partition_col].dataType
-        stored = stored.withColumn(partition_col, F.col(partition_col).cast(part_type))
-        current = stored.join(touched, partition_col, "left_semi")
-        combined = current.unionByName(incoming.select(*current.columns))
-    else:
-        combined = incoming
-    merged = latest_per_key(combined, [*key, partition_col], winner).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
+        old = current.select(*batch.columns).withColumn(partition_col, partition_expr).join(touched, partition_col, "left_semi")
+        incoming = old.unionByName(incoming)
+    merged = latest_per_key(incoming, [*key, partition_col], winner)
+    version = f"{len(list_names(spark, f'{target}/data')):09d}"
+    write_committed(merged, target, version, partition_by=partition_col)
 
 
 def batch_applied(spark: SparkSession, target: str, batch_id: str) -> bool:
-    return path_exists(spark, f"{target}/{LEDGER}/{batch_id}")
-
-
-def record_batch(spark: SparkSession, target: str, batch_id: str) -> None:
-    """Mark ``batch_id`` as merged; written only after the merge has committed."""
-    fs, p = _fs(spark, f"{target}/{LEDGER}/{batch_id}")
-    fs.create(p, True).close()
+    return exists(spark, f"{target}/{LEDGER}/{batch_id}")
 
 
 def merge_batch_once(
@@ -93,10 +93,5 @@ def merge_batch_once(
     if batch_applied(spark, target, batch_id):
         return False
     merge_into(target, batch, key, winner, partition_col, partition_expr)
-    record_batch(spark, target, batch_id)
+    create_marker(spark, f"{target}/{LEDGER}/{batch_id}", {"batch": batch_id})
     return True
-
-
-def read_table_rows(spark: SparkSession, target: str, partition_col: str) -> DataFrame:
-    """The merged rows, without the partition column."""
-    return spark.read.parquet(target).drop(partition_col)

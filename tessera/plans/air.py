@@ -448,4 +448,7 @@ def merge_readings(target: str, batch: DataFrame, batch_id: str | None = None) -
 
 
 def read_merged_readings(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*READING_COLUMNS)
+    """The current rows of a readings table written by ``merge_readings``."""
+    from tessera.operators.merge import read_merged
+
+    return read_merged(spark, target, READING_PARTITION).select(*READING_COLUMNS)

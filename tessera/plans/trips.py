@@ -533,7 +533,10 @@ def merge_trips(target: str, batch: DataFrame, batch_id: str, buckets: int | Non
 
 
 def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+    """The current rows of a trips table written by ``merge_trips``."""
+    from tessera.operators.merge import read_merged
+
+    return read_merged(spark, target, UPSERT_PARTITION).select(*UPSERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- checks

@@ -2,10 +2,11 @@
 
 Each job reads Parquet files as they appear, keeps its state in the
 checkpoint folder, and writes each micro-batch with ``foreachBatch`` in a way
-that is safe to replay: overwrites of the complete result, idempotent keyed
-merges, or overwrites of the batch's own partition. A stopped job restarted
-on the same checkpoint continues where it stopped, without losing or counting
-a row twice, and the final result does not depend on batch boundaries.
+that is safe to replay: a batch's output is committed under its batch id and a
+committed id is never written again, and keyed merges are idempotent. A
+stopped job restarted on the same checkpoint continues where it stopped,
+without losing or counting a row twice, and the final result does not depend
+on batch boundaries.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import hour_floor
-from tessera.operators.merge import latest_per_key, merge_into, path_exists
+from tessera.operators.merge import merge_into, read_merged
+from tessera.sources.commits import read_all, read_latest, write_committed
 from tessera.plans import air, posts, trips
 
 
@@ -73,7 +75,7 @@ def language_popularity_stream(spark: SparkSession, paths: StreamPaths, files_pe
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.result)
+        write_committed(batch, paths.result, f"{batch_id:012d}")
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(write), paths.checkpoint, until_caught_up)
 
@@ -154,8 +156,8 @@ def trip_quarantine_stream(spark: SparkSession, paths: StreamPaths, files_per_ba
                            until_caught_up: bool = True):
     """Each batch split into clean rows and failing rows with the rules they break.
 
-    Rows are written under their batch id with dynamic partition overwrite, so
-    a replayed batch replaces its own output rather than adding to it.
+    Each batch's rows are committed under its batch id, so a replayed batch
+    writes nothing.
     """
     t = read_stream(spark, paths.source, files_per_batch)
     clean_dir = paths.extra or os.path.join(paths.result + "_clean")
@@ -163,11 +165,7 @@ def trip_quarantine_stream(spark: SparkSession, paths: StreamPaths, files_per_ba
     def write(batch: DataFrame, batch_id: int) -> None:
         clean, bad = trips.split_checked_trips(batch)
         for rows, target in ((clean, clean_dir), (bad, paths.result)):
-            (
-                rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(target)
-            )
+            write_committed(rows, target, f"{batch_id:012d}")
 
     return _run(t.writeStream.foreachBatch(write), paths.checkpoint, until_caught_up)
 
@@ -175,9 +173,19 @@ def trip_quarantine_stream(spark: SparkSession, paths: StreamPaths, files_per_ba
 # ---------------------------------------------------------------- reading results
 
 
-def read_result(spark: SparkSession, path: str, *drop: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(*[c for c in drop if c in df.columns])
+def read_latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed complete result of a stream."""
+    return read_latest(spark, path)
+
+
+def read_appended_results(spark: SparkSession, path: str) -> DataFrame:
+    """Every committed batch output of a stream."""
+    return read_all(spark, path)
+
+
+def read_upserted_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stream's keyed result table."""
+    return read_merged(spark, path, "_bucket").drop("_batch")
 
 
 def _paths(spark: SparkSession, source: str, name: str) -> StreamPaths:
@@ -192,7 +200,7 @@ def run_stream_language_popularity(spark, d):
 
     p = _paths(spark, table_path(d, QUESTIONS), "stream-language-popularity")
     language_popularity_stream(spark, p)
-    return read_result(spark, p.result)
+    return read_latest_result(spark, p.result)
 
 
 def run_stream_taxi_dollars_per_minute(spark, d):
@@ -200,7 +208,7 @@ def run_stream_taxi_dollars_per_minute(spark, d):
 
     p = _paths(spark, table_path(d, TAXI_TRIPS), "stream-dollars-per-minute")
     dollars_per_minute_stream(spark, p)
-    return read_result(spark, p.result).select("taxi_id", "dollars_per_minute")
+    return read_upserted_result(spark, p.result).select("taxi_id", "dollars_per_minute")
 
 
 def run_stream_area_hourly_trips(spark, d):
@@ -208,7 +216,7 @@ def run_stream_area_hourly_trips(spark, d):
 
     p = _paths(spark, table_path(d, TAXI_TRIPS), "stream-area-hourly")
     area_hourly_stream(spark, p)
-    return read_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
+    return read_upserted_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
 
 
 def run_stream_pm10_latest(spark, d):
@@ -216,7 +224,7 @@ def run_stream_pm10_latest(spark, d):
 
     p = _paths(spark, table_path(d, PM10_HOURLY), "stream-pm10-latest")
     pm10_latest_stream(spark, p)
-    return read_result(spark, p.result).select(
+    return air.read_merged_readings(spark, p.result).select(
         "state_code", "county_code", "site_num", "parameter_code", "poc", "date_gmt", "time_gmt",
         "sample_measurement", "date_of_last_change",
     )
@@ -227,4 +235,4 @@ def run_stream_trip_quarantine(spark, d):
 
     p = _paths(spark, table_path(d, TAXI_TRIPS), "stream-trip-quarantine")
     trip_quarantine_stream(spark, p)
-    return read_result(spark, p.result).select("unique_key", "taxi_id", "failed_rules")
+    return read_appended_results(spark, p.result).select("unique_key", "taxi_id", "failed_rules")

@@ -60,13 +60,13 @@ def _same(a, b):
 def test_language_popularity_stream(spark, sf001):
     q = read_table(spark, sf001, QUESTIONS)
     p = _run_in_two_goes(spark, q, jobs.language_popularity_stream)
-    _same(jobs.read_result(spark, p.result).select("language", "n_questions"), posts.language_popularity(q))
+    _same(jobs.read_latest_result(spark, p.result).select("language", "n_questions"), posts.language_popularity(q))
 
 
 def test_dollars_per_minute_stream(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     p = _run_in_two_goes(spark, t, jobs.dollars_per_minute_stream)
-    got = jobs.read_result(spark, p.result).select("taxi_id", "dollars_per_minute")
+    got = jobs.read_upserted_result(spark, p.result).select("taxi_id", "dollars_per_minute")
     want = trips.taxi_dollars_per_minute(t)
     g = {r.taxi_id: r.dollars_per_minute for r in got.collect()}
     w = {r.taxi_id: r.dollars_per_minute for r in want.collect()}
@@ -76,7 +76,7 @@ def test_dollars_per_minute_stream(spark, sf001):
 def test_area_hourly_stream(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     p = _run_in_two_goes(spark, t, jobs.area_hourly_stream)
-    got = jobs.read_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
+    got = jobs.read_upserted_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
     distinct_rows = t.dropDuplicates()
     want = distinct_rows.groupBy(
         F.col("pickup_community_area").alias("pickup_area"),
@@ -96,8 +96,8 @@ def test_pm10_latest_stream(spark, sf001):
 def test_trip_quarantine_stream(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     p = _run_in_two_goes(spark, t, jobs.trip_quarantine_stream)
-    bad = jobs.read_result(spark, p.result).select("unique_key", "taxi_id", "failed_rules")
-    clean = jobs.read_result(spark, p.extra, "batch_id")
+    bad = jobs.read_appended_results(spark, p.result).select("unique_key", "taxi_id", "failed_rules")
+    clean = jobs.read_appended_results(spark, p.extra)
     _, want_bad = trips.split_checked_trips(t)
     _same(bad, want_bad.select("unique_key", "taxi_id", "failed_rules"))
     assert bad.count() + clean.count() == t.count()
