@@ -31,25 +31,20 @@ def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) ->
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in [*winner, *rest]]).select(*df.columns)
 
 
-def _current_paths(spark: SparkSession, target: str, partition_col: str) -> tuple[list[str], str | None]:
-    """Folders of the latest committed version of every partition, and the table's schema."""
-    latest: dict[str, str] = {}
-    schema = None
-    for name in committed(spark, target):
-        marker = read_marker(spark, f"{target}/{COMMITS}/{name}")
-        schema = marker["schema"]
-        for part in list_names(spark, marker["folder"]):
-            if part.startswith(f"{partition_col}="):
-                latest[part] = f"{marker['folder']}/{part}"
-    return sorted(latest.values()), schema
+def _manifest(spark: SparkSession, target: str) -> dict | None:
+    """The latest commit marker, which lists the current folder of every partition."""
+    names = committed(spark, target)
+    return read_marker(spark, f"{target}/{COMMITS}/{names[-1]}") if names else None
 
 
 def read_merged(spark: SparkSession, target: str, partition_col: str) -> DataFrame | None:
     """The table's current rows (without the partition column), or None before the first merge."""
-    paths, schema_json = _current_paths(spark, target, partition_col)
-    if schema_json is None:
+    marker = _manifest(spark, target)
+    if marker is None:
         return None
-    schema = T.StructType([f for f in T.StructType.fromJson(json.loads(schema_json)).fields if f.name != partition_col])
+    full = T.StructType.fromJson(json.loads(marker["schema"]))
+    schema = T.StructType([f for f in full.fields if f.name != partition_col])
+    paths = sorted(marker.get("partitions", {}).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -66,18 +61,29 @@ def merge_into(
     """Merge ``batch`` into the table at ``target`` keyed by ``key``.
 
     ``partition_expr`` computes the partition from the key columns; the winner
-    among old and new rows of a key is the greatest by ``winner``.
+    among old and new rows of a key is the greatest by ``winner``. Each touched
+    partition is written by one task, as one file.
     """
     spark = batch.sparkSession
+    marker = _manifest(spark, target)
     current = read_merged(spark, target, partition_col)
     incoming = batch.withColumn(partition_col, partition_expr)
     if current is not None:
         touched = incoming.select(partition_col).distinct()
         old = current.select(*batch.columns).withColumn(partition_col, partition_expr).join(touched, partition_col, "left_semi")
         incoming = old.unionByName(incoming)
-    merged = latest_per_key(incoming, [*key, partition_col], winner)
+    merged = latest_per_key(incoming, [*key, partition_col], winner).repartition(partition_col)
     version = f"{len(list_names(spark, f'{target}/data')):09d}"
-    write_committed(merged, target, version, partition_by=partition_col)
+    previous = dict(marker.get("partitions", {})) if marker else {}
+
+    def manifest(folder: str) -> dict:
+        parts = dict(previous)
+        for part in list_names(spark, folder):
+            if part.startswith(f"{partition_col}="):
+                parts[part] = f"{folder}/{part}"
+        return {"partitions": parts}
+
+    write_committed(merged, target, version, partition_by=partition_col, extra=manifest)
 
 
 def batch_applied(spark: SparkSession, target: str, batch_id: str) -> bool:

@@ -65,11 +65,14 @@ def is_committed(spark: SparkSession, root: str, name: str) -> bool:
     return exists(spark, f"{root}/{COMMITS}/{name}")
 
 
-def write_committed(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> bool:
+def write_committed(
+    df: DataFrame, root: str, name: str, partition_by: str | None = None, extra=None
+) -> bool:
     """Write ``df`` to a fresh folder under ``root`` and commit it as ``name``.
 
     Returns False, writing nothing, when ``name`` is already committed: a
-    replayed batch is then a no-op.
+    replayed batch is then a no-op. ``extra(folder)`` may add fields to the
+    marker once the files are written.
     """
     spark = df.sparkSession
     if is_committed(spark, root, name):
@@ -79,7 +82,10 @@ def write_committed(df: DataFrame, root: str, name: str, partition_by: str | Non
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(folder)
-    create_marker(spark, f"{root}/{COMMITS}/{name}", {"folder": folder, "schema": df.schema.json()})
+    payload = {"folder": folder, "schema": df.schema.json()}
+    if extra is not None:
+        payload.update(extra(folder))
+    create_marker(spark, f"{root}/{COMMITS}/{name}", payload)
     return True
 
 
