@@ -151,12 +151,15 @@ def pm10_site_monthly_means(readings: DataFrame) -> DataFrame:
 
 
 def pm10_rolling_24h_mean(readings: DataFrame) -> DataFrame:
-    """For each monitor and hour, the mean of that monitor's current values over the trailing 24 hours."""
+    """For each monitor and hour, the mean of that monitor's current values over the trailing 24 hours.
+
+    ``hour_utc`` is the instant of the UTC hour (a zone-aware timestamp).
+    """
     cur = _current_values(readings).withColumn("hour_utc", hour_instant(F.col("date_gmt"), F.col("time_gmt")))
     cur = cur.where(F.col("hour_utc").isNotNull()).withColumn("_s", epoch_seconds(F.col("hour_utc")))
     w = Window.partitionBy(*MONITOR).orderBy("_s").rangeBetween(-(24 * 3600 - 1), 0)
     return cur.select(
-        *MONITOR, "hour_utc", "sample_measurement",
+        *MONITOR, F.timestamp_seconds("_s").alias("hour_utc"), "sample_measurement",
         F.count("sample_measurement").over(w).alias("n_24h"),
         F.avg("sample_measurement").over(w).alias("avg_24h"),
     )
@@ -326,19 +329,14 @@ def pm10_hour_gap_fill(
     slope = (F.col("_nv") - F.col("value")) / (F.col("_ns") - F.col("_s"))
     filled = gaps.select(*MONITOR, "_s", "value", slope.alias("_slope"), F.explode(hours).alias("_h")).select(
         *MONITOR,
-        _from_epoch(F.col("_h")).alias("hour_utc"),
+        F.timestamp_seconds("_h").alias("hour_utc"),
         (F.col("value") + F.col("_slope") * (F.col("_h") - F.col("_s"))).alias("value"),
         F.lit(True).alias("filled"),
     )
-    observed = obs.select(*MONITOR, "hour_utc", "value", F.lit(False).alias("filled"))
+    observed = obs.select(*MONITOR, F.timestamp_seconds("_s").alias("hour_utc"), "value", F.lit(False).alias("filled"))
     return observed.unionByName(filled)
 
 
-def _from_epoch(seconds: Column) -> Column:
-    """A zone-less UTC wall-clock timestamp from epoch seconds."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 # ---------------------------------------------------------------- runners over a tables folder
 
 
