@@ -199,6 +199,17 @@ def code_share_by_language(questions: DataFrame, languages: Sequence[str] = LANG
     )
 
 
+def top_words(counts: DataFrame, k: int | None = None) -> DataFrame:
+    """Word counts ranked by count descending, then word; all of them, or the first ``k``.
+
+    The first k come from a bounded take-ordered; the full ranking is numbered
+    in range slices, so no task holds all words.
+    """
+    order = [F.desc("n"), F.asc("word")]
+    ranked = top_k(counts, order, k) if k is not None else rank_within(counts, [], order)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
 def approx_top_code_words(questions: DataFrame, stopwords: DataFrame, k: int = 50) -> DataFrame:
     """The k commonest code words with their counts.
 
@@ -465,6 +476,11 @@ def run_code_share_by_language(spark, d):
     return code_share_by_language(_q(spark, d))
 
 
+def run_top_words(spark, d):
+    """Every non-stop code word ranked by its count."""
+    return top_words(code_word_counts(_q(spark, d), _s(spark, d)))
+
+
 def run_approx_top_code_words(spark, d):
     return approx_top_code_words(_q(spark, d), _s(spark, d))
 

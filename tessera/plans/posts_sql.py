@@ -143,3 +143,6 @@ FROM n
 """
 LANGUAGE_COUNTS_TEXT = f"SELECT '(' || language || ',' || n_questions || ')' AS line FROM ({LANGUAGE_POPULARITY}) p"
 STREAM_LANGUAGE_POPULARITY = LANGUAGE_POPULARITY
+TOP_WORDS = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank, word, n FROM ({CODE_WORD_COUNTS}) c
+"""

@@ -36,11 +36,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def require_fields(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows with every listed column present (not null)."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def kept_questions(questions: DataFrame) -> DataFrame:
     """Questions with id, title, body and tags all present."""
-    return questions.where(
-        F.col("id").isNotNull() & F.col("title").isNotNull() & F.col("body").isNotNull() & F.col("tags").isNotNull()
-    )
+    return require_fields(questions, "id", "title", "body", "tags")
 
 
 def trip_legs(trips: DataFrame) -> DataFrame:

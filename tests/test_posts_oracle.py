@@ -29,6 +29,7 @@ CASES = [
     ("code_words_by_language", posts.run_code_words_by_language, posts_sql.CODE_WORDS_BY_LANGUAGE),
     ("code_share_by_language", posts.run_code_share_by_language, posts_sql.CODE_SHARE_BY_LANGUAGE),
     ("stopword_list_checks", posts.run_stopword_list_checks, posts_sql.STOPWORD_LIST_CHECKS),
+    ("top_words", posts.run_top_words, posts_sql.TOP_WORDS),
 ]
 
 
