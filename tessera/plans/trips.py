@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
-from tessera.operators.ranking import SLICE, rank_within, slice_in_order, top_k, top_k_within, with_previous
+from tessera.operators.ranking import SLICE, rank_within, slice_in_order, top_k, with_previous
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
 DEFAULT_WINDOW = ("2016-12-07 01:30:00", "2016-12-07 03:30:00")
