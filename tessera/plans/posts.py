@@ -168,13 +168,23 @@ def top_words_code_vs_prose(questions: DataFrame, stopwords: DataFrame, k: int =
 def code_words_by_language(
     questions: DataFrame, stopwords: DataFrame, languages: Sequence[str] = LANGS, k: int = 10
 ) -> DataFrame:
-    """The k commonest non-stop code words among questions mentioning each language."""
+    """The k commonest non-stop code words among questions mentioning each language.
+
+    Each question's code is tokenized once and counted per (set of mentioned
+    languages, word); only those partial counts, far fewer than the
+    occurrences, are spread over the individual languages.
+    """
     per_q = kept_questions(questions).select(
         T.mentioned_languages(T.mention_text(), languages).alias("langs"),
         T.code_text(T.question_text()).alias("code"),
     ).where(F.size("langs") > 0)
-    occurrences = per_q.select(F.explode("langs").alias("language"), "code")
-    counts = drop_stopwords(_count_words(occurrences, "code", ["language"]), stopwords)
+    by_set = _count_words(per_q, "code", ["langs"])
+    counts = (
+        by_set.select(F.explode("langs").alias("language"), "word", "n")
+        .groupBy("language", "word")
+        .agg(F.sum("n").alias("n"))
+    )
+    counts = drop_stopwords(counts, stopwords)
     ranked = top_k_within(counts, ["language"], [F.desc("n"), F.asc("word")], k)
     return ranked.select("language", F.col("rank").cast("int").alias("rank"), "word", "n")
 
