@@ -60,9 +60,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(USAGE, file=sys.stderr)
         return 2
     if spark is None:
-        from tessera.session import local_session
-
-        spark = local_session(app="pm10_radius")
+        # Under spark-submit the cluster manager supplies the master; run directly it is local.
+        spark = SparkSession.builder.appName("pm10_radius").getOrCreate()
     print(radius_report(spark, args).first().sentence)
     return 0
 

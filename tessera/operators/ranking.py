@@ -30,6 +30,16 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating nulls as equal (groups may be keyed by null), keeping one copy of each."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def top_k_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, name: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group of ``keys`` by ``order`` (a total order)."""
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
@@ -68,7 +78,7 @@ def rank_within(
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
-        local.join(offsets, [*keys, SLICE])
+        join_null_safe(local, offsets, [*keys, SLICE])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop(SLICE, "_local", "_offset")
     )
@@ -96,7 +106,7 @@ def with_previous(
     carried = last.select(
         *keys, SLICE, F.lag("_row").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry")
     )
-    firsts = local.where(F.col("_local") == 1).join(carried, [*keys, SLICE], "left")
+    firsts = join_null_safe(local.where(F.col("_local") == 1), carried, [*keys, SLICE], "left")
     firsts = firsts.select(
         *[c for c in local.columns if not c.startswith(prefix) or c[len(prefix):] not in cols],
         *[F.col(f"_carry.{c}").alias(prefix + c) for c in cols],

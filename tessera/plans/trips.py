@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
-from tessera.operators.ranking import SLICE, rank_within, slice_in_order, top_k, with_previous
+from tessera.operators.ranking import SLICE, join_null_safe, rank_within, slice_in_order, top_k, with_previous
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
 DEFAULT_WINDOW = ("2016-12-07 01:30:00", "2016-12-07 03:30:00")
@@ -402,7 +402,7 @@ def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
     slice_max = sliced.groupBy(*keys, SLICE).agg(F.max("end_s").alias("_smax"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = slice_max.select(*keys, SLICE, F.max("_smax").over(earlier).alias("_carry_max"))
-    local = sliced.join(carry, [*keys, SLICE]).withColumn(
+    local = join_null_safe(sliced, carry, [*keys, SLICE]).withColumn(
         "_prior", F.greatest(F.max("end_s").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry_max"))
     )
     flagged = local.withColumn(
@@ -410,7 +410,7 @@ def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
     ).withColumn("_local_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     counts = flagged.groupBy(*keys, SLICE).agg(F.sum("_new").alias("_k"))
     offsets = counts.select(*keys, SLICE, F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
-    numbered = flagged.join(offsets, [*keys, SLICE]).withColumn("shift_no", (F.col("_off") + F.col("_local_no")).cast("int"))
+    numbered = join_null_safe(flagged, offsets, [*keys, SLICE]).withColumn("shift_no", (F.col("_off") + F.col("_local_no")).cast("int"))
     return numbered.groupBy("taxi_id", "shift_no").agg(
         F.min("trip_start_timestamp").alias("shift_start"),
         F.max("trip_end_timestamp").alias("shift_end"),

@@ -64,3 +64,10 @@ def test_via_order_and_repeats_do_not_matter(spark, sf001):
     a = {r.taxi_id for r in trips.taxis_visiting_all_areas(t, 8, [32, 28], *DAY).collect()}
     b = {r.taxi_id for r in trips.taxis_visiting_all_areas(t, 8, [28, 32, 28], *DAY).collect()}
     assert a == b and a
+
+
+@pytest.mark.parametrize("hours", [1, 0.5, 24])
+def test_shifts_with_other_gaps(spark, sf001, hours):
+    t = read_table(spark, sf001, TAXI_TRIPS)
+    sql = trips_sql.TAXI_SHIFTS.replace("INTERVAL 6 HOUR", f"INTERVAL {int(hours * 3600)} SECOND")
+    assert_same(trips.taxi_shifts(t, gap_hours=hours), sql, sf001)
