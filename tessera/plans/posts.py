@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators.ranking import rank_within, top_k, top_k_within
-from tessera.sources.tables import ANSWERS, QUESTIONS, STOPWORDS, kept_questions, read_table
+from tessera.sources.tables import ANSWERS, QUESTIONS, STOPWORDS, kept_questions, read_table, spread_small_input
 
 LANGS = T.DEFAULT_LANGUAGES
 
@@ -423,7 +423,7 @@ def counts_as_lines(counts: DataFrame) -> DataFrame:
 
 
 def _q(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, QUESTIONS)
+    return spread_small_input(read_table(spark, d, QUESTIONS))
 
 
 def _a(spark: SparkSession, d: str) -> DataFrame:
