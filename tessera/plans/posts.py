@@ -220,15 +220,22 @@ def top_words(counts: DataFrame, k: int | None = None) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
-def approx_top_code_words(questions: DataFrame, stopwords: DataFrame, k: int = 50) -> DataFrame:
-    """The k commonest code words with their counts.
+def code_word_occurrences(questions: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """One row per non-stop word occurrence inside the code spans of kept questions."""
+    code = _question_texts(questions).select(T.code_text(F.col("text")).alias("code"))
+    words = code.select(F.explode(T.words(F.col("code"))).alias("word"))
+    return drop_stopwords(words, stopwords)
+
 
-    Counting runs as a partial-then-final hash aggregate whose task memory is
-    bounded by spilling, and the top k is a bounded TakeOrderedAndProject, so
-    the counts returned are exact, which meets any error allowance.
+def approx_top_code_words(questions: DataFrame, stopwords: DataFrame, k: int = 50, eps: float = 0.0001) -> DataFrame:
+    """The commonest code words found with bounded memory, with estimated counts.
+
+    Each input split keeps a summary of at most ⌈1/eps⌉ words; estimates are
+    at most eps·N below the true counts (N: all counted occurrences).
     """
-    ranked = top_k(code_word_counts(questions, stopwords), [F.desc("n"), F.asc("word")], k)
-    return ranked.select("word", F.col("n").alias("est_n"))
+    from tessera.operators.sketch import frequent_items
+
+    return frequent_items(code_word_occurrences(questions, stopwords), "word", k, eps).select("word", "est_n")
 
 
 # ---------------------------------------------------------------- answers and experts

@@ -42,16 +42,17 @@ def test_distinct_answerers_close_and_exact_when_small(spark, sf001):
     assert all(abs(forced[k] - n) <= 0.05 * n for k, n in exact.items())
 
 
-def test_top_code_words_meet_allowance(spark, sf001):
-    q, s = read_table(spark, sf001, QUESTIONS), read_table(spark, sf001, STOPWORDS)
+@pytest.mark.parametrize("k,e,splits", [(50, 0.0001, 1), (20, 0.002, 8), (10, 0.01, 5), (5, 0.05, 3)])
+def test_top_code_words_meet_allowance(spark, sf001, k, e, splits):
+    q, s = read_table(spark, sf001, QUESTIONS).repartition(splits), read_table(spark, sf001, STOPWORDS)
     counts = {r.word: r.n for r in posts.code_word_counts(q, s).collect()}
-    total, k, e = sum(counts.values()), 50, 0.0001
-    got = {r.word: r.est_n for r in posts.approx_top_code_words(q, s, k).collect()}
+    total = sum(counts.values())
+    got = {r.word: r.est_n for r in posts.approx_top_code_words(q, s, k, e).collect()}
     top = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k]
     assert len(got) <= k
     assert all(w in got for w, n in counts.items() if n > total / k + e * total)
     assert all(counts[w] >= total / k - e * total or w in dict(top) for w in got)
-    assert all(abs(got[w] - counts[w]) <= e * total for w in got)
+    assert all(0 <= counts[w] - got[w] <= e * total for w in got)
 
 
 def test_radius_application_arguments(spark, sf001, capsys):
