@@ -103,10 +103,13 @@ def sampled_trip_stats(trips: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 
 def _touches_window_raw(t1: int, t2: int) -> Column:
-    """The window test on raw timestamps, which Parquet can use to skip row groups."""
-    lo, hi = ntz_literal(t1), ntz_literal(t2)
+    """The window test on raw timestamps, which Parquet can use to skip row groups.
+
+    The upper bound is one second wider, since times compare as whole seconds.
+    """
+    lo, hi = ntz_literal(t1), ntz_literal(t2 + 1)
     start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
-    return start.between(lo, hi) | end.between(lo, hi)
+    return ((start >= lo) & (start < hi)) | ((end >= lo) & (end < hi))
 
 
 def passes(area: int, t1: int, t2: int) -> Column:
