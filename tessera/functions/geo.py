@@ -17,7 +17,7 @@ def haversine_miles(lat: Column, lon: Column, lat0: float, lon0: float, angles:
     """Great-circle miles from (lat0, lon0).
 
     ``angles="degrees"`` converts degrees to radians first. ``angles="radians"``
-    feeds the values to the trigonometry unconverted, as the original program did.
+    feeds the values to the trigonometry unconverted (the legacy behaviour).
     """
     if angles == "degrees":
         phi, lam = F.radians(lat), F.radians(lon)

@@ -36,5 +36,5 @@ def truncated_mean2(total_col: str, n_col: str) -> Column:
 
 
 def float_truncate2(m: Column) -> Column:
-    """m - (m mod 0.01) in double precision, as the original program cut its mean."""
+    """m - (m mod 0.01) in double precision: the legacy cut, which can lose a hundredth."""
     return m - (m % F.lit(0.01))

@@ -20,9 +20,9 @@ WORD_PATTERN = f"[{WORD_CHARS}]+"
 CODE_SPAN = "(?s)<code>(.*?)</code>"
 # A markup tag: '<', characters other than '<' and '>', then '>'.
 TAG = "<[^<>]*>"
-# Removal pattern of the tested original: a space-preceded code span, else '<' to the next '>'.
+# Legacy removal pattern: a space-preceded code span, else '<' to the next '>'.
 COMPAT_REMOVAL = "(?s) <code>.*?</code>|<.*?>"
-# Removal pattern of the first draft: only space-preceded code spans.
+# Early removal pattern: only space-preceded code spans.
 DRAFT_REMOVAL = "(?s) <code>.*?</code>"
 
 DEFAULT_LANGUAGES = ("python", "java", "scala", "c", "c++")

@@ -1,6 +1,6 @@
 """Jobs over hourly PM10 readings.
 
-Radius means (exact and as the original program computed them), monthly and
+Radius means (exact, and in the legacy compatible form), monthly and
 site summaries, current values after corrections, rolling and daily
 statistics, time-column checks, nearest sites, coverage and gap filling.
 
@@ -83,7 +83,7 @@ def pm10_radius_mean_compat(
     readings: DataFrame, lat: float = CENTRE[0], lon: float = CENTRE[1], radius_miles: float = RADIUS_MILES,
     year_start: int = YEARS[0], year_end: int = YEARS[1],
 ) -> DataFrame:
-    """The radius mean as the original program computed it: degrees used as radians, the mean cut in
+    """The radius mean in its legacy form: degrees used as radians, the mean cut in
     floating point (14.0 becomes 13.99), and 0.0 when nothing is selected."""
     sel = _selected(readings, lat, lon, radius_miles, year_start, year_end, angles="radians")
     agg = sel.agg(F.avg("sample_measurement").alias("_m"), F.count(F.lit(1)).alias("n_readings"))

@@ -162,7 +162,7 @@ def taxi_routes(
     """The ordered legs of each qualifying taxi within the window.
 
     ``legs="all"``: trips passing the start area or any via area, counted once.
-    ``legs="last_area"``: as the original merge did, only trips passing the
+    ``legs="last_area"``: the legacy merge, which keeps only trips passing the
     last via area, counted once; with no via areas, every trip passing the
     start area, repeats kept.
     """

@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 DAY0 = dt.datetime(2016, 12, 7)
 
 
-def _pagerank_reference(edges: dict[tuple[int, int], float], damping=0.85, tol=1e-10):
+def _pagerank_by_power_iteration(edges: dict[tuple[int, int], float], damping=0.85, tol=1e-10):
     nodes = sorted({u for u, _ in edges} | {v for _, v in edges})
     n = len(nodes)
     idx = {v: i for i, v in enumerate(nodes)}
@@ -41,7 +41,7 @@ def test_area_rank_matches_power_iteration(spark, sf001):
     ).collect():
         k = (r.pickup_community_area, r.dropoff_community_area)
         edges[k] = edges.get(k, 0.0) + 1
-    want = _pagerank_reference(edges)
+    want = _pagerank_by_power_iteration(edges)
     assert {r.area for r in got} == set(want)
     assert abs(sum(r.score for r in got) - 1) < 1e-9
     for r in got:
@@ -57,13 +57,13 @@ def test_pagerank_with_dangling_nodes_and_iteration_path(spark):
     # A made-up graph with a node (4) that has no out-edges and a self-loop.
     e = {(1, 2): 2.0, (2, 3): 1.0, (3, 1): 1.0, (3, 4): 3.0, (1, 1): 1.0}
     df = spark.createDataFrame([(u, v, w) for (u, v), w in e.items()], "src bigint, dst bigint, w double")
-    want = _pagerank_reference(e)
+    want = _pagerank_by_power_iteration(e)
     for limit in (300, 0):
         got = {r.node: r.score for r in pagerank(df, dense_limit=limit).collect()}
         assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
-def _reach_reference(rows, start, t1, t2):
+def _reach_by_rounds(rows, start, t1, t2):
     legs = [(r.pickup_community_area, r.dropoff_community_area, r.trip_start_timestamp, r.trip_end_timestamp) for r in rows
             if r.pickup_community_area is not None and r.dropoff_community_area is not None
             and r.trip_start_timestamp >= t1 and r.trip_end_timestamp <= t2 and r.trip_end_timestamp >= r.trip_start_timestamp]
@@ -91,7 +91,7 @@ def test_reachability_matches_rounds(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     got = {r.area: (r.min_hops, r.earliest_arrival) for r in trips.taxi_area_reachability(t).collect()}
     rows = trips.taxi_trips_latest(t).collect()
-    want = _reach_reference(rows, 8, DAY0, DAY0 + dt.timedelta(days=1))
+    want = _reach_by_rounds(rows, 8, DAY0, DAY0 + dt.timedelta(days=1))
     assert got == want and len(got) > 1
 
 
@@ -146,5 +146,5 @@ def test_rate_quantiles_without_taxis(spark, sf001):
 def test_reachability_on_odd_rows(spark, odd):
     t = read_table(spark, odd, TAXI_TRIPS)
     got = {r.area: (r.min_hops, r.earliest_arrival) for r in trips.taxi_area_reachability(t).collect()}
-    want = _reach_reference(trips.taxi_trips_latest(t).collect(), 8, DAY0, DAY0 + dt.timedelta(days=1))
+    want = _reach_by_rounds(trips.taxi_trips_latest(t).collect(), 8, DAY0, DAY0 + dt.timedelta(days=1))
     assert got == want
