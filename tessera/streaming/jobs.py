@@ -45,10 +45,10 @@ def watch_pattern(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream with the schema of the files already present."""
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, schema=None) -> DataFrame:
+    """A Parquet file stream; without ``schema``, that of the files already present."""
     pattern = watch_pattern(spark, path)
-    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(pattern).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
