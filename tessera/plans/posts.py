@@ -374,10 +374,13 @@ def user_answer_stats(answers: DataFrame) -> DataFrame:
 
 
 def question_answer_summary(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per question: distinct answers, best score and seconds to the first answer."""
+    """Per question: distinct answers, best score and seconds to the first answer.
+
+    Copies of an answer change neither a distinct count, a maximum nor a
+    minimum, so no separate de-duplication shuffle is needed.
+    """
     per_q = (
         answers.select("id", "parent_id", "score", "creation_date")
-        .dropDuplicates()
         .groupBy(F.col("parent_id").alias("id"))
         .agg(
             F.countDistinct("id").alias("n_answers"),
