@@ -178,10 +178,10 @@ def taxi_routes(
     else:
         raise ValueError(f"unknown legs {legs!r}; use all or last_area")
     route = chosen.join(taxis, "taxi_id", "left_semi")
-    w = Window.partitionBy("taxi_id").orderBy("pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area")
-    return route.select(
-        "taxi_id", F.row_number().over(w).cast("int").alias("seq"),
-        "pickup_area", "pickup_ts", "dropoff_area", "dropoff_ts",
+    # A busy taxi can have very many legs even inside a short window, so legs are numbered in range slices.
+    order = ["pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area"]
+    return rank_within(route, ["taxi_id"], order, name="seq").select(
+        "taxi_id", "seq", "pickup_area", "pickup_ts", "dropoff_area", "dropoff_ts"
     )
 
 
