@@ -69,19 +69,35 @@ def slice_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def rank_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rank", slices: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    name: str = "rank",
+    slices: int | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Number every row 1, 2, ... within its group of ``keys`` by ``order`` (a total order)."""
+    """Number every row 1, 2, ... within its group of ``keys`` by ``order`` (a total order).
+
+    With ``copies``, each input row stands for that many identical rows and is
+    returned that many times with consecutive numbers; identical rows can then
+    be counted by an aggregate first, so no slice ever holds a large group of
+    copies.
+    """
     sliced = slice_in_order(df, keys, order, slices)
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*_cols(order))))
-    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(SLICE, *keys).orderBy(*_cols(order))
+    weight = F.col(copies) if copies else F.lit(1)
+    local = sliced.withColumn("_local", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = sliced.groupBy(*keys, SLICE).agg(F.sum(weight).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (
-        join_null_safe(local, offsets, [*keys, SLICE])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop(SLICE, "_local", "_offset")
-    )
+    numbered = join_null_safe(local, offsets, [*keys, SLICE])
+    last = F.col("_offset") + F.col("_local")
+    if copies:
+        first = (last - F.col(copies) + 1).cast("int")
+        numbered = numbered.withColumn(name, F.explode(F.sequence(first, last.cast("int"))))
+    else:
+        numbered = numbered.withColumn(name, last.cast("int"))
+    return numbered.drop(SLICE, "_local", "_offset")
 
 
 def with_previous(

@@ -178,31 +178,39 @@ def taxi_routes(
     else:
         raise ValueError(f"unknown legs {legs!r}; use all or last_area")
     route = chosen.join(taxis, "taxi_id", "left_semi")
-    # A busy taxi can have very many legs even inside a short window, so legs are numbered in range slices.
+    # Identical legs are counted first, so copies never pile up in one task, then numbered in range
+    # slices: a busy taxi can have very many legs even inside a short window.
+    cols = ["taxi_id", "unique_key", "pickup_ts", "dropoff_ts", "pickup_area", "dropoff_area"]
+    grouped = route.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     order = ["pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area"]
-    return rank_within(route, ["taxi_id"], order, name="seq").select(
+    return rank_within(grouped, ["taxi_id"], order, name="seq", copies="_copies").select(
         "taxi_id", "seq", "pickup_area", "pickup_ts", "dropoff_area", "dropoff_ts"
     )
 
 
-def _visits(legs: DataFrame) -> DataFrame:
-    """Two visits per leg, pickup (kind 0) then dropoff (kind 1), with a sortable position.
+def _visit_runs(legs: DataFrame) -> DataFrame:
+    """A taxi's visits as runs: the c copies of one trip version give a run of c pickups and a run of c
+    dropoffs.
 
-    Rows tied on taxi, key and times get a version number so that each visit
-    has its own position; tied rows are copies or re-sends of one trip.
+    Copies are counted by an aggregate (combined before the shuffle), so a
+    trip repeated very many times is one row. ``run`` orders runs as the
+    visits are ordered: by pickup time, dropoff time, key, then pickups before
+    dropoffs; versions tied on key and times follow their areas.
     """
-    versions = Window.partitionBy("taxi_id", "unique_key", "pickup_ts", "dropoff_ts").orderBy("pickup_area", "dropoff_area")
-    numbered = legs.withColumn("_v", F.row_number().over(versions))
+    versions = legs.groupBy("taxi_id", "pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area").agg(
+        F.count(F.lit(1)).alias("c")
+    )
     stops = F.array(
         F.struct(F.lit(0).alias("kind"), F.col("pickup_area").alias("area"), F.col("pickup_ts").alias("ts")),
         F.struct(F.lit(1).alias("kind"), F.col("dropoff_area").alias("area"), F.col("dropoff_ts").alias("ts")),
     )
-    return numbered.select("taxi_id", "pickup_ts", "dropoff_ts", "unique_key", "_v", F.explode(stops).alias("s")).select(
+    return versions.select("*", F.explode(stops).alias("s")).select(
         "taxi_id",
-        F.struct("pickup_ts", "dropoff_ts", "unique_key", F.col("s.kind").alias("kind"), "_v").alias("pos"),
+        F.struct("pickup_ts", "dropoff_ts", "unique_key", F.col("s.kind").alias("kind"), "pickup_area", "dropoff_area").alias("run"),
         F.col("s.kind").alias("kind"),
         F.col("s.area").alias("area"),
         F.col("s.ts").alias("ts"),
+        "c",
     )
 
 
@@ -214,25 +222,45 @@ def taxis_matching_path(
     via area in order, then a dropoff in the end area in the end window.
 
     Taking the earliest possible visit at every step decides a subsequence
-    match, so each step is one join with the previous step's position per taxi
-    and a per-taxi minimum; no taxi's visits are ever gathered into one list.
+    match. The position reached is kept per taxi as (run, copy used, run
+    length, run area): the next visit is another copy of the same run when
+    one is left and its area fits, otherwise the first later run in the
+    step's area. Each step is one join with that per-taxi position and a
+    per-taxi minimum; no taxi's visits are ever gathered into one list.
     """
     s1, s2 = _window(*start_window)
     e1, e2 = _window(*end_window)
     areas = list(dict.fromkeys([start_area, *via, end_area]))
-    visits = _visits(trip_legs(trips.where(
+    runs = _visit_runs(trip_legs(trips.where(
         F.col("pickup_community_area").isin(areas) | F.col("dropoff_community_area").isin(areas)
     )))
-    first = (
-        visits.where((F.col("kind") == 0) & (F.col("area") == start_area) & F.col("ts").between(s1, s2))
-        .groupBy("taxi_id").agg(F.min("pos").alias("at"))
+    at = (
+        runs.where((F.col("kind") == 0) & (F.col("area") == start_area) & F.col("ts").between(s1, s2))
+        .groupBy("taxi_id")
+        .agg(F.min(F.struct("run", "c", "area")).alias("_m"))
+        .select("taxi_id", F.col("_m.run").alias("run"), F.lit(1).alias("j"), F.col("_m.c").alias("c"),
+                F.col("_m.area").alias("area"))
     )
-    at = first
     for area in via:
-        step = visits.where(F.col("area") == area).join(at, "taxi_id").where(F.col("pos") > F.col("at"))
-        at = step.groupBy("taxi_id").agg(F.min("pos").alias("at"))
-    final = visits.where((F.col("kind") == 1) & (F.col("area") == end_area) & F.col("ts").between(e1, e2))
-    return final.join(at, "taxi_id").where(F.col("pos") > F.col("at")).select("taxi_id").distinct()
+        later = (
+            runs.where(F.col("area") == area).alias("r")
+            .join(at.select("taxi_id", F.col("run").alias("_at")), "taxi_id")
+            .where(F.col("run") > F.col("_at"))
+            .groupBy("taxi_id")
+            .agg(F.min(F.struct("run", "c")).alias("_next"))
+        )
+        again = (F.col("area") == area) & (F.col("j") < F.col("c"))
+        at = at.join(later, "taxi_id", "left").select(
+            "taxi_id",
+            F.when(again, F.col("run")).otherwise(F.col("_next.run")).alias("run"),
+            F.when(again, F.col("j") + 1).otherwise(F.lit(1)).alias("j"),
+            F.when(again, F.col("c")).otherwise(F.col("_next.c")).alias("c"),
+            F.lit(area).alias("area"),
+        ).where(F.col("run").isNotNull())
+    final = runs.where((F.col("kind") == 1) & (F.col("area") == end_area) & F.col("ts").between(e1, e2))
+    joined = final.select("taxi_id", F.col("run").alias("_end")).join(at, "taxi_id")
+    same_run_left = (F.col("_end") == F.col("run")) & (F.col("j") < F.col("c"))
+    return joined.where((F.col("_end") > F.col("run")) | same_run_left).select("taxi_id").distinct()
 
 
 def route_for_trip_keys(trips: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:

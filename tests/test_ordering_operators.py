@@ -50,3 +50,18 @@ def test_top_k_helpers(spark, skewed):
     per = top_k_within(skewed, ["g"], [F.desc("v"), F.asc("id")], 2)
     counts = {r.g: r["count"] for r in per.groupBy("g").count().collect()}
     assert counts["hot"] == 2 and all(c <= 2 for c in counts.values())
+
+
+@pytest.mark.parametrize("slices", [1, 4])
+def test_rank_with_copies_matches_expanded_rows(spark, slices):
+    # Made-up groups where one row stands for many identical rows.
+    rows = [("a", 5, 3), ("a", 7, 1), ("a", 7, 2), ("b", 1, 4), ("a", 2, 10)]
+    df = spark.createDataFrame(rows, "g string, v int, copies long")
+    got = sorted((r.g, r.v, r.rank) for r in rank_within(df, ["g"], ["v", "copies"], slices=slices, copies="copies").collect())
+    expanded = sorted((g, v, c) for g, v, c in rows)
+    want, counters = [], {}
+    for g, v, c in expanded:
+        for _ in range(c):
+            counters[g] = counters.get(g, 0) + 1
+            want.append((g, v, counters[g]))
+    assert got == sorted(want)

@@ -204,3 +204,21 @@ def test_stopword_checks(spark):
         "the": ("the", "ok", 2), " nor": ("nor", "changed", 1), "": ("", "empty", 1), "With": ("with", "changed", 1),
         'don"': ('don"', "not_a_word", 1), "should\r": ("should", "changed", 1),
     }
+
+
+def test_matching_path_counts_copies(spark):
+    # Made-up trips: one trip 8 -> 8 delivered three times, so its visits are p p p d d d.
+    rows = [_trip("k", "T", 100, 200, 8, 8, 1.0, 100)] * 3
+    t = spark.createDataFrame(rows, TRIP_SCHEMA)
+    assert trips.taxis_matching_path(t, 8, (0, 1000), [8] * 4, 8, (0, 1000)).count() == 1
+    assert trips.taxis_matching_path(t, 8, (0, 1000), [8] * 5, 8, (0, 1000)).count() == 0
+    # Made-up second trip into area 3 after the copies: p p p d d d, then p(8) d(3).
+    more = t.unionByName(spark.createDataFrame([_trip("m", "T", 300, 400, 8, 3, 1.0, 100)], TRIP_SCHEMA))
+    assert trips.taxis_matching_path(more, 8, (0, 1000), [8] * 6, 3, (0, 1000)).count() == 1
+    assert trips.taxis_matching_path(more, 8, (0, 1000), [8] * 7, 3, (0, 1000)).count() == 0
+
+
+def test_routes_number_every_copy(spark, small_trips):
+    copies = small_trips.unionByName(small_trips.where("unique_key = 'c1'")).unionByName(small_trips.where("unique_key = 'c1'"))
+    legs = trips.taxi_routes(copies, 8, [], 0, 1000, legs="last_area").where("taxi_id = 'C'").orderBy("seq").collect()
+    assert [r.seq for r in legs] == [1, 2, 3]
