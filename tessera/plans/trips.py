@@ -242,19 +242,18 @@ def taxis_matching_path(
                 F.col("_m.area").alias("area"))
     )
     for area in via:
-        later = (
-            runs.where(F.col("area") == area).alias("r")
-            .join(at.select("taxi_id", F.col("run").alias("_at")), "taxi_id")
-            .where(F.col("run") > F.col("_at"))
-            .groupBy("taxi_id")
-            .agg(F.min(F.struct("run", "c")).alias("_next"))
+        candidates = runs.where(F.col("area") == area).select(
+            F.col("taxi_id").alias("_t"), F.col("run").alias("_r"), F.col("c").alias("_c")
         )
+        # One left join per step: each taxi's position with its later runs in the step's area.
+        stepped = at.join(candidates, (F.col("taxi_id") == F.col("_t")) & (F.col("_r") > F.col("run")), "left")
+        nearest = stepped.groupBy("taxi_id", "run", "j", "c", "area").agg(F.min(F.struct("_r", "_c")).alias("_next"))
         again = (F.col("area") == area) & (F.col("j") < F.col("c"))
-        at = at.join(later, "taxi_id", "left").select(
+        at = nearest.select(
             "taxi_id",
-            F.when(again, F.col("run")).otherwise(F.col("_next.run")).alias("run"),
+            F.when(again, F.col("run")).otherwise(F.col("_next._r")).alias("run"),
             F.when(again, F.col("j") + 1).otherwise(F.lit(1)).alias("j"),
-            F.when(again, F.col("c")).otherwise(F.col("_next.c")).alias("c"),
+            F.when(again, F.col("c")).otherwise(F.col("_next._c")).alias("c"),
             F.lit(area).alias("area"),
         ).where(F.col("run").isNotNull())
     final = runs.where((F.col("kind") == 1) & (F.col("area") == end_area) & F.col("ts").between(e1, e2))
