@@ -80,34 +80,34 @@ def _trimmed_or_null(c: Column) -> Column:
 
 
 def read_pm10_csv(spark: SparkSession, path: str) -> Ingested:
-    """Hourly PM10 CSV files with a header line, read with the fixed 24-column schema.
-
-    Quoting is honoured and fields are trimmed. A line equal to the header is
-    dropped wherever it occurs; lines with a wrong field count or an
-    unparsable number or date go to quarantine with their raw text.
+    """Hourly PM10 CSV files with header lines, read with the fixed 24-column schema.
+
+    Every line is parsed whole with ``from_csv``, so a wrong field count is
+    caught however few columns a later step uses (the file reader skips that
+    check when it prunes columns). Quoting is honoured and fields are
+    trimmed. A line equal to the header is dropped wherever it occurs; lines
+    with a wrong field count or an unparsable number or date go to quarantine
+    with their raw text. Records are single lines.
     """
     schema = T.StructType([*PM10_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "ignoreLeadingWhiteSpace": "true",
+        "ignoreTrailingWhiteSpace": "true",
+        "dateFormat": "yyyy-MM-dd",
+    }
+    lines = spark.read.text(path).where(F.regexp_replace("value", r"\s", "") != "")
+    parsed = lines.select(F.col("value").alias("raw_line"), F.from_csv("value", schema.simpleString(), options).alias("r"))
     header = ",".join(f.name for f in PM10_SCHEMA.fields)
-    squeezed = F.regexp_replace(F.col(CORRUPT), r'[\s"]', "")
-    is_header = F.col(CORRUPT).isNotNull() & (squeezed == F.lit(header))
-    kept = raw.where(~is_header | F.col(CORRUPT).isNull())
-    good = kept.where(F.col(CORRUPT).isNull()).select(
-        *[_trimmed_or_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-          for f in PM10_SCHEMA.fields]
+    data = parsed.where(F.regexp_replace("raw_line", r'[\s"]', "") != F.lit(header))
+    good = data.where(F.col(f"r.{CORRUPT}").isNull()).select(
+        *[_trimmed_or_null(F.col(f"r.{f.name}")).alias(f.name) if isinstance(f.dataType, T.StringType)
+          else F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
     )
     # Quarantined lines keep whatever fields did parse next to the raw text, for diagnosis.
-    bad = kept.where(F.col(CORRUPT).isNotNull()).select(
-        F.col(CORRUPT).alias("raw_line"), *[F.col(f.name) for f in PM10_SCHEMA.fields]
+    bad = data.where(F.col(f"r.{CORRUPT}").isNotNull()).select(
+        "raw_line", *[F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
     )
     return Ingested(good, bad)
 
