@@ -27,7 +27,7 @@ _SPACED_WORD = re.compile(f" [{_LATIN}]+")
 class PieceEncoder:
     """Encodes texts with one tokenizer file; at most ``max_pieces`` pieces are remembered."""
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
