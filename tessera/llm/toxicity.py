@@ -52,14 +52,19 @@ class SentenceModel:
         return float(np.logaddexp(0, self.bias))
 
 
-def telling_words(words: list[set[str]], labels: np.ndarray, evidence: float = 20.0) -> list[str]:
+def telling_words(texts: list[str], labels: np.ndarray, evidence: float = 20.0) -> list[str]:
     """Words whose spread over toxic and clean texts is not chance: a log-likelihood ratio of at least ``evidence``.
 
     Without this choice a model with a weight for every word learns toxic documents by heart from their rare words.
     """
-    both = Counter(w for text in words for w in text)
-    toxic = Counter(w for text, label in zip(words, labels) if label for w in text)
-    names = sorted(both)
+    both, toxic = Counter(), Counter()
+    for text, label in zip(texts, labels):
+        words = set(_WORD.findall((text or "").lower()))
+        both.update(words)
+        if label:
+            toxic.update(words)
+    # A word of clean texts only, or of very few, cannot reach the evidence for toxicity.
+    names = sorted(w for w, k in toxic.items() if k > 1)
     n, k = np.array([both[w] for w in names], dtype=float), np.array([toxic[w] for w in names], dtype=float)
     share = labels.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -74,12 +79,13 @@ def fit(texts: list[str], labels: np.ndarray, bias: float = -9.0, steps: int = 3
     Without documents of both labels every score is near zero.
     """
     labels = np.asarray(labels).astype(int)
-    split = [[words for _, _, words in sentence_words(t)] for t in texts]
-    known = {}
-    if 0 < labels.sum() < len(labels):
-        known = {w: i for i, w in enumerate(telling_words([set().union(*s) for s in split], labels))}
-    owner = np.repeat(np.arange(len(split)), [len(s) for s in split])
-    pairs = [(i, known[w]) for i, words in enumerate(w for s in split for w in s) for w in known.keys() & words]
+    known = {w: i for i, w in enumerate(telling_words(texts, labels))} if 0 < labels.sum() < len(labels) else {}
+    texts_of, pairs = [], []
+    for i, text in enumerate(texts):
+        for _, _, words in sentence_words(text):
+            pairs += [(len(texts_of), known[w]) for w in known.keys() & words]
+            texts_of.append(i)
+    owner = np.array(texts_of, dtype=np.int64)
     if not pairs:
         return SentenceModel(bias, {})
     sentence, word = np.array(pairs, dtype=np.int64).T
@@ -88,10 +94,10 @@ def fit(texts: list[str], labels: np.ndarray, bias: float = -9.0, steps: int = 3
     for step in range(1, steps + 1):
         z = bias + np.bincount(sentence, weights=theta[word], minlength=len(owner))
         p = 1 / (1 + np.exp(-z))
-        clean = np.bincount(owner, weights=np.logaddexp(0, z), minlength=len(split))[owner]
+        clean = np.bincount(owner, weights=np.logaddexp(0, z), minlength=len(texts))[owner]
         # For a toxic document the pull of a sentence is its share of the blame.
         pull = np.where(toxic, -p / np.maximum(np.expm1(clean), 1e-9), p)
-        grad = np.bincount(word, weights=pull[sentence], minlength=len(known)) / len(split) + decay * theta
+        grad = np.bincount(word, weights=pull[sentence], minlength=len(known)) / len(texts) + decay * theta
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
         theta -= 0.3 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     return SentenceModel(bias, {w: float(theta[i]) for w, i in known.items()})
