@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import ascii_lower, words_of
+from tessera.llm.words import count_words, pieces_of
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -27,16 +27,15 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
 
 def item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """Distinct windows of ``length`` words with their items; a shorter item is one window of all its words."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(ascii_lower("text")).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.array_remove(pieces_of("text"), "").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
     windows = items.where(F.size("words") > 0).select("item", "words", F.explode(starts).alias("at"))
     return windows.groupBy(F.slice("words", F.col("at"), F.lit(length)).alias("words")).agg(F.collect_set("item").alias("items"))
 
 
 def _document_words(docs: DataFrame) -> DataFrame:
-    """One narrow row per word. The key folds case more than the comparison does, so it loses nothing."""
-    rows = docs.select("doc_id", words_of("text").alias("words"))
-    return rows.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).withColumn("word", F.lower("word"))
+    """One narrow row per word with its place."""
+    return docs.select("doc_id", F.posexplode(pieces_of("text")).alias("at", "word"))
 
 
 def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     A window with a word that no document has cannot occur and is left out.
     """
-    places = windows.select("words", "items", F.posexplode(F.transform("words", F.lower)).alias("offset", "word"))
+    places = windows.select("words", "items", F.posexplode("words").alias("offset", "word"))
     counts = _document_words(docs).join(places.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("n"))
     rarest = places.join(counts, "word", "left").groupBy("words", "items").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest"))
     return rarest.where("rarest.n > 0").select(
@@ -65,29 +64,30 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str, length
     start = F.col("at") - F.col("offset")
     candidates = (
         _document_words(docs).join(rarest, "word")
-        .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+        .where(start >= 0)
         .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length", "window", "items")).alias("found"))
     )
     d, c = docs.alias("d"), candidates.alias("c")
     joined = d.join(c, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")), "left")
-    return joined.select("d.*", _hits(words_of(F.col("d.text")), F.col("c.found")).alias(name))
+    return joined.select("d.*", _hits(pieces_of(F.col("d.text")), F.col("c.found")).alias(name))
 
 
-def _hits(words: Column, found: Column) -> Column:
-    def compared(w: Column) -> Column:
-        return F.filter(found, lambda c: ascii_lower(F.array_join(F.slice(w, c["start"] + 1, c["length"]), " ")) == c["window"])
+def _hits(pieces: Column, found: Column) -> Column:
+    def compared(p: Column) -> Column:
+        fits = F.filter(found, lambda c: c["start"] + c["length"] <= F.size(p))
+        return F.filter(fits, lambda c: F.array_join(F.slice(p, c["start"] + 1, c["length"]), " ") == c["window"])
 
-    def summed(w: Column, hits: Column) -> Column:
+    def summed(p: Column, hits: Column) -> Column:
         places = F.flatten(F.transform(hits, lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1)))
         items = F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda c: c["items"]))))
-        return F.struct(F.size(w).alias("n_words"), F.size(F.array_distinct(places)).alias("n_hit"), items.alias("items"))
+        return F.struct(count_words(p).alias("n_words"), F.size(F.array_distinct(places)).alias("n_hit"), items.alias("items"))
 
     def once(value: Column, use) -> Column:
         # A lambda's variable is computed once per row, however often it is used.
         return F.transform(F.array(value), use)[0]
 
-    none = F.struct(F.size(words).alias("n_words"), F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("items"))
-    return F.when(found.isNull(), none).otherwise(once(words, lambda w: once(compared(w), lambda hits: summed(w, hits))))
+    nothing = F.when(found.isNull(), F.array().cast("array<struct<start:int,length:int,items:array<string>>>"))
+    return once(pieces, lambda p: F.when(found.isNull(), summed(p, nothing)).otherwise(once(compared(p), lambda hits: summed(p, hits))))
 
 
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:

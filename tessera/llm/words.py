@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Everything in ASCII but letters and digits, once capitals are gone.
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -16,6 +16,15 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words_of(text: Column | str) -> Column:
-    """The words of a text in order, as written; null has none."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
+def pieces_of(text: Column | str) -> Column:
+    """The words of a text in order, with A to Z in lower case.
+
+    A text that starts or ends between words has an empty first or last piece; a null text is one empty piece.
+    """
+    return F.split(ascii_lower(F.coalesce(text, F.lit(""))), _BETWEEN, -1)
+
+
+def count_words(pieces: Column) -> Column:
+    """How many pieces are words."""
+    last = F.when((F.size(pieces) > 1) & (F.element_at(pieces, -1) == ""), 1).otherwise(0)
+    return F.size(pieces) - F.when(pieces[0] == "", 1).otherwise(0) - last
