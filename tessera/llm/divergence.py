@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.tokens import slices_by_size
 from tessera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LETTERS = re.compile(r"[^\W\d_]+")
 _SYMBOLS = "#*$%&|<>"
 _PUNCTUATION = frozenset(".,;:!?'\"()-¿¡«»„“”’")
 STEPS = 400  # steps of the square root of a class's share, from 0 to 1
@@ -74,13 +74,12 @@ def class_counts(text: str) -> np.ndarray:
     return np.bincount(_class_table[0][np.frombuffer(text.encode("utf-32-le"), dtype="<u4")], minlength=len(CLASSES))
 
 
-def js_distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two histograms: 0 for equal shares, 1 for nothing in common."""
-    p, q = p / p.sum(), q / q.sum()
-    m = (p + q) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        bits = np.where(p > 0, p * np.log2(p / m), 0).sum() + np.where(q > 0, q * np.log2(q / m), 0).sum()
-    return float(np.sqrt(max(0.0, bits / 2)))
+def js_distances(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distances of histograms, row by row: 0 for equal shares, 1 for nothing in common."""
+    p, q = one / one.sum(axis=-1, keepdims=True), many / many.sum(axis=-1, keepdims=True)
+    m = np.maximum(p + q, 1e-300) / 2
+    bits = p * np.log2(np.maximum(p, 1e-300) / m) + q * np.log2(np.maximum(q, 1e-300) / m)
+    return np.sqrt(np.maximum(bits.sum(axis=-1) / 2, 0))
 
 
 @dataclass(frozen=True)
@@ -95,9 +94,9 @@ class Reference:
 def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Reference]:
     """Histograms of every language in ``lang``, over all documents that have one.
 
-    A common word makes up at least ``common_share`` of a language's words. A split reports the words that reach a tenth of
-    that share in it, so a common word's count is low by a tenth of the share at most, and what is
-    gathered depends on the number of languages only.
+    A common word makes up at least ``common_share`` of a language's words. Words are counted over runs of about a million
+    characters, and those under a tenth of that share in a run are passed over there, so a common word's count is low by a tenth of the
+    share at most. What reaches the driver depends on the number of languages only.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,18 +104,21 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
         words: dict[str, Counter] = defaultdict(Counter)
         totals: Counter = Counter()
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = _LETTERS.findall(text.lower())
-                if text:
-                    step = np.rint(STEPS * np.sqrt(class_counts(text) / len(text))).astype(int)
-                    shares[lang][np.arange(len(CLASSES)), step] += 1
-                words[lang].update(found)
-                totals[lang] += len(found)
-                if len(words[lang]) > 500_000:  # what is rare so far is not common in the split
-                    words[lang] = Counter({w: n for w, n in words[lang].items() if n > totals[lang] * common_share / 20})
+            langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for part in slices_by_size(texts):
+                some: dict[str, Counter] = defaultdict(Counter)
+                for lang, text in zip(langs[part], texts[part]):
+                    if text:
+                        step = np.rint(STEPS * np.sqrt(class_counts(text) / len(text))).astype(int)
+                        shares[lang][np.arange(len(CLASSES)), step] += 1
+                        some[lang].update(text.lower().split())
+                for lang, counts in some.items():
+                    total = counts.total()
+                    totals[lang] += total
+                    words[lang].update({w: n for w, n in counts.items() if n >= total * common_share / 10})
         rows = [(lang, "class", f"{c} {i}", int(table[c, i])) for lang, table in shares.items() for c, i in np.argwhere(table)]
         rows += [(lang, "all", "", n) for lang, n in totals.items()]
-        rows += [(lang, "word", w, n) for lang, c in words.items() for w, n in c.items() if n >= totals[lang] * common_share / 10]
+        rows += [(lang, "word", w, n) for lang, c in words.items() for w, n in c.items()]
         kinds = [pa.string(), pa.string(), pa.string(), pa.int64()]
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "kind", "item", "n"])
@@ -141,27 +143,38 @@ def _reference(steps: dict[str, int], words: dict[str, int], total: int) -> Refe
     return Reference((medians / STEPS) ** 2, tuple(common), np.array([*counts, total - sum(counts)], dtype=float))
 
 
-def closest(text: str, references: list[Reference], min_words: int) -> tuple[float | None, float | None]:
-    """Class and word distance from the language with the smallest sum; the word distance only from ``min_words`` on."""
-    classes, found = class_counts(text), Counter(_LETTERS.findall(text.lower()))
-    total, best = sum(found.values()), (None, None)
-    for ref in references:
-        by_class = js_distance(classes, ref.classes)
-        if total >= min_words and ref.words.sum():
-            counts = [found[w] for w in ref.common]
-            pair = (by_class, js_distance(np.array([*counts, total - sum(counts)], dtype=float), ref.words))
-        else:
-            pair = (by_class, None)
-        if best[0] is None or sum(filter(None, pair)) < sum(filter(None, best)):
-            best = pair
-    return best
+class Languages:
+    """The references side by side, so that a text is compared with all of them at once."""
+
+    def __init__(self, references: list[Reference]):
+        self.classes = np.array([r.classes for r in references])
+        self.common = [r.common for r in references]
+        self.words = np.zeros((len(references), max((len(r.words) for r in references), default=1)))
+        for row, r in zip(self.words, references):
+            row[: len(r.words)] = r.words
+
+    def closest(self, text: str, min_words: int) -> tuple[float | None, float | None]:
+        """Class and word distance from the language with the smallest sum; the word distance only from ``min_words`` on."""
+        if not len(self.classes) or not text:
+            return None, None
+        by_class = js_distances(class_counts(text), self.classes)
+        words = text.lower().split()
+        if len(words) < min_words:
+            return float(by_class.min()), None
+        found, counts = Counter(words), np.zeros_like(self.words)
+        for row, common in zip(counts, self.common):
+            row[: len(common)] = [found[w] for w in common]
+            row[len(common)] = len(words) - row.sum()
+        by_word = js_distances(counts, self.words)
+        best = int((by_class + by_word).argmin())
+        return float(by_class[best]), float(by_word[best])
 
 
 def quality_verdict(
     references: list[Reference],
     max_class_distance: float = 0.19,
     max_short_class_distance: float = 0.25,
-    max_word_distance: float = 0.33,
+    max_word_distance: float = 0.285,
     min_words: int = 100,
 ) -> Callable[[Column | str], Column]:
     """A function of a text column that returns its statistics, distances and whether the document is kept.
@@ -171,12 +184,14 @@ def quality_verdict(
     changes the class shares, have a looser limit of their own and no word distance. A null text has no words and fails.
     """
 
+    languages = Languages(references)
+
     def judge(text: str | None) -> tuple:
         text = text or ""
         words = _WORD.findall(text)
         repeats = repeated_words(words)
         failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-        by_class, by_word = closest(text, references, min_words) if text else (None, None)
+        by_class, by_word = languages.closest(text, min_words)
         limit = max_class_distance if len(words) >= min_words else max_short_class_distance
         kept = not failed and (by_class or 0) <= limit and (by_word or 0) <= max_word_distance
         symbols = sum(text.count(c) for c in _SYMBOLS)
