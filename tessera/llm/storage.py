@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 from pyarrow import fs
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's URI or absolute path, and the folder's path in it."""
-    return fs.FileSystem.from_uri(uri)
+    # Hadoop writes local folders with a single slash.
+    return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", uri))
 
 
 def masked_crc(data: bytes) -> int:
