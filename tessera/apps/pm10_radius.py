@@ -9,12 +9,14 @@ usage line and exit with status 2 before any data is read.
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.air import pm10_radius_mean, radius_sentence
+from tessera.sources.commits import list_names
 
 USAGE = "usage: pm10_radius <data> <latitude> <longitude> <radius_miles> <year_start> <year_end>"
 
@@ -34,17 +36,20 @@ def parse_args(argv: list[str]) -> RadiusArgs | None:
     if len(argv) != 6:
         return None
     try:
-        return RadiusArgs(argv[0], float(argv[1]), float(argv[2]), float(argv[3]), int(argv[4]), int(argv[5]))
+        args = RadiusArgs(argv[0], float(argv[1]), float(argv[2]), float(argv[3]), int(argv[4]), int(argv[5]))
     except ValueError:
         return None
+    return args if all(map(math.isfinite, (args.latitude, args.longitude, args.radius_miles))) else None
 
 
 def load_readings(spark: SparkSession, data: str) -> DataFrame:
-    if data.rstrip("/").endswith(".csv"):
-        from tessera.sources.ingest import read_pm10_csv
+    """Readings from Parquet, or from text files of any name: a file, a folder or a pattern, also compressed."""
+    names = [data.rstrip("/")] + ([] if set(data) & set("*?[{") else list_names(spark, data))
+    if any(name.endswith(".parquet") for name in names):
+        return spark.read.parquet(data)
+    from tessera.sources.ingest import read_pm10_csv
 
-        return read_pm10_csv(spark, data).readings
-    return spark.read.parquet(data)
+    return read_pm10_csv(spark, data).readings
 
 
 def radius_report(spark: SparkSession, args: RadiusArgs) -> DataFrame:

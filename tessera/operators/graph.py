@@ -8,11 +8,15 @@ convergence scalars ever reach the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, dense_limit: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """PageRank scores (summing to 1) of the weighted graph ``edges(src, dst, w)``.
 
     Nodes are all ends of edges. Rank of a node without out-edges is spread
@@ -20,22 +24,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, dense_
     step, the scores solve y = (1-d)/N + d·P·y over the out-edges only and are
     normalized once at the end, which gives the same fixed point.
 
-    Graphs of up to ``dense_limit`` nodes (such as community areas) sum the
-    series by repeated squaring, 2^k terms after k joins; larger graphs iterate
-    y ← b + d·P·y until no score moves by more than ``tol``.
+    The steps y ← b + d·P·y end when no entry moves by more than ``tol``.
     """
     spark = edges.sparkSession
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    nodes = checkpointed(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, score double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     # a(row, col): how much of col's score flows to row in one damped step.
-    a = edges.join(out_w, "src").select(
+    flows = edges.join(out_w, "src").select(
         F.col("dst").alias("row"), F.col("src").alias("col"), (F.lit(damping) * F.col("w") / F.col("_out")).alias("v")
-    ).groupBy("row", "col").agg(F.sum("v").alias("v")).checkpoint()
+    )
+    a = checkpointed(flows.groupBy("row", "col").agg(F.sum("v").alias("v")))
     b = nodes.select("node", F.lit((1.0 - damping) / n).alias("s"))
-    y = _series_by_squaring(a, b, damping, tol) if n <= dense_limit else _series_by_iteration(a, b, tol)
+    y = _fixed_point(a, b, tol)
     total = y.agg(F.sum("s")).first()[0]
     return y.select("node", (F.col("s") / F.lit(total)).alias("score"))
 
@@ -49,40 +52,23 @@ def _add(x: DataFrame, y: DataFrame) -> DataFrame:
     return x.unionByName(y).groupBy("node").agg(F.sum("s").alias("s"))
 
 
-def _series_by_squaring(a: DataFrame, b: DataFrame, damping: float, tol: float) -> DataFrame:
-    """Σ_k a^k·b: after step j the sum holds 2^j terms and the matrix is a^(2^j)."""
-    import math
-
-    steps = max(1, math.ceil(math.log2(math.log(tol) / math.log(damping)))) if 0 < damping < 1 else 1
-    s, m = b, a
-    for _ in range(steps):
-        # s is used twice in the next step, so it is checkpointed to avoid recomputing its history.
-        s = _add(s, _apply(m, s)).checkpoint()
-        left, right = m.alias("l"), m.alias("r")
-        m = (
-            left.join(right, F.col("l.col") == F.col("r.row"))
-            .groupBy(F.col("l.row").alias("row"), F.col("r.col").alias("col"))
-            .agg(F.sum(F.col("l.v") * F.col("r.v")).alias("v"))
-            .checkpoint()
-        )
-    return s
+def _fixed_point(a: DataFrame, b: DataFrame, tol: float, unroll: int = 10) -> DataFrame:
+    """y ← b + a·y, several steps per Spark job, until no entry moves by more than ``tol`` in a job.
 
-
-def _series_by_iteration(a: DataFrame, b: DataFrame, tol: float, unroll: int = 20, max_rounds: int = 1000) -> DataFrame:
-    """y ← b + a·y, several steps per Spark job, until no entry moves by more than ``tol``."""
+    ``a`` shrinks every vector by the damping factor, so the steps always converge.
+    """
     y = b
-    for _ in range(max_rounds):
+    while True:
         prev = y
         for _ in range(unroll):
             y = _add(b, _apply(a, y))
-        y = y.checkpoint()
+        y = checkpointed(y)
         change = y.join(prev.withColumnRenamed("s", "_prev"), "node").agg(F.max(F.abs(F.col("s") - F.col("_prev")))).first()[0]
-        if change is not None and change <= tol:
-            break
-    return y
+        if change <= tol:
+            return y
 
 
-def earliest_arrivals(trips: DataFrame, start: int, t1, max_rounds: int = 10_000) -> DataFrame:
+def earliest_arrivals(trips: DataFrame, start: int, t1) -> DataFrame:
     """Areas reachable from ``start`` by time-respecting chains of ``trips(pu, do, s, e)``.
 
     Round h keeps, per area, the earliest arrival over chains of at most h
@@ -91,20 +77,19 @@ def earliest_arrivals(trips: DataFrame, start: int, t1, max_rounds: int = 10_000
     its arrival. Rounds stop when no arrival improves.
     """
     spark = trips.sparkSession
-    legs = trips.select("pu", "do", "s", "e").checkpoint()
+    legs = checkpointed(trips.select("pu", "do", "s", "e"))
     reach = spark.createDataFrame([(start, 0, t1)], "area bigint, min_hops int, arr timestamp_ntz")
-    for h in range(1, max_rounds + 1):
+    for h in count(1):
         step = legs.join(reach, (legs.pu == reach.area) & (legs.s >= reach.arr)).groupBy(F.col("do").alias("area")).agg(
             F.min("e").alias("_new")
         )
-        merged = reach.join(step, "area", "full_outer").select(
+        merged = checkpointed(reach.join(step, "area", "full_outer").select(
             "area",
             F.coalesce("min_hops", F.lit(h)).cast("int").alias("min_hops"),
             F.least("arr", "_new").alias("arr"),
             (F.col("arr").isNull() | (F.col("_new") < F.col("arr"))).alias("_improved"),
-        ).checkpoint()
+        ))
         improved = merged.where("_improved").count()
         reach = merged.drop("_improved")
         if improved == 0:
-            break
-    return reach
+            return reach

@@ -34,7 +34,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) ->
 def _manifest(spark: SparkSession, target: str) -> dict | None:
     """The latest commit marker, which lists the current folder of every partition."""
     names = committed(spark, target)
-    return read_marker(spark, f"{target}/{COMMITS}/{names[-1]}") if names else None
+    return {**read_marker(spark, f"{target}/{COMMITS}/{names[-1]}"), "name": names[-1]} if names else None
 
 
 def read_merged(spark: SparkSession, target: str, partition_col: str) -> DataFrame | None:
@@ -56,24 +56,33 @@ def merge_into(
     key: Sequence[str],
     winner: Sequence[str],
     partition_col: str,
-    partition_expr: Column,
+    partition: Column | int,
 ) -> None:
     """Merge ``batch`` into the table at ``target`` keyed by ``key``.
 
-    ``partition_expr`` computes the partition from the key columns; the winner
-    among old and new rows of a key is the greatest by ``winner``. Each touched
-    partition is written by one task, as one file.
+    ``partition`` computes the partition from the key columns, or is a number of
+    hash buckets. A table keeps the number it was created with, whatever later
+    merges ask for, so a key never changes its bucket. The winner among old and
+    new rows of a key is the greatest by ``winner``. Large partitions are
+    written by several tasks. If another writer commits first, the merge starts
+    again from the new state.
     """
     spark = batch.sparkSession
     marker = _manifest(spark, target)
     current = read_merged(spark, target, partition_col)
+    buckets = (marker or {}).get("buckets", partition) if isinstance(partition, int) else None
+    partition_expr = partition if buckets is None else F.pmod(F.xxhash64(*key), F.lit(buckets))
     incoming = batch.withColumn(partition_col, partition_expr)
     if current is not None:
         touched = incoming.select(partition_col).distinct()
         old = current.select(*batch.columns).withColumn(partition_col, partition_expr).join(touched, partition_col, "left_semi")
         incoming = old.unionByName(incoming)
-    merged = latest_per_key(incoming, [*key, partition_col], winner).repartition(partition_col)
-    version = f"{len(list_names(spark, f'{target}/data')):09d}"
+    merged = latest_per_key(incoming, [*key, partition_col], winner).hint("rebalance", partition_col)
+    # Versions follow the last commit: data folders may be gone after a compaction.
+    names = committed(spark, target)
+    if names and (marker is None or names[-1] != marker["name"]):
+        return merge_into(target, batch, key, winner, partition_col, partition)
+    version = f"{int(names[-1]) + 1 if names else 0:09d}"
     previous = dict(marker.get("partitions", {})) if marker else {}
 
     def manifest(folder: str) -> dict:
@@ -81,9 +90,10 @@ def merge_into(
         for part in list_names(spark, folder):
             if part.startswith(f"{partition_col}="):
                 parts[part] = f"{folder}/{part}"
-        return {"partitions": parts}
+        return {"partitions": parts, "buckets": buckets}
 
-    write_committed(merged, target, version, partition_by=partition_col, extra=manifest)
+    if not write_committed(merged, target, version, partition_by=partition_col, extra=manifest):
+        merge_into(target, batch, key, winner, partition_col, partition)
 
 
 def batch_applied(spark: SparkSession, target: str, batch_id: str) -> bool:
@@ -92,12 +102,15 @@ def batch_applied(spark: SparkSession, target: str, batch_id: str) -> bool:
 
 def merge_batch_once(
     target: str, batch_id: str, batch: DataFrame, key: Sequence[str], winner: Sequence[str],
-    partition_col: str, partition_expr: Column,
+    partition_col: str, partition: Column | int,
 ) -> bool:
-    """Merge a batch unless its id is already recorded; returns whether it was merged now."""
+    """Merge a batch unless its id is already recorded; returns whether it was merged now.
+
+    The id is recorded after the commit, so a batch whose merge fails is merged by the next attempt.
+    """
     spark = batch.sparkSession
     if batch_applied(spark, target, batch_id):
         return False
-    merge_into(target, batch, key, winner, partition_col, partition_expr)
+    merge_into(target, batch, key, winner, partition_col, partition)
     create_marker(spark, f"{target}/{LEDGER}/{batch_id}", {"batch": batch_id})
     return True

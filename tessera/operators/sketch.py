@@ -16,8 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 
 def _summaries(item_col: str, m: int):
+    def trimmed(parts: list[pd.Series]) -> pd.Series:
+        """The m largest counts less the next one: memory stays bounded, and the losses add up to 1/(m+1) of the items at most."""
+        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
+        kept = counts.iloc[:m] - (int(counts.iloc[m]) if len(counts) > m else 0)
+        return kept[kept > 0]
+
     def prune(batches):
         parts: list[pd.Series] = []
         total = 0
@@ -26,13 +34,10 @@ def _summaries(item_col: str, m: int):
             total += int(vc.sum())
             parts.append(vc)
             if len(parts) >= 16:
-                parts = [pd.concat(parts).groupby(level=0).sum()]
+                parts = [trimmed(parts)]
         if not parts:
             return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
-        cut = int(counts.iloc[m]) if len(counts) > m else 0
-        kept = counts.iloc[:m] - cut
-        kept = kept[kept > 0]
+        kept = trimmed(parts)
         yield pd.DataFrame({
             item_col: [*map(str, kept.index), None],
             "c": [*map(int, kept.values), 0],
@@ -50,11 +55,10 @@ def frequent_items(items: DataFrame, item_col: str, k: int, eps: float) -> DataF
     """
     m = math.ceil(1 / eps)
     schema = f"{item_col} string, c long, total long"
-    summary = (
+    summary = checkpointed(
         items.select(F.col(item_col).cast("string").alias(item_col))
         .where(F.col(item_col).isNotNull())
         .mapInPandas(_summaries(item_col, m), schema)
-        .checkpoint()
     )
     n = summary.agg(F.sum("total")).first()[0] or 0
     est = summary.where(F.col(item_col).isNotNull()).groupBy(item_col).agg(F.sum("c").alias("est_n"))

@@ -86,10 +86,23 @@ def pm10_radius_mean_compat(
     """The radius mean in its legacy form: degrees used as radians, the mean cut in
     floating point (14.0 becomes 13.99), and 0.0 when nothing is selected."""
     sel = _selected(readings, lat, lon, radius_miles, year_start, year_end, angles="radians")
-    agg = sel.agg(F.avg("sample_measurement").alias("_m"), F.count(F.lit(1)).alias("n_readings"))
+    total = F.sum(F.col("sample_measurement").cast(EXACT_SUM)).cast("double")
+    agg = sel.agg((total / F.count(F.lit(1))).alias("_m"), F.count(F.lit(1)).alias("n_readings"))
     return agg.select(F.coalesce(float_truncate2(F.col("_m")), F.lit(0.0)).alias("avg_pm10"), "n_readings")
 
 
+def pm10_radius_yearly(
+    readings: DataFrame, lat: float = CENTRE[0], lon: float = CENTRE[1], radius_miles: float = RADIUS_MILES,
+    year_start: int = YEARS[0], year_end: int = YEARS[1],
+) -> DataFrame:
+    """The radius mean for each year of date_local with a selected reading."""
+    sel = _selected(readings, lat, lon, radius_miles, year_start, year_end)
+    agg = sel.groupBy(F.year("date_local").alias("year")).agg(
+        F.sum(F.col("sample_measurement").cast(EXACT_SUM)).alias("_total"), F.count(F.lit(1)).alias("n_readings")
+    )
+    return agg.select("year", truncated_mean2("_total", "n_readings").alias("avg_pm10"), "n_readings")
+
+
 def pm10_radius_monthly(
     readings: DataFrame, lat: float = CENTRE[0], lon: float = CENTRE[1], radius_miles: float = RADIUS_MILES,
     year_start: int = YEARS[0], year_end: int = YEARS[1],
@@ -168,8 +181,9 @@ def pm10_rolling_24h_mean(readings: DataFrame) -> DataFrame:
 def pm10_daily_exceedances(readings: DataFrame, threshold: float = 150, min_hours: int = 18) -> DataFrame:
     """Per site and year: valid site-days (at least ``min_hours`` values), those with a mean above
     ``threshold``, and the highest valid daily mean."""
+    total = F.sum(F.col("sample_measurement").cast(EXACT_SUM)).cast("double")
     daily = _current_values(readings).groupBy(*SITE, "date_local").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("sample_measurement").alias("_mean")
+        F.count(F.lit(1)).alias("_n"), (total / F.count(F.lit(1))).alias("_mean")
     )
     valid = daily.where(F.col("_n") >= min_hours)
     return valid.groupBy(*SITE, F.year("date_local").alias("year")).agg(
@@ -352,6 +366,10 @@ def run_pm10_radius_mean_compat(spark, d):
     return pm10_radius_mean_compat(_r(spark, d))
 
 
+def run_pm10_radius_yearly(spark, d):
+    return pm10_radius_yearly(_r(spark, d))
+
+
 def run_pm10_radius_monthly(spark, d):
     return pm10_radius_monthly(_r(spark, d))
 

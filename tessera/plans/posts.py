@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators.ranking import rank_within, top_k, top_k_within
-from tessera.sources.tables import ANSWERS, QUESTIONS, STOPWORDS, kept_questions, read_table, spread_small_input
+from tessera.sources.tables import ANSWERS, QUESTIONS, STOPWORDS, kept_questions, read_table
 
 LANGS = T.DEFAULT_LANGUAGES
 
@@ -309,26 +309,14 @@ def language_answer_stats(questions: DataFrame, answers: DataFrame, languages: S
     )
 
 
-def approx_distinct_answerers(
-    questions: DataFrame, answers: DataFrame, languages: Sequence[str] = LANGS, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct answerers per language.
+def approx_distinct_answerers(questions: DataFrame, answers: DataFrame, languages: Sequence[str] = LANGS) -> DataFrame:
+    """Estimated distinct answerers per language, from one theta sketch of at most 2^14 hashes each.
 
-    A HyperLogLog++ sketch (1% relative standard deviation) bounds the memory
-    of each group. Languages whose estimate is under ``exact_below`` are small
-    by definition, so they are counted exactly and small counts come out exact.
+    The sketch counts exactly until it is full and is about 1% off beyond.
     """
     pairs = answers_with_languages(questions, answers, languages).select("language", "user_id")
-    approx = pairs.groupBy("language").agg(F.approx_count_distinct("user_id", 0.01).alias("approx_users"))
-    small = approx.where(F.col("approx_users") < exact_below).select("language")
-    exact = (
-        pairs.join(small, "language", "left_semi")
-        .groupBy("language")
-        .agg(F.countDistinct("user_id").alias("exact_users"))
-    )
-    return approx.join(exact, "language", "left").select(
-        "language", F.coalesce("exact_users", "approx_users").cast("long").alias("approx_users")
-    )
+    sketch = F.theta_sketch_agg("user_id", 14)
+    return pairs.groupBy("language").agg(F.theta_sketch_estimate(sketch).cast("long").alias("approx_users"))
 
 
 def unanswered_by_language(questions: DataFrame, answers: DataFrame, languages: Sequence[str] = LANGS) -> DataFrame:
@@ -433,7 +421,7 @@ def counts_as_lines(counts: DataFrame) -> DataFrame:
 
 
 def _q(spark: SparkSession, d: str) -> DataFrame:
-    return spread_small_input(read_table(spark, d, QUESTIONS))
+    return read_table(spark, d, QUESTIONS)
 
 
 def _a(spark: SparkSession, d: str) -> DataFrame:

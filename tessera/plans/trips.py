@@ -287,43 +287,45 @@ def trips_by_taxi(trips: DataFrame) -> DataFrame:
     The list of a taxi holds all its trips, so its size grows with the data;
     prefer ``taxi_routes`` or windowed jobs where a bounded result is enough.
     """
+    return _leg_lists(trip_legs(trips), "taxi_id")
+
+
+def taxi_trips_by_day(trips: DataFrame) -> DataFrame:
+    """Each taxi's trips of one day (by pickup time) as one time-ordered list of legs: lists that stay small on any table."""
+    return _leg_lists(trip_legs(trips).withColumn("day", F.timestamp_seconds("pickup_ts").cast("timestamp_ntz").cast("date")), "taxi_id", "day")
+
+
+def _leg_lists(legs: DataFrame, *keys: str) -> DataFrame:
     leg = F.struct("pickup_ts", "dropoff_ts", "unique_key", "pickup_area", "dropoff_area")
-    grouped = trip_legs(trips).groupBy("taxi_id").agg(F.sort_array(F.collect_list(leg)).alias("_legs"))
+    fields = ("unique_key", "pickup_ts", "dropoff_ts", "pickup_area", "dropoff_area")
+    grouped = legs.groupBy(*keys).agg(F.sort_array(F.collect_list(leg)).alias("_legs"))
     return grouped.select(
-        "taxi_id",
-        F.size("_legs").cast("long").alias("n_legs"),
-        F.transform(
-            "_legs",
-            lambda x: F.struct(
-                x["unique_key"].alias("unique_key"), x["pickup_ts"].alias("pickup_ts"),
-                x["dropoff_ts"].alias("dropoff_ts"), x["pickup_area"].alias("pickup_area"),
-                x["dropoff_area"].alias("dropoff_area"),
-            ),
-        ).alias("legs"),
+        *keys, F.size("_legs").cast("long").alias("n_legs"),
+        F.transform("_legs", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("legs"),
     )
 
 
 # ---------------------------------------------------------------- current records
 
 
-def taxi_trips_latest(trips: DataFrame) -> DataFrame:
+def taxi_trips_latest(trips: DataFrame, *columns: str) -> DataFrame:
     """One row per unique_key: the version with the largest trip_total, then tips (nulls lowest).
 
     The maximum of a struct led by (trip_total, tips) picks the winner in one
     aggregate with a map-side phase; remaining columns break ties
-    deterministically.
+    deterministically. With ``columns``, only these are read and returned.
     """
-    others = [c for c in TRIP_COLUMNS if c not in ("unique_key", "trip_total", "tips")]
+    wanted = columns or TRIP_COLUMNS
+    others = [c for c in wanted if c not in ("unique_key", "trip_total", "tips")]
     best = F.max(F.struct("trip_total", "tips", *others)).alias("_best")
     latest = trips.groupBy("unique_key").agg(best, F.count(F.lit(1)).alias("n_versions"))
-    return latest.select(
-        "unique_key", *[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS if c != "unique_key"], "n_versions"
-    ).select(*TRIP_COLUMNS, "n_versions")
+    found = latest.select("unique_key", "_best.*", "n_versions")
+    return found.select(*wanted) if columns else found.select(*TRIP_COLUMNS, "n_versions")
 
 
 def taxi_area_flows(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration between each pickup and dropoff area."""
-    t = taxi_trips_latest(trips).where(
+    t = taxi_trips_latest(trips, "trip_seconds", "pickup_community_area", "dropoff_community_area", "trip_total").where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
     )
     return t.groupBy(
@@ -336,7 +338,7 @@ def taxi_area_flows(trips: DataFrame) -> DataFrame:
 
 def taxi_hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup area and start hour (null areas grouped together)."""
-    t = taxi_trips_latest(trips)
+    t = taxi_trips_latest(trips, "trip_start_timestamp", "pickup_community_area", "trip_total")
     return t.groupBy(
         F.col("pickup_community_area").alias("pickup_area"),
         hour_floor(F.col("trip_start_timestamp")).alias("hour"),
@@ -345,7 +347,7 @@ def taxi_hourly_demand(trips: DataFrame) -> DataFrame:
 
 def taxi_company_stats(trips: DataFrame) -> DataFrame:
     """Per company: taxis, trips, revenue, tip share and earnings per minute."""
-    t = taxi_trips_latest(trips)
+    t = taxi_trips_latest(trips, "taxi_id", "trip_seconds", "fare", "tips", "trip_total", "company")
     both = F.col("tips").isNotNull() & F.col("fare").isNotNull()
     timed = F.col("trip_total").isNotNull() & F.col("trip_seconds").isNotNull()
     agg = t.groupBy("company").agg(
@@ -368,7 +370,7 @@ def taxi_company_stats(trips: DataFrame) -> DataFrame:
 
 def taxi_payment_mix(trips: DataFrame) -> DataFrame:
     """Per payment type and start day: trips, revenue and mean tip."""
-    t = taxi_trips_latest(trips)
+    t = taxi_trips_latest(trips, "trip_start_timestamp", "tips", "trip_total", "payment_type")
     return t.groupBy("payment_type", F.to_date("trip_start_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_trips"), _exact_sum("trip_total").alias("revenue"), F.avg("tips").alias("mean_tip")
     )
@@ -377,7 +379,7 @@ def taxi_payment_mix(trips: DataFrame) -> DataFrame:
 def top_earning_taxis(trips: DataFrame, k: int = 20) -> DataFrame:
     """The k taxis with the highest revenue, ties by taxi id, with their counted trips."""
     per_taxi = (
-        taxi_trips_latest(trips).where(F.col("trip_total").isNotNull())
+        taxi_trips_latest(trips, "taxi_id", "trip_total").where(F.col("trip_total").isNotNull())
         .groupBy("taxi_id")
         .agg(F.sum(cents(F.col("trip_total"))).alias("_rev"), F.count(F.lit(1)).alias("n_trips"))
     )
@@ -391,7 +393,9 @@ def top_earning_taxis(trips: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _ordered_trips(trips: DataFrame) -> DataFrame:
-    return taxi_trips_latest(trips).select(
+    return taxi_trips_latest(
+        trips, "unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp", "trip_total",
+    ).select(
         "taxi_id", "unique_key", "trip_start_timestamp", "trip_end_timestamp", "trip_total",
         epoch_seconds(F.col("trip_start_timestamp")).alias("start_s"),
         epoch_seconds(F.col("trip_end_timestamp")).alias("end_s"),
@@ -504,6 +508,10 @@ def run_trips_by_taxi(spark, d):
     return trips_by_taxi(_t(spark, d))
 
 
+def run_taxi_trips_by_day(spark, d):
+    return taxi_trips_by_day(_t(spark, d))
+
+
 def run_taxi_trips_latest(spark, d):
     return taxi_trips_latest(_t(spark, d))
 
@@ -550,15 +558,14 @@ def merge_trips(target: str, batch: DataFrame, batch_id: str, buckets: int | Non
     then tips). Rows are bucketed by a hash of the key, so every version of a
     trip meets in one bucket and only touched buckets are rewritten. A batch
     whose id is already recorded is skipped, so a rerun resumes where it stopped.
-    ``buckets`` defaults to the shuffle partition count and must stay fixed for a table.
+    ``buckets`` counts for a new table only (default: the shuffle partition count); a table keeps its own.
     """
     from tessera.operators.merge import merge_batch_once
 
     spark = batch.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("unique_key"), F.lit(buckets))
     return merge_batch_once(
-        target, batch_id, batch.select(*UPSERT_COLUMNS), ["unique_key"], UPSERT_WINNER, UPSERT_PARTITION, bucket
+        target, batch_id, batch.select(*UPSERT_COLUMNS), ["unique_key"], UPSERT_WINNER, UPSERT_PARTITION, buckets
     )
 
 
@@ -628,14 +635,15 @@ def taxi_area_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Community areas ranked by PageRank over trip counts between pickup and dropoff areas."""
     from tessera.operators.graph import pagerank
     from tessera.operators.ranking import rank_within
+    from tessera.session import checkpointed
 
-    t = taxi_trips_latest(trips).where(
+    t = taxi_trips_latest(trips, "pickup_community_area", "dropoff_community_area").where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
     )
     edges = t.groupBy(
         F.col("pickup_community_area").alias("src"), F.col("dropoff_community_area").alias("dst")
-    ).agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint()
-    scores = pagerank(edges, damping).select(F.col("node").alias("area"), "score")
+    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    scores = pagerank(checkpointed(edges), damping).select(F.col("node").alias("area"), "score")
     return rank_within(scores, [], [F.desc("score"), F.asc("area")]).select("area", "score", "rank")
 
 
@@ -649,7 +657,9 @@ def taxi_area_reachability(
     lo_s, hi_s = utc_seconds(t1), utc_seconds(t2)
     lo, hi = ntz_literal(lo_s), ntz_literal(hi_s)
     # Versions of a trip are resolved over the whole table first: the kept version decides the times.
-    t = taxi_trips_latest(trips).where(
+    t = taxi_trips_latest(
+        trips, "trip_start_timestamp", "trip_end_timestamp", "pickup_community_area", "dropoff_community_area",
+    ).where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
         & (F.col("trip_start_timestamp") >= lo) & (F.col("trip_end_timestamp") <= hi)
         & (F.col("trip_end_timestamp") >= F.col("trip_start_timestamp"))
@@ -670,7 +680,7 @@ def trip_total_model(trips: DataFrame) -> DataFrame:
     The fit uses the closed form on centred second moments (population
     covariances, computed by Spark's numerically stable aggregates) in one pass.
     """
-    t = taxi_trips_latest(trips).where(
+    t = taxi_trips_latest(trips, "trip_seconds", "trip_miles", "trip_total").where(
         F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull() & F.col("trip_seconds").isNotNull()
         & (F.col("trip_total") > 0) & (F.col("trip_total") < 1000)
     ).select(F.col("trip_total").alias("y"), F.col("trip_miles").alias("m"), (F.col("trip_seconds") / 60.0).alias("t"))

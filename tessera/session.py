@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,11 +49,16 @@ def shared_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tessera-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as written to the shared folder, without its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared root."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

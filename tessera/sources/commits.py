@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -70,8 +71,8 @@ def write_committed(
 ) -> bool:
     """Write ``df`` to a fresh folder under ``root`` and commit it as ``name``.
 
-    Returns False, writing nothing, when ``name`` is already committed: a
-    replayed batch is then a no-op. ``extra(folder)`` may add fields to the
+    Returns False, changing nothing, when ``name`` is or becomes committed by
+    someone else: a replayed batch is then a no-op. ``extra(folder)`` may add fields to the
     marker once the files are written.
     """
     spark = df.sparkSession
@@ -85,7 +86,12 @@ def write_committed(
     payload = {"folder": folder, "schema": df.schema.json()}
     if extra is not None:
         payload.update(extra(folder))
-    create_marker(spark, f"{root}/{COMMITS}/{name}", payload)
+    try:
+        create_marker(spark, f"{root}/{COMMITS}/{name}", payload)
+    except Py4JJavaError:
+        if is_committed(spark, root, name):  # another writer was faster
+            return False
+        raise
     return True
 
 

@@ -36,20 +36,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    Text jobs spend their time in per-row regular expressions before the first
-    shuffle; a table stored as one large row group would otherwise be parsed by
-    a single task. Large inputs already arrive in many splits and are returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def require_fields(df: DataFrame, *columns: str) -> DataFrame:
     """Rows with every listed column present (not null)."""
     cond = F.lit(True)

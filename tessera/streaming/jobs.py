@@ -88,7 +88,7 @@ def _keyed_upsert(target: str, key: list[str], buckets: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_into(target, rows, key, ["_batch"], "_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+        merge_into(target, rows, key, ["_batch"], "_bucket", buckets)
 
     return write
 

@@ -38,8 +38,6 @@ def test_distinct_answerers_close_and_exact_when_small(spark, sf001):
     assert got.keys() == exact.keys()
     for lang, n in exact.items():
         assert got[lang] == n if n < 100 else abs(got[lang] - n) <= 0.05 * n
-    forced = {r.language: r.approx_users for r in posts.approx_distinct_answerers(q, a, exact_below=0).collect()}
-    assert all(abs(forced[k] - n) <= 0.05 * n for k, n in exact.items())
 
 
 @pytest.mark.parametrize("k,e,splits", [(50, 0.0001, 1), (20, 0.002, 8), (10, 0.01, 5), (5, 0.05, 3)])

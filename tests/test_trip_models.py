@@ -51,16 +51,15 @@ def test_area_rank_matches_power_iteration(spark, sf001):
     assert all((a.score, -a.area) >= (b.score, -b.area) for a, b in zip(ranks, ranks[1:]))
 
 
-def test_pagerank_with_dangling_nodes_and_iteration_path(spark):
+def test_pagerank_with_dangling_nodes(spark):
     from tessera.operators.graph import pagerank
 
     # A made-up graph with a node (4) that has no out-edges and a self-loop.
     e = {(1, 2): 2.0, (2, 3): 1.0, (3, 1): 1.0, (3, 4): 3.0, (1, 1): 1.0}
     df = spark.createDataFrame([(u, v, w) for (u, v), w in e.items()], "src bigint, dst bigint, w double")
     want = _pagerank_by_power_iteration(e)
-    for limit in (300, 0):
-        got = {r.node: r.score for r in pagerank(df, dense_limit=limit).collect()}
-        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    got = {r.node: r.score for r in pagerank(df).collect()}
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
 def _reach_by_rounds(rows, start, t1, t2):
