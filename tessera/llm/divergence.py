@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import slices_by_size
+from tessera.session import checkpointed
 from tessera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,7 +125,9 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "kind", "item", "n"])
 
     rows = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = rows.mapInArrow(count, "lang string, kind string, item string, n long").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    # Read twice below, so the sums are stored instead of reading all documents again.
+    partial = rows.mapInArrow(count, "lang string, kind string, item string, n long")
+    counts = checkpointed(partial.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
     totals = counts.where("kind = 'all'").select("lang", F.col("n").alias("total"))
     kept = counts.join(totals, "lang").where((F.col("kind") != "word") | (F.col("n") >= F.col("total") * common_share))
     found: dict[str, dict[str, dict[str, int]]] = defaultdict(lambda: {"class": {}, "word": {}, "all": {}})
