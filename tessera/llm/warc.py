@@ -68,23 +68,16 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def with_first_copy(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """page_id, url, html and refers_to: the smallest page_id with the same payload where that is another page.
+def first_copies(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """page_id, digest and refers_to of each page whose payload a page with a smaller id has too.
 
-    Pages that share a payload are counted per digest before any shuffle, and only digests held by
-    several pages are joined back, with the pages on the side that Spark can split when one payload is very common.
+    Only ids and digests are shuffled. Pages that share a payload are counted per digest first, and the pages stand on
+    the side of the join that Spark can split when one payload is very common.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-    ).withColumn("digest", F.when(F.octet_length("html") >= min_revisit_bytes, F.sha2("html", 256)))
-    first = (
-        rows.where("digest is not null").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("digest", "first")
-    )
-    return rows.join(first, "digest", "left").select(
-        "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
-    )
+    payload = F.coalesce(F.col("html"), F.lit(""))
+    rows = pages.where(F.octet_length(payload) >= min_revisit_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    first = rows.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return rows.join(first, "digest").where("refers_to is not null and not page_id <=> refers_to").distinct()
 
 
 class _Archive:
@@ -125,10 +118,18 @@ def write_warc(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done, out = TaskContext.get().partitionId(), [], None
+        earlier: dict[tuple[int | None, str], int] = {}  # first copies of the current page's payloads
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, is_page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                if not is_page:
+                    if earlier and next(iter(earlier))[0] != page_id:
+                        earlier.clear()
+                    earlier[page_id, digest] = refers_to
+                    continue
+                payload = (html or "").encode()
+                refers_to = earlier.get((page_id, hashlib.sha256(payload).hexdigest())) if earlier else None
                 out = out or _Archive(folder, part, len(done))
-                out.add(record_bytes(page_id, url, html.encode(), refers_to, date))
+                out.add(record_bytes(page_id, url, payload, refers_to, date))
                 if out.bytes >= file_bytes:
                     done.append(out.close())
                     out = None
@@ -146,7 +147,12 @@ def write_warc(
             yield batch
 
     open_folder(folder)[0].create_dir(open_folder(folder)[1], recursive=True)
-    ordered = with_first_copy(pages, min_revisit_bytes).repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "html")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    # What a page refers to travels as a row of its own that sorts just before the page, so payloads are shuffled once.
+    copies = first_copies(rows, min_revisit_bytes).withColumn("is_page", F.lit(False))
+    both = rows.withColumn("is_page", F.lit(True)).unionByName(copies, allowMissingColumns=True)
+    ordered = both.select("page_id", "is_page", "url", "html", "digest", "refers_to").repartitionByRange("page_id")
+    ordered = ordered.sortWithinPartitions("page_id", "is_page", "url", "html")
     ordered.mapInArrow(write, FILES).write.parquet(f"{folder}/written")
     written = spark.read.schema(FILES).parquet(f"{folder}/written")
     written.mapInArrow(take_final_name, FILES).drop("temporary").write.parquet(f"{folder}/manifest")

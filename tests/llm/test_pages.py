@@ -9,7 +9,7 @@ from tessera.session import fresh_dir
 
 LONG = "<p>" + "é" * 60 + "</p>"
 PAGES = [
-    (5, "http://a/\r\nX: y", LONG, 1), (3, None, LONG, 2), (9, "http://b/", LONG, 3), (1, "http://c/", "short", 4),
+    (5, "http://a/\r\nX: y", LONG, 1), (3, None, LONG, 2), (9, "http://b/", LONG, 3), (10, "http://b/", LONG, 9), (1, "http://c/", "short", 4),
     (2, "http://c/", "short", 5), (4, "http://d/", None, 6), (6, "http://d/", "", 7), (7, "http://e/", "x\r\n\r\ny" * 900_000, 8),
 ]
 
@@ -23,7 +23,7 @@ def test_archives_survive_a_round_trip(spark):
     for page_id, _, html, _ in PAGES:
         data, row = (html or "").encode(), got[page_id]
         assert (row.payload_bytes, row.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
-        assert (row.record_type, row.refers_to) == (("revisit", 3) if page_id in (5, 9) else ("response", None))
+        assert (row.record_type, row.refers_to) == (("revisit", 3) if page_id in (5, 9, 10) else ("response", None))
     name = manifest.orderBy("name").first()["name"]
     with gzip.open(f"{folder}/{name}") as archive:
         assert archive.readline() == b"WARC/1.1\r\n"
