@@ -40,6 +40,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
+def rows_of_groups(df: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` (nulls equal) occur in ``chosen``."""
+    return join_null_safe(df, chosen.select(*keys).distinct(), keys, "left_semi")
+
+
 def top_k_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, name: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group of ``keys`` by ``order`` (a total order)."""
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
@@ -52,20 +57,22 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "ran
     return ranked.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order))))
 
 
-def slice_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], slices: int | None = None) -> DataFrame:
+def slice_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], slices: int | None = None, row_number: str | None = None
+) -> DataFrame:
     """``df`` range-partitioned on (keys, order) with each row's slice number in ``_slice``.
 
+    With ``row_number``, each slice is sorted and this column numbers its rows in steps of one.
     The result is checkpointed to the shared folder, which fixes the slice of
     every row for all later uses and cuts the lineage.
     """
     spark = df.sparkSession
     shared_root(spark)
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return (
-        df.repartitionByRange(n, *_cols(keys), *_cols(order))
-        .withColumn(SLICE, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sliced = df.repartitionByRange(n, *_cols(keys), *_cols(order))
+    if row_number:
+        sliced = sliced.sortWithinPartitions(*_cols(keys), *_cols(order)).withColumn(row_number, F.monotonically_increasing_id())
+    return sliced.withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def rank_within(
@@ -81,22 +88,26 @@ def rank_within(
     With ``copies``, each input row stands for that many identical rows and is
     returned that many times with consecutive numbers; identical rows can then
     be counted by an aggregate first, so no slice ever holds a large group of
-    copies.
+    copies. Without it, rows are shuffled once: a row's number follows from its
+    place in its slice.
     """
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    if not copies:
+        placed = slice_in_order(df, keys, order, slices, row_number="_place")
+        groups = placed.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+        offsets = groups.select(*keys, SLICE, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+        ranked = join_null_safe(placed, offsets, [*keys, SLICE])
+        return ranked.withColumn(name, (F.col("_place") + F.col("_offset")).cast("int")).drop(SLICE, "_place", "_offset")
     sliced = slice_in_order(df, keys, order, slices)
     w = Window.partitionBy(SLICE, *keys).orderBy(*_cols(order))
-    weight = F.col(copies) if copies else F.lit(1)
+    weight = F.col(copies)
     local = sliced.withColumn("_local", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     counts = sliced.groupBy(*keys, SLICE).agg(F.sum(weight).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     numbered = join_null_safe(local, offsets, [*keys, SLICE])
     last = F.col("_offset") + F.col("_local")
-    if copies:
-        first = (last - F.col(copies) + 1).cast("int")
-        numbered = numbered.withColumn(name, F.explode(F.sequence(first, last.cast("int"))))
-    else:
-        numbered = numbered.withColumn(name, last.cast("int"))
+    first = (last - F.col(copies) + 1).cast("int")
+    numbered = numbered.withColumn(name, F.explode(F.sequence(first, last.cast("int"))))
     return numbered.drop(SLICE, "_local", "_offset")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import haversine_miles, is_number, latitude_band
 from tessera.functions.numeric import EXACT_SUM, float_truncate2, truncated_mean2
 from tessera.functions.time import epoch_seconds, hour_instant
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import rows_of_groups, top_k
 from tessera.sources.tables import MONITOR, PM10_HOURLY, READING_KEY, SITE, read_table
 
 CENTRE = (37.773972, -122.43129)
@@ -233,18 +233,20 @@ def _usual_offsets(with_offsets: DataFrame) -> DataFrame:
 
 
 def pm10_time_checks(readings: DataFrame) -> DataFrame:
-    """Per monitor: rows, malformed rows, the most frequent local-minus-UTC offset, and rows off it."""
-    rows = _offsets(readings)
-    usual = _usual_offsets(rows)
-    return (
-        rows.join(usual, list(MONITOR), "left")
-        .groupBy(*MONITOR)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(F.when(F.col("_offset").isNull(), 1)).alias("n_malformed"),
-            F.first("usual_offset").alias("usual_offset"),
-            F.count(F.when(F.col("_offset") != F.col("usual_offset"), 1)).alias("n_other_offset"),
-        )
+    """Per monitor: rows, malformed rows, the most frequent local-minus-UTC offset, and rows off it.
+
+    All four follow from the row counts per monitor and offset, so the table is read once.
+    """
+    k, offset = F.col("_k"), F.col("_offset")
+    per = _offsets(readings).groupBy(*MONITOR, "_offset").agg(F.count(F.lit(1)).alias("_k"))
+    sums = per.groupBy(*MONITOR).agg(
+        F.sum(k).alias("n_rows"),
+        F.sum(F.when(offset.isNull(), k).otherwise(0)).alias("n_malformed"),
+        F.max(F.when(offset.isNotNull(), F.struct(k, (-offset).alias("_neg")))).alias("_m"),
+    )
+    return sums.select(
+        *MONITOR, "n_rows", "n_malformed", (-F.col("_m._neg")).cast("int").alias("usual_offset"),
+        (F.col("n_rows") - F.col("n_malformed") - F.coalesce("_m._k", F.lit(0))).alias("n_other_offset"),
     )
 
 
@@ -331,8 +333,12 @@ def pm10_hour_gap_fill(
 ) -> DataFrame:
     """Each monitor's hourly series in the radius and years, with gaps of up to ``max_gap_hours``
     missing hours filled by linear interpolation between the neighbouring readings."""
-    cur = _current_values(readings).where(F.col("date_local").isNotNull())
-    sel = within_radius_rows(within_years(cur, year_start, year_end), lat, lon, radius_miles)
+
+    def selected(rows: DataFrame) -> DataFrame:
+        return within_radius_rows(within_years(rows.where(F.col("date_local").isNotNull()), year_start, year_end), lat, lon, radius_miles)
+
+    # The kept version decides, so all versions of the hours with any version selected are compared, and no others.
+    sel = selected(_current_values(rows_of_groups(readings, selected(readings), READING_KEY)))
     obs = sel.withColumn("hour_utc", hour_instant(F.col("date_gmt"), F.col("time_gmt"))).where(F.col("hour_utc").isNotNull())
     obs = obs.select(*MONITOR, "hour_utc", F.col("sample_measurement").alias("value"), epoch_seconds(F.col("hour_utc")).alias("_s"))
     w = Window.partitionBy(*MONITOR).orderBy("_s")

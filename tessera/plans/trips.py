@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
-from tessera.operators.ranking import SLICE, join_null_safe, rank_within, slice_in_order, top_k, with_previous
+from tessera.operators.ranking import SLICE, join_null_safe, rank_within, rows_of_groups, slice_in_order, top_k, with_previous
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
 DEFAULT_WINDOW = ("2016-12-07 01:30:00", "2016-12-07 03:30:00")
@@ -85,11 +85,18 @@ def approx_taxi_rate_quantiles(
     )
 
 
-def sampled_trip_stats(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Estimated trips, mean fare and mean duration per pickup area from a Bernoulli sample."""
+def sampled_trip_stats(
+    trips: DataFrame, fraction: float = 0.01, seed: int = 42,
+    row_id: Sequence[str] = ("_metadata.file_path", "_metadata.row_index"),
+) -> DataFrame:
+    """Estimated trips, mean fare and mean duration per pickup area from a Bernoulli sample.
+
+    A row is drawn by a hash of the seed and ``row_id``, by default its place in its file, so a seed
+    draws the same rows however the input is split over tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(1 << 40))
     return (
-        trips.select("pickup_community_area", "fare", "trip_seconds")
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        trips.where(draw < int(fraction * (1 << 40)))
         .groupBy(F.col("pickup_community_area").alias("pickup_area"))
         .agg(
             (F.count(F.lit(1)) / F.lit(fraction)).alias("est_trips"),
@@ -223,39 +230,36 @@ def taxis_matching_path(
 
     Taking the earliest possible visit at every step decides a subsequence
     match. The position reached is kept per taxi as (run, copy used, run
-    length, run area): the next visit is another copy of the same run when
-    one is left and its area fits, otherwise the first later run in the
-    step's area. Each step is one join with that per-taxi position and a
-    per-taxi minimum; no taxi's visits are ever gathered into one list.
+    length): the next visit is another copy of the same run when one is left
+    and its area fits, otherwise the first later run in the step's area. Each
+    step is one inner join with that per-taxi position and a per-taxi minimum;
+    no taxi's visits are ever gathered into one list. Visits follow pickup
+    time, so trips that start before the start window are never read.
     """
     s1, s2 = _window(*start_window)
     e1, e2 = _window(*end_window)
     areas = list(dict.fromkeys([start_area, *via, end_area]))
     runs = _visit_runs(trip_legs(trips.where(
-        F.col("pickup_community_area").isin(areas) | F.col("dropoff_community_area").isin(areas)
+        (F.col("pickup_community_area").isin(areas) | F.col("dropoff_community_area").isin(areas))
+        & (F.col("trip_start_timestamp") >= ntz_literal(s1))
     )))
     at = (
         runs.where((F.col("kind") == 0) & (F.col("area") == start_area) & F.col("ts").between(s1, s2))
         .groupBy("taxi_id")
-        .agg(F.min(F.struct("run", "c", "area")).alias("_m"))
-        .select("taxi_id", F.col("_m.run").alias("run"), F.lit(1).alias("j"), F.col("_m.c").alias("c"),
-                F.col("_m.area").alias("area"))
+        .agg(F.min(F.struct("run", F.lit(1).alias("j"), "c")).alias("_m"))
+        .select("taxi_id", "_m.*")
     )
     for area in via:
-        candidates = runs.where(F.col("area") == area).select(
-            F.col("taxi_id").alias("_t"), F.col("run").alias("_r"), F.col("c").alias("_c")
+        candidates = runs.where(F.col("area") == area).select("taxi_id", F.col("run").alias("_run"), F.col("c").alias("_c"))
+        again = (F.col("_run") == F.col("run")) & (F.col("j") < F.col("c"))
+        copy = F.when(again, F.col("j") + 1).otherwise(F.lit(1))
+        at = (
+            candidates.join(at, "taxi_id")
+            .where((F.col("_run") > F.col("run")) | again)
+            .groupBy("taxi_id")
+            .agg(F.min(F.struct(F.col("_run").alias("run"), copy.alias("j"), F.col("_c").alias("c"))).alias("_m"))
+            .select("taxi_id", "_m.*")
         )
-        # One left join per step: each taxi's position with its later runs in the step's area.
-        stepped = at.join(candidates, (F.col("taxi_id") == F.col("_t")) & (F.col("_r") > F.col("run")), "left")
-        nearest = stepped.groupBy("taxi_id", "run", "j", "c", "area").agg(F.min(F.struct("_r", "_c")).alias("_next"))
-        again = (F.col("area") == area) & (F.col("j") < F.col("c"))
-        at = nearest.select(
-            "taxi_id",
-            F.when(again, F.col("run")).otherwise(F.col("_next._r")).alias("run"),
-            F.when(again, F.col("j") + 1).otherwise(F.lit(1)).alias("j"),
-            F.when(again, F.col("c")).otherwise(F.col("_next._c")).alias("c"),
-            F.lit(area).alias("area"),
-        ).where(F.col("run").isNotNull())
     final = runs.where((F.col("kind") == 1) & (F.col("area") == end_area) & F.col("ts").between(e1, e2))
     joined = final.select("taxi_id", F.col("run").alias("_end")).join(at, "taxi_id")
     same_run_left = (F.col("_end") == F.col("run")) & (F.col("j") < F.col("c"))
@@ -424,9 +428,10 @@ def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
     """Each taxi's trips split into shifts wherever the next start exceeds the latest end so far by
     more than ``gap_hours``.
 
-    Slices of the taxi's ordered trips carry the latest end and the shift count
-    of all earlier slices, so the running maximum and the shift numbers are
-    exact without sorting a whole taxi in one task.
+    Slices of the taxi's ordered trips carry the latest end of all earlier
+    slices, so the running maximum is exact without sorting a whole taxi in one
+    task. Each slice sums up its own parts of shifts, and only these are
+    numbered and joined across slices.
     """
     gap = int(round(gap_hours * 3600))
     keys, order = ["taxi_id"], [F.col(c) for c in _TRIP_ORDER]
@@ -442,14 +447,16 @@ def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
     flagged = local.withColumn(
         "_new", F.when(F.col("_prior").isNull() | (F.col("start_s") > F.col("_prior") + gap), 1).otherwise(0)
     ).withColumn("_local_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    counts = flagged.groupBy(*keys, SLICE).agg(F.sum("_new").alias("_k"))
-    offsets = counts.select(*keys, SLICE, F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
-    numbered = join_null_safe(flagged, offsets, [*keys, SLICE]).withColumn("shift_no", (F.col("_off") + F.col("_local_no")).cast("int"))
+    # Part 0 of a slice continues the taxi's last shift before it; every other part starts a shift.
+    parts = flagged.groupBy(*keys, SLICE, "_local_no").agg(
+        F.min("trip_start_timestamp").alias("_start"), F.max("trip_end_timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_n"), F.sum(cents(F.col("trip_total"))).alias("_revenue"),
+    )
+    so_far = Window.partitionBy(*keys).orderBy(SLICE, "_local_no").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = parts.withColumn("shift_no", F.sum(F.when(F.col("_local_no") > 0, 1).otherwise(0)).over(so_far).cast("int"))
     return numbered.groupBy("taxi_id", "shift_no").agg(
-        F.min("trip_start_timestamp").alias("shift_start"),
-        F.max("trip_end_timestamp").alias("shift_end"),
-        F.count(F.lit(1)).alias("n_trips"),
-        _exact_sum("trip_total").alias("revenue"),
+        F.min("_start").alias("shift_start"), F.max("_end").alias("shift_end"), F.sum("_n").alias("n_trips"),
+        F.sum("_revenue").cast("double").alias("revenue"),
     )
 
 
@@ -656,14 +663,16 @@ def taxi_area_reachability(
 
     lo_s, hi_s = utc_seconds(t1), utc_seconds(t2)
     lo, hi = ntz_literal(lo_s), ntz_literal(hi_s)
-    # Versions of a trip are resolved over the whole table first: the kept version decides the times.
-    t = taxi_trips_latest(
-        trips, "trip_start_timestamp", "trip_end_timestamp", "pickup_community_area", "dropoff_community_area",
-    ).where(
+    inside = (
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
         & (F.col("trip_start_timestamp") >= lo) & (F.col("trip_end_timestamp") <= hi)
         & (F.col("trip_end_timestamp") >= F.col("trip_start_timestamp"))
     )
+    # The kept version decides, so all versions of the trips with any version inside are compared, and no others.
+    t = taxi_trips_latest(
+        rows_of_groups(trips, trips.where(inside), ["unique_key"]),
+        "trip_start_timestamp", "trip_end_timestamp", "pickup_community_area", "dropoff_community_area",
+    ).where(inside)
     legs = t.select(
         F.col("pickup_community_area").alias("pu"), F.col("dropoff_community_area").alias("do"),
         F.col("trip_start_timestamp").alias("s"), F.col("trip_end_timestamp").alias("e"),

@@ -31,7 +31,7 @@ def smallest():
 @pytest.mark.parametrize("name,runner", RUNNERS, ids=[r[0] for r in RUNNERS])
 def test_no_python_rows_or_cartesian_products(spark, smallest, name, runner):
     plan = _plan(runner(spark, smallest))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
 
 
@@ -54,3 +54,22 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, smallest):
 def test_counts_aggregate_before_the_shuffle(spark, smallest):
     plan = _plan(trips.run_taxi_dollars_per_minute(spark, smallest))
     assert "partial_sum" in plan
+
+
+def test_current_trips_read_only_needed_columns(spark, smallest):
+    plan = _plan(trips.run_taxi_hourly_demand(spark, smallest))
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {
+        "unique_key", "trip_start_timestamp", "pickup_community_area", "trip_total", "tips",
+    }
+
+
+def test_path_matching_reads_from_the_start_window_on(spark, smallest):
+    plan = _plan(trips.run_taxis_matching_path(spark, smallest))
+    scans = plan.count("PushedFilters")
+    assert scans and plan.count("GreaterThanOrEqual(trip_start_timestamp") == scans
+    assert "LeftOuter" not in plan
+
+
+def test_time_checks_read_the_table_once(spark, smallest):
+    assert _plan(air.run_pm10_time_checks(spark, smallest)).count("FileScan") == 1
