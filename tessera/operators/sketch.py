@@ -1,66 +1,27 @@
-"""Frequent items with bounded memory and a bounded shuffle.
-
-Each input split counts its own items and keeps only its m = ⌈1/e⌉ largest
-counts, each reduced by the (m+1)-th largest (a Misra–Gries summary, which
-under-counts any item by at most 1/(m+1) of the split's items). Summaries of
-all splits are summed, so an item's estimate is at most e·N below its true
-count N being all items. Only m rows per split cross the shuffle, whatever
-the number of distinct items.
-"""
+"""Frequent items with bounded memory and a bounded shuffle, by Spark's own frequent-items sketches."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed
-
-
-def _summaries(item_col: str, m: int):
-    def trimmed(parts: list[pd.Series]) -> pd.Series:
-        """The m largest counts less the next one: memory stays bounded, and the losses add up to 1/(m+1) of the items at most."""
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:m] - (int(counts.iloc[m]) if len(counts) > m else 0)
-        return kept[kept > 0]
-
-    def prune(batches):
-        parts: list[pd.Series] = []
-        total = 0
-        for pdf in batches:
-            vc = pdf[item_col].value_counts()
-            total += int(vc.sum())
-            parts.append(vc)
-            if len(parts) >= 16:
-                parts = [trimmed(parts)]
-        if not parts:
-            return
-        kept = trimmed(parts)
-        yield pd.DataFrame({
-            item_col: [*map(str, kept.index), None],
-            "c": [*map(int, kept.values), 0],
-            "total": [0] * len(kept) + [total],
-        })
-
-    return prune
-
 
-def frequent_items(items: DataFrame, item_col: str, k: int, eps: float) -> DataFrame:
-    """Up to ``k`` items with estimated counts ``est_n`` (never above the true count, at most eps·N below).
+def frequent_items(items: DataFrame, item_col: str, k: int, eps: float, groups: int = 64) -> DataFrame:
+    """Up to ``k`` items with estimated counts ``est_n``, each within eps·N of the true count.
 
     Every item with more than N/k + eps·N occurrences is listed, and every listed
     item has at least N/k - eps·N, where N is the number of (non-null) items.
+    The sketches of all splits are merged in ``groups`` groups first, so no task
+    merges all of them.
     """
-    m = math.ceil(1 / eps)
-    schema = f"{item_col} string, c long, total long"
-    summary = checkpointed(
-        items.select(F.col(item_col).cast("string").alias(item_col))
-        .where(F.col(item_col).isNotNull())
-        .mapInPandas(_summaries(item_col, m), schema)
+    # A sketch that tracks m items is off by at most 3.5 · 0.75 / m of all items; its size is a power of two times 0.75.
+    tracked = max(k, int(0.75 * 2 ** math.ceil(math.log2(3.5 / eps))))
+    named = items.select(F.col(item_col).cast("string").alias("item"), (F.spark_partition_id() % groups).alias("part"))
+    partial = named.where("item is not null").groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("item").alias("n")
     )
-    n = summary.agg(F.sum("total")).first()[0] or 0
-    est = summary.where(F.col(item_col).isNotNull()).groupBy(item_col).agg(F.sum("c").alias("est_n"))
-    threshold = n / k - eps * n
-    return est.where(F.col("est_n") >= F.lit(threshold)).orderBy(F.desc("est_n"), F.asc(item_col)).limit(k)
+    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    found = merged.where("n > 0").select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {k}))"))
+    return found.where(F.col("count") >= F.col("n") / k).select(F.col("item").alias(item_col), F.col("count").alias("est_n"))
