@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,16 @@ class LetterVectors:
         owner = np.repeat(np.arange(len(texts)), [max(0, len(c) - 2) for c in codes])
         if not len(owner):
             return sums
-        alphabet, letters = np.unique(np.concatenate(codes), return_inverse=True)
+        letters, alphabet = pd.factorize(np.concatenate(codes))
         starts = np.concatenate([np.arange(len(c) - 2) + at for c, at in zip(codes, np.cumsum([0] + [len(c) for c in codes])) if len(c)])
         a = len(alphabet)
-        grams, which = np.unique((letters[starts] * a + letters[starts + 1]) * a + letters[starts + 2], return_inverse=True)
+        which, grams = pd.factorize((letters[starts] * a + letters[starts + 1]) * a + letters[starts + 2])
         vectors = np.stack([self.letter(int(c)) for c in alphabet])
         first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
-        order = np.argsort(which, kind="stable")
-        bounds = np.searchsorted(which[order], np.arange(0, len(grams) + block, block))
+        # Sequences are taken in blocks; 16-bit block numbers sort in linear time.
+        blocks = (which // block).astype(np.uint16)
+        order = np.argsort(blocks, kind="stable")
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(blocks))))
         for i, at in enumerate(range(0, len(grams), block)):
             some = grams[at : at + block]
             bound = (first[some // (a * a)] * second[some // a % a] * vectors[some % a]).astype(np.float32)
