@@ -22,6 +22,7 @@ def frequent_items(items: DataFrame, item_col: str, k: int, eps: float, groups:
     partial = named.where("item is not null").groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("item").alias("n")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
-    found = merged.where("n > 0").select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {k}))"))
+    # Grouped by a constant, so that no items give no row: there is no sketch to combine then.
+    merged = partial.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    found = merged.select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {k}))"))
     return found.where(F.col("count") >= F.col("n") / k).select(F.col("item").alias(item_col), F.col("count").alias("est_n"))

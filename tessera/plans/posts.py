@@ -230,8 +230,7 @@ def code_word_occurrences(questions: DataFrame, stopwords: DataFrame) -> DataFra
 def approx_top_code_words(questions: DataFrame, stopwords: DataFrame, k: int = 50, eps: float = 0.0001) -> DataFrame:
     """The commonest code words found with bounded memory, with estimated counts.
 
-    Each input split keeps a summary of at most ⌈1/eps⌉ words; estimates are
-    at most eps·N below the true counts (N: all counted occurrences).
+    Estimates are within eps·N of the true counts (N: all counted occurrences).
     """
     from tessera.operators.sketch import frequent_items
 

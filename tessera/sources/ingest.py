@@ -50,11 +50,11 @@ PM10_SCHEMA = T.StructType([
 
 @dataclass
 class Ingested:
-    """A typed table and the raw lines that could not be typed."""
+    """A typed table, the raw lines that could not be typed, and all data lines of the input."""
 
     table: DataFrame
     quarantine: DataFrame
-    extra: DataFrame | None = None
+    lines: DataFrame
 
     @property
     def readings(self) -> DataFrame:
@@ -109,7 +109,7 @@ def read_pm10_csv(spark: SparkSession, path: str) -> Ingested:
     bad = data.where(F.col(f"r.{CORRUPT}").isNotNull()).select(
         "raw_line", *[F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
     )
-    return Ingested(good, bad)
+    return Ingested(good, bad, data.select("raw_line"))
 
 
 # ---------------------------------------------------------------- JSON Lines
@@ -150,7 +150,7 @@ def _conform(lines: DataFrame, spec: dict[str, str], required: tuple[str, ...])
     flagged = typed.withColumn("_failed", failed)
     good = flagged.where(~F.col("_failed")).select(*spec.keys())
     bad = flagged.where(F.col("_failed")).select("raw_line")
-    return Ingested(good, bad)
+    return Ingested(good, bad, lines.select("raw_line"))
 
 
 ANSWER_SPEC = {"id": "long", "parent_id": "long", "owner_user_id": "long", "score": "long", "creation_date": "timestamp"}
@@ -176,7 +176,7 @@ def read_questions_jsonl(spark: SparkSession, path: str) -> Ingested:
     flagged = got.table.withColumn(
         "incomplete", F.col("title").isNull() | F.col("body").isNull() | F.col("tags").isNull()
     )
-    return Ingested(flagged, got.quarantine)
+    return Ingested(flagged, got.quarantine, got.lines)
 
 
 def read_trips_jsonl(spark: SparkSession, path: str) -> Ingested:
@@ -193,7 +193,7 @@ def read_trips_jsonl(spark: SparkSession, path: str) -> Ingested:
         F.col("pickup_community_area").alias("pickup_area"), F.col("dropoff_community_area").alias("dropoff_area"),
         "trip_seconds", "trip_total",
     )
-    return Ingested(table, got.quarantine)
+    return Ingested(table, got.quarantine, got.lines)
 
 
 # ---------------------------------------------------------------- word lists and text sinks
@@ -224,11 +224,11 @@ def write_lines(df: DataFrame, column: str, folder: str) -> None:
 
 
 def write_ingested(got: Ingested, out_dir: str, name: str) -> IngestReport:
-    """Write the typed table and the quarantine under ``out_dir`` and count both from what was written."""
+    """Write the typed table and the quarantine under ``out_dir``, count both from what was written, and count the input's lines."""
     spark = got.table.sparkSession
     table_dir, bad_dir = os.path.join(out_dir, name), os.path.join(out_dir, f"{name}_quarantine")
     got.table.write.mode("errorifexists").parquet(table_dir)
     got.quarantine.write.mode("errorifexists").parquet(bad_dir)
     written = spark.read.parquet(table_dir).count()
     quarantined = spark.read.parquet(bad_dir).count()
-    return IngestReport(written + quarantined, written, quarantined)
+    return IngestReport(got.lines.count(), written, quarantined)
