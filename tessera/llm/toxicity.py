@@ -2,7 +2,8 @@
 
 A sentence is toxic with a probability that a logistic model gives from its words. A document is toxic unless all its
 sentences are clean (noisy-or), and only documents have labels. Training therefore moves the blame to the sentences that tell
-toxic documents from clean ones, and the same model locates them in new texts.
+toxic documents from clean ones, and the same model locates them in new texts. The small probability that is left without any
+telling word counts once per document, so a score does not grow with length.
 """
 
 from __future__ import annotations
@@ -39,18 +40,16 @@ class SentenceModel:
 
     def document(self, text: str | None, threshold: float) -> tuple[float, list[dict]]:
         """The document's probability and the sentences at or over the threshold."""
-        clean, found = 0.0, []
-        for start, length, words in sentence_words(text):
+        sentences, calm, found = sentence_words(text), float(np.logaddexp(0, self.bias)), []
+        clean = calm if sentences else 0.0
+        for start, length, words in sentences:
             z = self.bias + sum([self.weights[w] for w in self.weights.keys() & words])
-            clean += float(np.logaddexp(0, z)) if z > self.bias else self._calm
-            if z > self.bias and 1 / (1 + np.exp(-z)) >= threshold:
-                found.append({"start": start, "length": length, "score": float(1 / (1 + np.exp(-z)))})
+            if z > self.bias:
+                clean += float(np.logaddexp(0, z)) - calm
+                if 1 / (1 + np.exp(-z)) >= threshold:
+                    found.append({"start": start, "length": length, "score": float(1 / (1 + np.exp(-z)))})
         return float(-np.expm1(-clean)), found
 
-    @property
-    def _calm(self) -> float:
-        return float(np.logaddexp(0, self.bias))
-
 
 def telling_words(texts: list[str], labels: np.ndarray, evidence: float = 20.0) -> list[str]:
     """Words whose spread over toxic and clean texts is not chance: a log-likelihood ratio of at least ``evidence``.
@@ -75,7 +74,7 @@ def telling_words(texts: list[str], labels: np.ndarray, evidence: float = 20.0)
 def fit(texts: list[str], labels: np.ndarray, bias: float = -9.0, steps: int = 300, decay: float = 1e-5) -> SentenceModel:
     """Noisy-or likelihood of the document labels, maximised with Adam over all sentences at once.
 
-    ``bias`` is the log odds of a sentence without telling words, low enough for texts of thousands of sentences.
+    ``bias`` is the log odds without telling words. Only sentences that have some take part, each with what it adds to that.
     Without documents of both labels every score is near zero.
     """
     labels = np.asarray(labels).astype(int)
@@ -83,18 +82,19 @@ def fit(texts: list[str], labels: np.ndarray, bias: float = -9.0, steps: int = 3
     texts_of, pairs = [], []
     for i, text in enumerate(texts):
         for _, _, words in sentence_words(text):
-            pairs += [(len(texts_of), known[w]) for w in known.keys() & words]
-            texts_of.append(i)
+            if telling := known.keys() & words:
+                pairs += [(len(texts_of), known[w]) for w in telling]
+                texts_of.append(i)
     owner = np.array(texts_of, dtype=np.int64)
     if not pairs:
         return SentenceModel(bias, {})
     sentence, word = np.array(pairs, dtype=np.int64).T
     theta, m, v = np.zeros(len(known)), np.zeros(len(known)), np.zeros(len(known))
-    toxic = labels[owner] == 1
+    toxic, calm = labels[owner] == 1, np.logaddexp(0, bias)
     for step in range(1, steps + 1):
         z = bias + np.bincount(sentence, weights=theta[word], minlength=len(owner))
-        p = 1 / (1 + np.exp(-z))
-        clean = np.bincount(owner, weights=np.logaddexp(0, z), minlength=len(texts))[owner]
+        p = np.where(z >= bias, 1 / (1 + np.exp(-z)), 0)
+        clean = calm + np.bincount(owner, weights=np.maximum(np.logaddexp(0, z) - calm, 0), minlength=len(texts))[owner]
         # For a toxic document the pull of a sentence is its share of the blame.
         pull = np.where(toxic, -p / np.maximum(np.expm1(clean), 1e-9), p)
         grad = np.bincount(word, weights=pull[sentence], minlength=len(known)) / len(texts) + decay * theta

@@ -73,6 +73,14 @@ def test_the_offending_sentence_is_found(spark):
     assert all(r.t.score < 0.5 and not r.t.sentences for r in got[1:])
 
 
+def test_long_clean_texts_stay_clean():
+    # Invented insults stand for toxic words.
+    texts = [prose(i, 60) + (" You utter zorgblat." if i % 4 == 0 else "") for i in range(80)]
+    model = fit(texts, np.array([i % 4 == 0 for i in range(80)]))
+    assert model.document("A calm day. " * 20_000, 0.5)[0] < 0.01
+    assert model.document("A calm day. " * 20_000 + "You zorgblat.", 0.5)[0] >= 0.5
+
+
 def test_training_without_labels(spark):
     labels = spark.createDataFrame([(0, None), (None, 1)], "doc_id long, toxic int")
     assert train(documents(spark, ["text"]), labels).weights == {}
