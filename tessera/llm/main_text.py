@@ -33,6 +33,7 @@ _BOILERPLATE = {
     "navigation", "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+_ARTICLE = {"article", "main"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "nobr", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -50,11 +51,13 @@ class Block:
     tag: str
     parent: int
     skipped: bool
+    named: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 1
     link_tags: int = 0
     own_chars: int = 0
+    own_link_chars: int = 0
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -71,7 +74,7 @@ def page_blocks(page: str) -> list[Block]:
             size = len(text) - text.count(" ")
             blocks[here].texts.append((place, text))
             blocks[here].own_chars += size
-            blocks[here].link_chars += size * in_link
+            blocks[here].own_link_chars += size * in_link
 
     def close(tags: set[str], past: set[str]) -> None:
         """Close the innermost open element of these kinds, unless one of ``past`` lies between."""
@@ -106,11 +109,13 @@ def page_blocks(page: str) -> list[Block]:
             at = end = closing.end() if closing else len(page)
         elif tag not in _EMPTY:
             close({"p"}, {"table", "td", "li"}) if tag not in _ENDS else close(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-            blocks.append(Block(tag, here, blocks[here].skipped or _boilerplate(tag, token["attributes"], blocks, here)))
+            blocks.append(Block(tag, here, blocks[here].skipped or _never_text(tag, blocks, here), _boilerplate_name(token["attributes"])))
             here = len(blocks) - 1
     add(page[end:])
+    _skip_by_name(blocks)
     for block in reversed(blocks):
         block.chars += block.own_chars
+        block.link_chars += block.own_link_chars
         if block.parent >= 0 and not block.skipped:
             up = blocks[block.parent]
             up.chars, up.link_chars, up.tags, up.link_tags = (
@@ -119,19 +124,45 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _boilerplate(tag: str, attributes: str, blocks: list[Block], node: int) -> bool:
-    if tag in _NEVER_TEXT:
-        return True
+def _never_text(tag: str, blocks: list[Block], node: int) -> bool:
     if tag == "header":  # the header of an article holds its headline
-        while node > 0 and blocks[node].tag not in ("article", "main"):
+        while node > 0 and blocks[node].tag not in _ARTICLE:
             node = blocks[node].parent
         return node <= 0
-    if tag in ("article", "main") or not attributes:
+    return tag in _NEVER_TEXT
+
+
+def _boilerplate_name(attributes: str) -> bool:
+    if not attributes:
         return False
     names = " ".join(n for found in _NAMES.findall(attributes) for n in found).lower()
     return any(part in _BOILERPLATE for part in re.split(r"[^a-z]+", names))
 
 
+def _skip_by_name(blocks: list[Block]) -> None:
+    """Skip what is named like boilerplate, but nothing that the page's article lies in.
+
+    Wrappers of whole pages have names like "has-sidebar" too. The page's articles are those inside the fewest blocks with such names, so
+    related articles and comments stay out. Without any, a block with most of the text that is not links is taken for one.
+    """
+    if not any(b.named for b in blocks):
+        return
+    around, plain = [0] * len(blocks), [b.own_chars - b.own_link_chars for b in blocks]
+    for i, b in enumerate(blocks[1:], 1):
+        around[i] = around[b.parent] + (b.named and b.tag not in _ARTICLE)
+    for i in range(len(blocks) - 1, 0, -1):
+        plain[blocks[i].parent] += plain[i]
+    articles = [i for i, b in enumerate(blocks) if plain[i] and (b.tag == "main" or b.tag == "article" and not b.named)]
+    fewest = min((around[i] for i in articles), default=0)
+    needed = set() if articles else {i for i, n in enumerate(plain) if 2 * n > plain[0]}
+    for i in articles:
+        while around[i] and around[i] <= fewest and i not in needed:
+            needed.add(i)
+            i = blocks[i].parent
+    for i, b in enumerate(blocks[1:], 1):
+        b.skipped = b.skipped or blocks[b.parent].skipped or (b.named and b.tag not in _ARTICLE and i not in needed)
+
+
 def densities(blocks: list[Block]) -> list[float]:
     """Characters per tag of each block, adjusted by the share of link text in it and in the page."""
     page_links = blocks[0].link_chars / max(1, blocks[0].chars)

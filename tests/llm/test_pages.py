@@ -44,6 +44,16 @@ def test_main_text_of_an_article():
     assert main_text(page) == "Head & line First paragraph goes on. Second, with a link. a cell another"
 
 
+def test_wrappers_named_like_boilerplate_are_kept():
+    text = "<h1>Head</h1><p>" + "some words of the article " * 9 + "</p>"
+    comments = '<div class="comments"><article><p>' + "a reader's comment " * 30 + "</p></article></div>"
+    whole = main_text(f"<article>{text}</article>")
+    assert whole.startswith("Head some words")
+    for names in ('class="layout has-sidebar"', 'id="page" class="no-comments"'):
+        assert main_text(f'<div {names}><div class="ad">Buy now.</div><article>{text}</article>{comments}</div>') == whole
+        assert main_text(f'<div {names}><div class="ad">Buy now.</div><div>{text}</div></div>') == whole
+
+
 def test_article_in_two_parts_and_odd_pages(spark):
     two = "<div><section><p>one part here<p>more of it</section><section><p>another part<p>its end</section></div>"
     rows = [(1, None, two, "x"), (2, "u", None, "x"), (3, "u", "", "x"), (4, "u", "no <i>mark</i>up", "x"), (5, "u", "<p", "x"), (6, "u", "</div><!-- open", "x")]
