@@ -1,10 +1,10 @@
 """Main text of web pages by composite text density.
 
 A page is read as a tree of block elements. Each has a density: its characters per tag, lowered when much of them is link
-text. The subtree whose children's densities add up highest holds the article. The lowest density on the way from there
-to the body is a threshold, and every branch that reaches it adds its own densest subtree, so an article in
-several parts comes out whole. Elements that are never article text (menus, forms, scripts and the like, by tag, role or
-class) are left out first.
+text. The subtree whose children's densities add up highest lies in the article, which is all of the article or main element around it
+or, on pages without one, everything but lists of links. The lowest density on the way from there to the body is a threshold,
+and every other branch that reaches it adds its own densest subtree. Elements that are never article text (menus, forms, scripts
+and the like, by tag, role or class) are left out first.
 """
 
 from __future__ import annotations
@@ -190,15 +190,20 @@ def main_text(page: str | None) -> str:
         up = blocks[i].parent
         if not blocks[i].skipped and sums[best[i]] > sums[best[up]]:
             best[up] = best[i]
-    node, threshold = best[0], density[best[0]]
-    while node >= 0:
-        threshold = min(threshold, density[node])
-        node = blocks[node].parent
+    path = [best[0]]
+    while path[-1] > 0:
+        path.append(blocks[path[-1]].parent)
+    threshold = min(density[i] for i in path)
     marked = {best[i] for i, b in enumerate(blocks) if density[i] >= threshold and not b.skipped}
+    article = next((i for i in reversed(path) if blocks[i].tag in _ARTICLE), None)
+    above = set() if article is not None else set(path[1:])
     kept, texts = [], []
     for i, b in enumerate(blocks):
-        kept.append(not b.skipped and (i in marked or (b.parent >= 0 and kept[b.parent])))
-        texts += b.texts if kept[i] else []
+        # The article's other parts stand beside it; where no tag tells it apart, all but lists of links belongs to it.
+        beside = b.parent in above or (article is not None and b.tag in _ARTICLE and b.parent == blocks[article].parent)
+        part = i == article or (beside and i not in above and 2 * b.link_chars <= b.chars)
+        kept.append(not b.skipped and (i in marked or part or (b.parent >= 0 and kept[b.parent])))
+        texts += b.texts if kept[i] or (i in above and 2 * b.own_link_chars <= b.own_chars) else []
     return " ".join("".join(t for _, t in sorted(texts)).split())
 
 

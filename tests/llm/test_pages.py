@@ -44,6 +44,18 @@ def test_main_text_of_an_article():
     assert main_text(page) == "Head & line First paragraph goes on. Second, with a link. a cell another"
 
 
+def test_short_parts_of_an_article_are_kept():
+    # Invented filler text.
+    head, long, short = "h" * 60, " ".join(["p" * 800] * 3), "a short section"
+    inner = f"<h1>{head}</h1><div>{''.join(f'<p>{p}</p>' for p in long.split())}</div><section><p>{short}</p></section>"
+    links = "<ul>" + "<li><a href=/>other page</a></li>" * 9 + "</ul>"
+    whole = f"{head} {long} {short}"
+    assert main_text(f"<article>{inner}</article>{links}") == whole
+    assert main_text(f"<article><h1>{head}</h1><p>{long}</p><p>{short}</p></article>{links}") == whole
+    assert main_text(f"<div><div>{inner}</div>{links}</div>{links}") == whole
+    assert main_text(f"<article>{inner}</article><article><p>{short}</p></article>") == f"{whole} {short}"
+
+
 def test_wrappers_named_like_boilerplate_are_kept():
     text = "<h1>Head</h1><p>" + "some words of the article " * 9 + "</p>"
     comments = '<div class="comments"><article><p>' + "a reader's comment " * 30 + "</p></article></div>"
