@@ -84,6 +84,17 @@ def test_similar_documents(spark):
         assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (classes[i], sum(a == i for a, _ in links)) for i in range(len(texts))}
 
 
+def test_ids_that_repeat_with_other_white_space(spark):
+    rows = []
+    for pair in (0, 1):
+        text = prose(90 + pair, 200)
+        for i, t in ((2 * pair + 1, text), (2 * pair + 2, text + " end")):
+            rows += [(i, t), (i, t.replace(" ", "  ")), (i, t)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Each row is linked to the two others of its id and to the three of the other one.
+    assert sorted(got) == sorted((i, 1 if i < 3 else 3, 5) for i, _ in rows)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
     assert sorted(similar_documents(docs).collect(), key=str) == sorted([(None, None, 0), (1, 1, 0), (None, None, 0)], key=str)
