@@ -3,9 +3,13 @@
 import random
 import re
 from collections import Counter
+from inspect import signature
+from math import comb
+
+import numpy as np
 
 from tessera.llm.decontamination import with_benchmark_hits
-from tessera.llm.near_duplicates import connected, similar_documents
+from tessera.llm.near_duplicates import connected, fewest_agreements, similar_documents
 from tessera.llm.url_rules import SITE_RULES, judge_urls, rules_table
 from tests.llm.rows import ODD, documents, prose
 
@@ -95,6 +99,15 @@ def test_ids_that_repeat_with_other_white_space(spark):
     assert sorted(got) == sorted((i, 1 if i < 3 else 3, 5) for i, _ in rows)
 
 
+def test_pruning_loses_far_fewer_pairs_than_the_bands():
+    stay, left, done = fewest_agreements(80, 0.8, signature(similar_documents).parameters["tolerance"].default), np.ones(1), 0
+    for m, fewest in stay:
+        k = m - done
+        left = np.convolve(left, [comb(k, i) * 0.8**i * 0.2 ** (k - i) for i in range(k + 1)])
+        left[:fewest], done = 0, m
+    assert 1 - left.sum() < (1 - 0.8**4) ** 20 / 100
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
     assert sorted(similar_documents(docs).collect(), key=str) == sorted([(None, None, 0), (1, 1, 0), (None, None, 0)], key=str)
