@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what its predecessor kept, as Parquet in the shared folder, so a lost executor or a stopped run costs one stage at
-most. All stages but the last keep the columns of the documents. Rows that share a doc_id stay or go together in the
-near-duplicate stage and are judged one by one in the others.
+most. All stages but the last keep the columns of the documents. Rows that share a doc_id but not the text stay or go together in
+the near-duplicate stage and are judged one by one in the others.
 """
 
 from __future__ import annotations
@@ -33,9 +33,18 @@ def keep_clean_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near duplicates."""
-    others = similar_documents(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.alias("d").join(others.alias("o"), F.col("d.doc_id") == F.col("o.doc_id"), "left_anti")
+    """The document with the smallest id of every class of near duplicates, and one row for each id and text.
+
+    Rows without an id take part under a number made from their text, which is above 2^62 so that documents with an id go first.
+    """
+    name = "number"
+    while name in docs.columns:
+        name += "_"
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    numbered = docs.withColumn(name, F.coalesce(F.col("doc_id").cast("long"), made))
+    classes = similar_documents(numbered.select(F.col(name).alias("doc_id"), "text"))
+    others = classes.where("class_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
+    return numbered.join(others, name, "left_anti").dropDuplicates([name, "text"]).drop(name)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

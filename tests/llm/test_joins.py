@@ -8,6 +8,7 @@ from math import comb
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_each_class
 from tessera.llm.decontamination import with_benchmark_hits
 from tessera.llm.near_duplicates import connected, fewest_agreements, similar_documents
 from tessera.llm.url_rules import SITE_RULES, judge_urls, rules_table
@@ -108,6 +109,15 @@ def test_pruning_loses_far_fewer_pairs_than_the_bands():
     assert 1 - left.sum() < (1 - 0.8**4) ** 20 / 100
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    one, two = prose(70, 60), prose(71, 60)
+    rows = [(1, one), (1, one), (2, one + " end"), (None, one), (None, two), (None, two), (3, prose(72, 60)), (3, prose(73, 60))]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, number int")
+    got = keep_one_of_each_class(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=str) == sorted([(*rows[i], 5) for i in (0, 4, 6, 7)], key=str)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
     assert sorted(similar_documents(docs).collect(), key=str) == sorted([(None, None, 0), (1, 1, 0), (None, None, 0)], key=str)
