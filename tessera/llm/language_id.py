@@ -21,6 +21,7 @@ from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
 _BLANK = 32
+_HASHES = 1 << 48
 
 
 class LetterVectors:
@@ -84,15 +85,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def language_prototypes(labelled: DataFrame, size: int = 512, max_documents: int = 20_000) -> dict[str, np.ndarray]:
-    """A unit vector per language in ``lang``, learned from about ``max_documents`` documents at most.
+def language_prototypes(labelled: DataFrame, size: int = 512, max_documents: int = 5_000) -> dict[str, np.ndarray]:
+    """A unit vector per language in ``lang``, learned from about ``max_documents`` of its documents at most.
 
-    The documents are chosen by a hash of their text. Each counts alike, whatever its length. Rows without
+    The documents are chosen by a hash of their text, and rarer languages keep all. Each counts alike, whatever its length. Rows without
     text or language are left out; without any row there are no prototypes.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, max_documents / max(1, rows.select("lang").count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    frequent = rows.groupBy("lang").count().where(F.col("count") > max_documents).collect()
+    chosen = rows
+    if frequent:
+        limits = F.create_map(*[F.lit(v) for row in frequent for v in (row["lang"], max_documents * _HASHES // row["count"])])
+        chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(_HASHES)) < F.coalesce(limits[F.col("lang")], F.lit(_HASHES)))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = letter_vectors(size), {}

@@ -56,6 +56,11 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in identify(documents(spark, new), {}).collect()] == ["und"] * 5
 
 
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    texts = [prose(i, 20, "abcde") for i in range(400)] + [prose(400, 20, "éfghi")]
+    assert list(language_prototypes(documents(spark, texts, ["aa"] * 400 + ["bb"]), max_documents=20)) == ["aa", "bb"]
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     truth = pd.read_parquet(os.path.join(sf001, "documents.parquet"), columns=["doc_id", "lang"])
     got = run_language_id(spark, sf001).toPandas().merge(truth, on="doc_id")
