@@ -95,9 +95,9 @@ class Reference:
 def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Reference]:
     """Histograms of every language in ``lang``, over all documents that have one.
 
-    A common word makes up at least ``common_share`` of a language's words. Words are counted over runs of about a million
-    characters, and those under a tenth of that share in a run are passed over there, so a common word's count is low by a tenth of the
-    share at most. What reaches the driver depends on the number of languages only.
+    A common word makes up at least ``common_share`` of a language's words. Candidates come from runs of about a million
+    characters, where words under a tenth of that share are passed over, so nine tenths of the share are left of every common word.
+    A second reading counts the candidates exactly. What reaches the driver depends on the number of languages only.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +125,31 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "kind", "item", "n"])
 
     rows = docs.where("lang is not null and text is not null").select("lang", "text")
-    # Read twice below, so the sums are stored instead of reading all documents again.
+    # Read twice below, so the sums are stored instead of building all histograms again.
     partial = rows.mapInArrow(count, "lang string, kind string, item string, n long")
     counts = checkpointed(partial.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
     totals = counts.where("kind = 'all'").select("lang", F.col("n").alias("total"))
-    kept = counts.join(totals, "lang").where((F.col("kind") != "word") | (F.col("n") >= F.col("total") * common_share))
+    kept = counts.join(totals, "lang").where((F.col("kind") != "word") | (F.col("n") >= F.col("total") * common_share * 0.9))
     found: dict[str, dict[str, dict[str, int]]] = defaultdict(lambda: {"class": {}, "word": {}, "all": {}})
     for row in kept.collect():
         found[row.lang][row.kind][row.item] = row.n
+    candidates = {lang: frozenset(f["word"]) for lang, f in found.items()}
+
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: dict[str, Counter] = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if text:
+                    words[lang].update(filter(candidates[lang].__contains__, text.lower().split()))
+        columns = list(zip(*((lang, w, n) for lang, c in words.items() for w, n in c.items()))) or [[]] * 3
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["lang", "item", "n"])
+
+    exact = rows.mapInArrow(count_candidates, "lang string, item string, n long").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    for f in found.values():
+        f["word"] = {}
+    for row in exact.collect():
+        if row.n >= found[row.lang]["all"][""] * common_share:
+            found[row.lang]["word"][row.item] = row.n
     return [_reference(f["class"], f["word"], f["all"][""]) for _, f in sorted(found.items()) if f["class"]]
 
 

@@ -40,6 +40,13 @@ def test_shouting_is_rejected_and_prose_kept(spark):
     assert got.n_words[31] == 0 and got.base_failed[31:].all()
 
 
+def test_common_words_are_counted_in_all_texts(spark):
+    # "zz" has 0.402 percent of all words, but under 0.04 percent in the first text.
+    texts = ["zz " * n + "aa " * (400_000 - n) for n in (156, 3060)]
+    (found,) = language_references(documents(spark, texts, ["en"] * 2).coalesce(1))
+    assert found.common == ("aa", "zz") and found.words.tolist() == [800_000 - 3216, 3216, 0]
+
+
 def test_quality_without_any_language(spark):
     docs = documents(spark, [prose(1, 80)], [None])
     assert language_references(docs) == []
