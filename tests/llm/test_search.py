@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tessera.llm.search import ranked_search
+from tessera.llm.search import ImpactLists, ranked_search
 from tests.llm.rows import ODD, documents, prose
 
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -49,20 +50,18 @@ def test_ranking_equals_the_score_of_every_document(spark, limits):
 
 
 def test_most_documents_are_left_unread():
-    import numpy as np
-
-    from tessera.llm.search import ImpactLists
-
     rng = np.random.default_rng(2)
     # Two terms in each of 100,000 documents, whose impacts fall off quickly.
     values = (1e6 * rng.random(200_000) ** 8).astype(np.int64) + 1
     lists = ImpactLists(np.arange(100_000), np.full(100_000, 2), np.tile([0, 1], 100_000), values, 2)
     looked_up = []
     whole = lists.values
+
     class Counted(np.ndarray):
         def __getitem__(self, at):
             looked_up.append(len(at))
             return np.asarray(whole)[at]
+
     lists.values = whole.view(Counted)
     none = np.zeros(0, dtype=np.int64)
     scores, ids = lists.search(np.array([0, 1]), np.array([1, 1]), 10, (none, none))
