@@ -3,17 +3,13 @@
 1. Each text becomes a set of shingle hashes. Equal sets are one text from here on.
 2. Of every hash function both the smallest and the largest value over the set are kept, so 40 functions give 80 values that agree
    with a probability equal to the Jaccard similarity. Cut into 20 bands of four, a pair at 0.85 shares no band once in 2.5 million times.
-3. Every text that shares a band with others is compared with the first text of that bucket only. This is linear in the
-   bucket's size, and a large bucket is dealt out to many tasks, each with a copy of the first text.
-4. Where a bucket's other members are not yet all connected, they are compared with each other, without pairs that are connected already.
-5. All comparisons use the full sets. Links become components by alternating star contractions.
+3. Texts that share a band are compared on their full sets, first with one text of each bucket, then where that leaves a bucket in several components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.membership import likely_in
-from tessera.llm.near_duplicates import connected
-from tessera.session import fresh_dir
+from tessera.llm.meetings import Meeting, components, stored
 from tessera.sources.tables import read_table
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -84,44 +78,28 @@ def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(30))).view(np.int64)
 
 
-class _Meeting:
-    """Texts that meet in one task, each with its id, the component it is in already, its side and its set."""
+class _Sets(Meeting):
+    """Texts with their sets of shingles and the values kept of them."""
 
     def __init__(self, members: list[tuple[int, int, int, bytes]], percent: int, words_each: int, functions: int):
-        self.ids, roots, sides = ([m[i] for m in members] for i in range(3))
-        self.roots, self.sides = np.array(roots), np.array(sides)
+        super().__init__(members)
         self.sets = [shingle_set(m[3], words_each) for m in members]
         self.sizes = np.array([len(s) for s in self.sets])
         self.values = np.stack([min_max_values(s, functions) for s in self.sets])
         self.percent = percent
 
+    def candidates(self, i: int, rest: np.ndarray) -> np.ndarray:
+        small, large = np.minimum(self.sizes[rest], self.sizes[i]), np.maximum(self.sizes[rest], self.sizes[i])
+        rest = rest[100 * small >= self.percent * large]
+        # A similar pair agrees in fewer than 0.65 times the expected number of values about once in 700 million times.
+        agreed = (self.values[rest] == self.values[i]).sum(axis=1)
+        return rest[100 * agreed >= 0.65 * self.percent * self.values.shape[1]]
+
     def similar(self, i: int, j: int) -> bool:
-        """Whether the full sets of two texts are similar enough."""
         a, b = sorted((self.sets[i], self.sets[j]), key=len)
         common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
         return 100 * common >= self.percent * (len(a) + len(b) - common)
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Links that connect texts that were not connected; texts of the same side meet only if there is no other side."""
-        names, counts = np.unique(self.sides, return_counts=True)
-        lead = np.flatnonzero(self.sides == names[counts.argmin()])
-        for i in lead.tolist():
-            rest = np.flatnonzero((self.roots != self.roots[i]) & (self.sides != self.sides[i] if len(names) > 1 else np.arange(len(self.ids)) > i))
-            small, large = np.minimum(self.sizes[rest], self.sizes[i]), np.maximum(self.sizes[rest], self.sizes[i])
-            rest = rest[100 * small >= self.percent * large]
-            # A similar pair agrees in fewer than 0.65 times the expected number of values about once in 700 million times.
-            agreed = (self.values[rest] == self.values[i]).sum(axis=1)
-            for j in rest[100 * agreed >= 0.65 * self.percent * self.values.shape[1]].tolist():
-                if self.roots[i] != self.roots[j] and self.similar(i, j):
-                    self.roots[self.roots == self.roots[j]] = self.roots[i]
-                    yield self.ids[i], self.ids[j]
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    folder = fresh_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
 
 def near_copies(
     docs: DataFrame, percent: int = 85, words_each: int = 5, functions: int = 40, bands: int = 20, block_chars: int = 4_000_000
@@ -150,56 +128,17 @@ def near_copies(
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).select(
         "doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("print"), F.col("text").cast("binary").alias("text")
     )
-    sketches = _stored(source.mapInArrow(sketch, "doc_id long, print long, n_shingles long, shingles binary, keys array<long>"), "copy-sketches")
+    sketches = stored(source.mapInArrow(sketch, "doc_id long, print long, n_shingles long, shingles binary, keys array<long>"), "copy-sketches")
     texts = sketches.where("doc_id is not null and shingles is not null").groupBy("shingles").agg(
         F.min(F.struct("doc_id", "print", "n_shingles", "keys")).alias("first")
     )
-    texts = _stored(texts.select("shingles", F.col("first.doc_id").alias("id"), "first.print", "first.n_shingles", "first.keys"), "copy-texts")
-
-    # Buckets that several texts share, each with its first text.
-    members = texts.select("id", "print", "n_shingles", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "print")).alias("first")).where("n > 1")
-    shared = _stored(shared.select("key", "first"), "copy-buckets")
-    places = _stored(likely_in(members, shared, "key").join(shared, "key"), "copy-places")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("key", "p", "q", "id", "root", "side", "text"))))
-        for _, group in groupby(rows, key=lambda r: r[:3]):
-            found = list(_Meeting(list(dict.fromkeys(r[3:] for r in group)), percent, words_each, functions).links())
-            if found:
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
-
-    def linked(met: DataFrame) -> DataFrame:
-        """Links found among texts that meet, from columns key, p, q (which name a meeting), id, print, root and side."""
-        met = _stored(met, "copy-meetings")
-        wanted = likely_in(source.where("doc_id is not null").withColumnRenamed("doc_id", "id"), met, "id", "print")
-        sent = wanted.join(met, ["id", "print"]).repartition("key", "p", "q").sortWithinPartitions("key", "p", "q")
-        return _stored(sent.select("key", "p", "q", "id", "root", "side", "text").mapInArrow(compare, "a long, b long"), "copy-links")
-
-    # Each text meets the first texts of its buckets; a first text with many others meets them in several tasks.
-    block_shingles = max(1, block_chars // 6)
-    parts = F.ceil(F.col("size") / block_shingles).cast("int")
-    pairs = places.where("id != first.id or print != first.print").select("first", "id", "print", "n_shingles").distinct()
-    sizes = pairs.groupBy("first").agg(F.sum("n_shingles").alias("size"))
-    others = pairs.join(sizes, "first").select(
-        F.col("first.id").alias("key"), F.col("first.print").alias("p"), F.pmod(F.xxhash64("id", "print"), parts).cast("int").alias("q"), "id", "print", F.col("id").alias("root"), F.lit(1).alias("side")
-    )
-    leads = sizes.select(
-        F.col("first.id").alias("key"), F.col("first.print").alias("p"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("q"),
-        F.col("first.id").alias("id"), F.col("first.print").alias("print"), F.col("first.id").alias("root"), F.lit(0).alias("side"),
-    )
-    links = linked(others.unionByName(leads))
-
-    # What is left: buckets whose other members are in more than one component.
-    roots = _stored(connected(links), "copy-roots")
-    rest = places.join(roots, "id", "left").select("key", "first", "id", "print", "n_shingles", F.coalesce("root", "id").alias("root"))
-    other_root = F.when(F.col("id") != F.col("first.id"), F.col("root"))
-    open_keys = rest.groupBy("key").agg(F.min(other_root).alias("low"), F.max(other_root).alias("high"), F.sum("n_shingles").alias("size")).where("low != high")
-    blocked = rest.join(open_keys.select("key", parts.alias("parts")), "key").withColumn("side", F.pmod(F.xxhash64("id", "print"), "parts").cast("int"))
-    blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    more = linked(blocked.select("key", F.least("side", "other").alias("p"), F.greatest("side", "other").alias("q"), "id", "print", "root", "side"))
-
-    ends = connected(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
+    texts = stored(texts.select("shingles", F.col("first.doc_id").alias("id"), "first.print", F.col("first.n_shingles").alias("size"), "first.keys"), "copy-texts")
+
+    def meeting(members: list[tuple[int, int, int, bytes]]) -> Meeting:
+        return _Sets(members, percent, words_each, functions)
+
+    named_source = source.where("doc_id is not null").withColumnRenamed("doc_id", "id")
+    _, ends = components(named_source, texts, meeting, max(1, block_chars // 6))
     named = texts.select("shingles", "id").join(ends, "id", "left").select("shingles", F.coalesce("root", "id").alias("component_id"))
     own = sketches.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("shingles")).alias("shingles"))
     component = F.coalesce("component_id", "doc_id")

@@ -5,12 +5,14 @@ import re
 from collections import Counter
 from inspect import signature
 from math import comb
+from time import monotonic
 
 import numpy as np
 
 from corpus_pipeline import keep_one_of_each_class
 from tessera.llm.decontamination import with_benchmark_hits
-from tessera.llm.near_duplicates import connected, fewest_agreements, similar_documents
+from tessera.llm.meetings import connected
+from tessera.llm.near_duplicates import _Texts, fewest_agreements, similar_documents
 from tessera.llm.url_rules import SITE_RULES, judge_urls, rules_table
 from tests.llm.rows import ODD, documents, prose
 
@@ -86,7 +88,24 @@ def test_similar_documents(spark):
     # Tiny blocks make every bucket meet in pairs of blocks.
     for size in (4_000_000, 2_000):
         got = similar_documents(documents(spark, texts), block_chars=size).collect()
-        assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (classes[i], sum(a == i for a, _ in links)) for i in range(len(texts))}
+        assert {r.doc_id: r.class_id for r in got} == dict(enumerate(classes))
+        # All pairs shown are links, and together they connect every class.
+        pairs = [(r.doc_id, other) for r in got for other in r.linked_to]
+        assert set(pairs) <= links
+        shown = list(range(len(texts)))
+        for _ in texts:
+            for i, j in pairs:
+                shown[i] = shown[j] = min(shown[i], shown[j])
+        assert shown == classes
+
+
+def test_many_near_copies_take_little_time():
+    base = prose(4, 150).split()
+    texts = [" ".join([*base[: i % 150], f"edit{i}", *base[i % 150 :]]) for i in range(10_000)]
+    members = [(i, i, 0, t.encode()) for i, t in enumerate(texts)]
+    began = monotonic()
+    links = list(_Texts(members, 0.8, 1e-8, 80).links())
+    assert len(links) == 9_999 and monotonic() - began < 30
 
 
 def test_ids_that_repeat_with_other_white_space(spark):
@@ -96,8 +115,7 @@ def test_ids_that_repeat_with_other_white_space(spark):
         for i, t in ((2 * pair + 1, text), (2 * pair + 2, text + " end")):
             rows += [(i, t), (i, t.replace(" ", "  ")), (i, t)]
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    # Each row is linked to the two others of its id and to the three of the other one.
-    assert sorted(got) == sorted((i, 1 if i < 3 else 3, 5) for i, _ in rows)
+    assert sorted((r.doc_id, r.class_id) for r in got) == sorted((i, 1 if i < 3 else 3) for i, _ in rows)
 
 
 def test_pruning_loses_far_fewer_pairs_than_the_bands():
@@ -120,7 +138,7 @@ def test_one_row_of_each_class_is_kept(spark):
 
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
-    assert sorted(similar_documents(docs).collect(), key=str) == sorted([(None, None, 0), (1, 1, 0), (None, None, 0)], key=str)
+    assert sorted(similar_documents(docs).collect(), key=str) == sorted([(None, None, []), (1, 1, []), (None, None, [])], key=str)
     assert similar_documents(docs.where("false")).count() == 0
 
 
