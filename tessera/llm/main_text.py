@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -24,7 +25,7 @@ from tessera.sources.tables import read_table
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 _NEVER_TEXT = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 _BOILERPLATE = {
@@ -65,6 +66,8 @@ def page_blocks(page: str) -> list[Block]:
     """The page's block elements, parents before children."""
     blocks, at, place, in_link = [Block("body", -1, False)], 0, 0, False
     here = 0
+    # The open elements of each kind, outermost first. Blocks are numbered in page order, so inner ones have higher numbers.
+    opened: dict[str, list[int]] = defaultdict(list)
 
     def add(text: str) -> None:
         nonlocal place
@@ -79,13 +82,11 @@ def page_blocks(page: str) -> list[Block]:
     def close(tags: set[str], past: set[str]) -> None:
         """Close the innermost open element of these kinds, unless one of ``past`` lies between."""
         nonlocal here
-        node = here
-        while node > 0 and blocks[node].tag not in tags:
-            if blocks[node].tag in past:
-                return
-            node = blocks[node].parent
-        if node > 0:
-            here = blocks[node].parent
+        node, barrier = (max((opened[t][-1] for t in kinds if opened[t]), default=0) for kinds in (tags, past))
+        if node > barrier:
+            while here != blocks[node].parent:
+                opened[blocks[here].tag].pop()
+                here = blocks[here].parent
 
     end = 0
     while token := _TOKEN.search(page, at):
@@ -109,8 +110,9 @@ def page_blocks(page: str) -> list[Block]:
             at = end = closing.end() if closing else len(page)
         elif tag not in _EMPTY:
             close({"p"}, {"table", "td", "li"}) if tag not in _ENDS else close(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-            blocks.append(Block(tag, here, blocks[here].skipped or _never_text(tag, blocks, here), _boilerplate_name(token["attributes"])))
+            blocks.append(Block(tag, here, blocks[here].skipped or _never_text(tag, opened), _boilerplate_name(token["attributes"])))
             here = len(blocks) - 1
+            opened[tag].append(here)
     add(page[end:])
     _skip_by_name(blocks)
     for block in reversed(blocks):
@@ -124,11 +126,9 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _never_text(tag: str, blocks: list[Block], node: int) -> bool:
+def _never_text(tag: str, opened: dict[str, list[int]]) -> bool:
     if tag == "header":  # the header of an article holds its headline
-        while node > 0 and blocks[node].tag not in _ARTICLE:
-            node = blocks[node].parent
-        return node <= 0
+        return not any(opened[t] for t in _ARTICLE)
     return tag in _NEVER_TEXT
 
 
@@ -213,7 +213,7 @@ def main_text_of(pages: pd.Series) -> pd.Series:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every row; a null or empty page has an empty text. Other columns are not read."""
+    """page_id, url, text and n_chars of every row; a null or empty page has an empty text. Repeated rows are treated one by one. Other columns are not read."""
     return pages.select("page_id", "url", main_text_of(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long")
     )

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from time import monotonic
 
 from tessera.llm.main_text import extract_main_text, main_text
 from tessera.llm.warc import read_warc, write_warc
@@ -72,3 +73,19 @@ def test_article_in_two_parts_and_odd_pages(spark):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).orderBy("page_id").collect()
     assert [r.text for r in got] == ["one part here more of it another part its end", "", "", "no markup", "<p", ""]
     assert [r.n_chars for r in got] == [len(r.text) for r in got]
+
+
+def test_other_attributes_do_not_name_a_block():
+    for attribute in ('data-id="share-3"', "data-role=menu", 'data-class="ad"'):
+        assert main_text(f"<article><p>one</p><p {attribute}>two</p><p id='share-3'>three</p></article>") == "one two"
+
+
+def test_very_deep_pages_take_little_time():
+    for page in ("<div>" * 100_000 + "deep", "<p><table><td>" + "<div>" * 100_000 + "deep" + "</span></div>" * 90_000):
+        began = monotonic()
+        assert main_text(page) == "deep"
+        assert monotonic() - began < 5
+
+
+def test_no_pages_to_read(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
