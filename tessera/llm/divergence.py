@@ -92,9 +92,14 @@ class Reference:
     words: np.ndarray
 
 
-def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Reference]:
+def language_references(
+    docs: DataFrame, common_share: float = 0.004, min_documents: int = 20, min_words: int = 2_000
+) -> list[Reference]:
     """Histograms of every language in ``lang``, over all documents that have one.
 
+    Documents without a word say nothing about a language. Neither do a few odd documents, so a language needs ``min_documents`` with
+    ``min_words`` words together; documents of rarer ones are compared with the languages that have a reference. Repeated rows count each time.
+
     A common word makes up at least ``common_share`` of a language's words. Candidates come from runs of about a million
     characters, where words under a tenth of that share are passed over, so nine tenths of the share are left of every common word.
     A second reading counts the candidates exactly. What reaches the driver depends on the number of languages only.
@@ -109,7 +114,7 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
             for part in slices_by_size(texts):
                 some: dict[str, Counter] = defaultdict(Counter)
                 for lang, text in zip(langs[part], texts[part]):
-                    if text:
+                    if text and _WORD.search(text):
                         step = np.rint(STEPS * np.sqrt(class_counts(text) / len(text))).astype(int)
                         shares[lang][np.arange(len(CLASSES)), step] += 1
                         some[lang].update(text.lower().split())
@@ -140,7 +145,7 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if text:
-                    words[lang].update(filter(candidates[lang].__contains__, text.lower().split()))
+                    words[lang].update(filter(candidates.get(lang, frozenset()).__contains__, text.lower().split()))
         columns = list(zip(*((lang, w, n) for lang, c in words.items() for w, n in c.items()))) or [[]] * 3
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["lang", "item", "n"])
 
@@ -148,9 +153,12 @@ def language_references(docs: DataFrame, common_share: float = 0.004) -> list[Re
     for f in found.values():
         f["word"] = {}
     for row in exact.collect():
-        if row.n >= found[row.lang]["all"][""] * common_share:
+        if row.n >= found[row.lang]["all"].get("", 0) * common_share:
             found[row.lang]["word"][row.item] = row.n
-    return [_reference(f["class"], f["word"], f["all"][""]) for _, f in sorted(found.items()) if f["class"]]
+    return [
+        _reference(f["class"], f["word"], f["all"][""]) for _, f in sorted(found.items())
+        if f["all"].get("", 0) >= min_words and sum(n for item, n in f["class"].items() if item.startswith("0 ")) >= min_documents
+    ]
 
 
 def _reference(steps: dict[str, int], words: dict[str, int], total: int) -> Reference:

@@ -43,10 +43,23 @@ def test_shouting_is_rejected_and_prose_kept(spark):
 def test_common_words_are_counted_in_all_texts(spark):
     # "zz" has 0.402 percent of all words, but under 0.04 percent in the first text.
     texts = ["zz " * n + "aa " * (400_000 - n) for n in (156, 3060)]
-    (found,) = language_references(documents(spark, texts, ["en"] * 2).coalesce(1))
+    (found,) = language_references(documents(spark, texts, ["en"] * 2).coalesce(1), min_documents=2)
     assert found.common == ("aa", "zz") and found.words.tolist() == [800_000 - 3216, 3216, 0]
 
 
+def test_odd_documents_with_a_language_of_their_own(spark):
+    plain = [prose(i, 200).replace(" ", " the ") for i in range(30)]
+    junk = plain[0].upper().replace(" ", "!! ")
+    docs = documents(spark, [*plain, junk, " \n", junk, junk], ["en"] * 30 + ["zz", "blank", "en", None])
+    got = docs.select("doc_id", quality_verdict(language_references(docs))("text")["kept"].alias("kept")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(30))
+
+
+def test_quality_of_no_documents(spark):
+    docs = documents(spark, ["a"]).where("false")
+    assert docs.select(quality_verdict(language_references(docs))("text")).count() == 0
+
+
 def test_quality_without_any_language(spark):
     docs = documents(spark, [prose(1, 80)], [None])
     assert language_references(docs) == []
