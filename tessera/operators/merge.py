@@ -1,27 +1,19 @@
-"""Keyed merges into Parquet tables, rewriting only the partitions a batch touches.
+"""Keyed merges into Parquet tables that only append.
 
-A table is partitioned by a value derived from the key, so every version of a
-key lives in one partition. A merge reads the current rows of the partitions
-the batch touches, keeps one winner per key among old and new rows, and
-writes those partitions as a new committed version (``sources.commits``).
-Readers take, for each partition, its latest committed version. Nothing is
-overwritten or deleted, so a merge that dies half-way leaves the table as it
-was, and since the winner is a maximum, merging the same batch again changes
-nothing. Applied batch ids are recorded next to the table so reruns skip them.
+A batch is committed as it is (``sources.commits``), so its cost does not depend on the size of the table, and a batch that is
+delivered twice under one id is written once. Readers keep one winner for each key among all committed rows. The winner is a maximum,
+so neither the order of the batches nor repeated rows matter. ``compact`` replaces all batches so far by their winners whenever
+reading them has become slow; readers see either the batches or the compacted rows.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.sources.commits import COMMITS, committed, create_marker, exists, list_names, read_marker, write_committed
-
-LEDGER = "_applied_batches"
+from tessera.sources import commits
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) -> DataFrame:
@@ -31,86 +23,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], winner: Sequence[str]) ->
     return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in [*winner, *rest]]).select(*df.columns)
 
 
-def _manifest(spark: SparkSession, target: str) -> dict | None:
-    """The latest commit marker, which lists the current folder of every partition."""
-    names = committed(spark, target)
-    return {**read_marker(spark, f"{target}/{COMMITS}/{names[-1]}"), "name": names[-1]} if names else None
-
-
-def read_merged(spark: SparkSession, target: str, partition_col: str) -> DataFrame | None:
-    """The table's current rows (without the partition column), or None before the first merge."""
-    marker = _manifest(spark, target)
-    if marker is None:
-        return None
-    full = T.StructType.fromJson(json.loads(marker["schema"]))
-    schema = T.StructType([f for f in full.fields if f.name != partition_col])
-    paths = sorted(marker.get("partitions", {}).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def merge_into(
-    target: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    winner: Sequence[str],
-    partition_col: str,
-    partition: Column | int,
-) -> None:
-    """Merge ``batch`` into the table at ``target`` keyed by ``key``.
-
-    ``partition`` computes the partition from the key columns, or is a number of
-    hash buckets. A table keeps the number it was created with, whatever later
-    merges ask for, so a key never changes its bucket. The winner among old and
-    new rows of a key is the greatest by ``winner``. Large partitions are
-    written by several tasks. If another writer commits first, the merge starts
-    again from the new state.
-    """
-    spark = batch.sparkSession
-    marker = _manifest(spark, target)
-    current = read_merged(spark, target, partition_col)
-    buckets = (marker or {}).get("buckets", partition) if isinstance(partition, int) else None
-    partition_expr = partition if buckets is None else F.pmod(F.xxhash64(*key), F.lit(buckets))
-    incoming = batch.withColumn(partition_col, partition_expr)
-    if current is not None:
-        touched = incoming.select(partition_col).distinct()
-        old = current.select(*batch.columns).withColumn(partition_col, partition_expr).join(touched, partition_col, "left_semi")
-        incoming = old.unionByName(incoming)
-    merged = latest_per_key(incoming, [*key, partition_col], winner).hint("rebalance", partition_col)
-    # Versions follow the last commit: data folders may be gone after a compaction.
-    names = committed(spark, target)
-    if names and (marker is None or names[-1] != marker["name"]):
-        return merge_into(target, batch, key, winner, partition_col, partition)
-    version = f"{int(names[-1]) + 1 if names else 0:09d}"
-    previous = dict(marker.get("partitions", {})) if marker else {}
-
-    def manifest(folder: str) -> dict:
-        parts = dict(previous)
-        for part in list_names(spark, folder):
-            if part.startswith(f"{partition_col}="):
-                parts[part] = f"{folder}/{part}"
-        return {"partitions": parts, "buckets": buckets}
-
-    if not write_committed(merged, target, version, partition_by=partition_col, extra=manifest):
-        merge_into(target, batch, key, winner, partition_col, partition)
-
-
-def batch_applied(spark: SparkSession, target: str, batch_id: str) -> bool:
-    return exists(spark, f"{target}/{LEDGER}/{batch_id}")
-
+def read_merged(spark: SparkSession, target: str, key: Sequence[str], winner: Sequence[str]) -> DataFrame | None:
+    """The current row of every key, or None before the first merge."""
+    rows = commits.read_all(spark, target)
+    return None if rows is None else latest_per_key(rows, key, winner)
 
-def merge_batch_once(
-    target: str, batch_id: str, batch: DataFrame, key: Sequence[str], winner: Sequence[str],
-    partition_col: str, partition: Column | int,
-) -> bool:
-    """Merge a batch unless its id is already recorded; returns whether it was merged now.
 
-    The id is recorded after the commit, so a batch whose merge fails is merged by the next attempt.
-    """
-    spark = batch.sparkSession
-    if batch_applied(spark, target, batch_id):
-        return False
-    merge_into(target, batch, key, winner, partition_col, partition)
-    create_marker(spark, f"{target}/{LEDGER}/{batch_id}", {"batch": batch_id})
-    return True
+def compact(spark: SparkSession, target: str, key: Sequence[str], winner: Sequence[str]) -> bool:
+    """Replace what is committed so far by the current row of every key. Files stay, for readers that are still at them."""
+    return commits.compact(spark, target, lambda rows: latest_per_key(rows, key, winner))

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import haversine_miles, is_number, latitude_band
 from tessera.functions.numeric import EXACT_SUM, float_truncate2, truncated_mean2
 from tessera.functions.time import epoch_seconds, hour_instant
+from tessera.operators.merge import compact, read_merged
 from tessera.operators.ranking import rows_of_groups, top_k
+from tessera.sources.commits import write_committed
 from tessera.sources.tables import MONITOR, PM10_HOURLY, READING_KEY, SITE, read_table
 
 CENTRE = (37.773972, -122.43129)
@@ -446,31 +448,24 @@ def run_pm10_radius_app(spark, d):
 
 READING_COLUMNS = (*READING_KEY, "date_local", "time_local", "latitude", "longitude", "sample_measurement", "date_of_last_change")
 READING_WINNER = ("date_of_last_change", "sample_measurement")
-READING_PARTITION = "gmt_month"
 
 
-def _reading_partition() -> Column:
-    return F.date_format("date_gmt", "yyyy-MM")
-
-
-def merge_readings(target: str, batch: DataFrame, batch_id: str | None = None) -> bool:
+def merge_readings(target: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge new and corrected readings into the table at ``target`` keyed by monitor and hour.
 
-    The rule is that of ``pm10_latest_readings``: the latest revision wins,
-    then the largest value. Only the UTC months the batch touches are
-    rewritten. With a ``batch_id`` an already recorded batch is skipped.
+    A batch is appended as it is; one whose id is already recorded is skipped, and False returned.
     """
-    from tessera.operators.merge import merge_batch_once, merge_into
-
-    rows = batch.select(*READING_COLUMNS)
-    if batch_id is None:
-        merge_into(target, rows, READING_KEY, READING_WINNER, READING_PARTITION, _reading_partition())
-        return True
-    return merge_batch_once(target, batch_id, rows, READING_KEY, READING_WINNER, READING_PARTITION, _reading_partition())
+    return write_committed(batch.select(*READING_COLUMNS), target, batch_id)
 
 
 def read_merged_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of a readings table written by ``merge_readings``."""
-    from tessera.operators.merge import read_merged
+    """The current rows of a readings table written by ``merge_readings``.
+
+    The rule is that of ``pm10_latest_readings``: the latest revision wins, then the largest value.
+    """
+    return read_merged(spark, target, READING_KEY, READING_WINNER)
+
 
-    return read_merged(spark, target, READING_PARTITION).select(*READING_COLUMNS)
+def compact_readings(spark: SparkSession, target: str) -> bool:
+    """Keep only current rows of a readings table, so that later reads are faster."""
+    return compact(spark, target, READING_KEY, READING_WINNER)

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
+from tessera.operators.merge import compact, read_merged
 from tessera.operators.ranking import SLICE, join_null_safe, rank_within, rows_of_groups, slice_in_order, top_k, with_previous
+from tessera.sources.commits import write_committed
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
 DEFAULT_WINDOW = ("2016-12-07 01:30:00", "2016-12-07 03:30:00")
@@ -555,32 +557,27 @@ def run_taxi_shifts(spark, d):
 
 UPSERT_COLUMNS = ("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp", "trip_seconds", "trip_total", "tips")
 UPSERT_WINNER = ("trip_total", "tips")
-UPSERT_PARTITION = "key_bucket"
 
 
-def merge_trips(target: str, batch: DataFrame, batch_id: str, buckets: int | None = None) -> bool:
+def merge_trips(target: str, batch: DataFrame, batch_id: str) -> bool:
     """Merge a batch of trip records into the table at ``target`` keyed by unique_key.
 
-    The version kept is the one ``taxi_trips_latest`` keeps (largest total,
-    then tips). Rows are bucketed by a hash of the key, so every version of a
-    trip meets in one bucket and only touched buckets are rewritten. A batch
-    whose id is already recorded is skipped, so a rerun resumes where it stopped.
-    ``buckets`` counts for a new table only (default: the shuffle partition count); a table keeps its own.
+    A batch is appended as it is. One whose id is already recorded is skipped, and False returned, so a rerun resumes where it stopped.
     """
-    from tessera.operators.merge import merge_batch_once
-
-    spark = batch.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return merge_batch_once(
-        target, batch_id, batch.select(*UPSERT_COLUMNS), ["unique_key"], UPSERT_WINNER, UPSERT_PARTITION, buckets
-    )
+    return write_committed(batch.select(*UPSERT_COLUMNS), target, batch_id)
 
 
 def read_merged_trips(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of a trips table written by ``merge_trips``."""
-    from tessera.operators.merge import read_merged
+    """The current rows of a trips table written by ``merge_trips``.
+
+    The version kept is the one that ``taxi_trips_latest`` keeps: the largest total, then tips.
+    """
+    return read_merged(spark, target, ["unique_key"], UPSERT_WINNER)
+
 
-    return read_merged(spark, target, UPSERT_PARTITION).select(*UPSERT_COLUMNS)
+def compact_trips(spark: SparkSession, target: str) -> bool:
+    """Keep only current rows of a trips table, so that later reads are faster."""
+    return compact(spark, target, ["unique_key"], UPSERT_WINNER)
 
 
 # ---------------------------------------------------------------- checks

@@ -132,7 +132,7 @@ def _typed(field: str, kind: str) -> Column:
     if kind == "money":
         return F.expr(f"try_cast(r.`{field}` AS DECIMAL(12,2))")
     if kind == "timestamp":
-        return F.expr(f"try_to_timestamp(r.`{field}`)")
+        return F.expr(f"try_cast(r.`{field}` AS TIMESTAMP_NTZ)")
     return v
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import hour_floor
-from tessera.operators.merge import merge_into, read_merged
+from tessera.operators.merge import read_merged
 from tessera.sources.commits import read_all, read_latest, write_committed
 from tessera.plans import air, posts, trips
 
@@ -83,18 +83,17 @@ def language_popularity_stream(spark: SparkSession, paths: StreamPaths, files_pe
 # ---------------------------------------------------------------- taxi earnings
 
 
-def _keyed_upsert(target: str, key: list[str], buckets: int):
-    """A foreachBatch writer that merges each batch's rows into ``target``; later batches win."""
+def _keyed_upsert(target: str):
+    """A foreachBatch writer that appends each batch's rows to ``target`` with the batch's number; later batches win."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_into(target, rows, key, ["_batch"], "_bucket", buckets)
+        write_committed(batch.withColumn("_batch", F.lit(batch_id).cast("long")), target, f"{batch_id:012d}")
 
     return write
 
 
 def dollars_per_minute_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None,
-                              until_caught_up: bool = True, buckets: int = 16):
+                              until_caught_up: bool = True):
     """Per-taxi running sums of exact cents and seconds; updated taxis are merged into the result table."""
     t = read_stream(spark, paths.source, files_per_batch)
     sums = (
@@ -103,7 +102,7 @@ def dollars_per_minute_stream(spark: SparkSession, paths: StreamPaths, files_per
         .agg(F.sum(cents(F.col("trip_total"))).alias("dollars"), F.sum("trip_seconds").alias("seconds"))
         .select("taxi_id", "dollars", "seconds", rate_per_minute(F.col("dollars"), F.col("seconds")).alias("dollars_per_minute"))
     )
-    writer = sums.writeStream.outputMode("update").foreachBatch(_keyed_upsert(paths.result, ["taxi_id"], buckets))
+    writer = sums.writeStream.outputMode("update").foreachBatch(_keyed_upsert(paths.result))
     return _run(writer, paths.checkpoint, until_caught_up)
 
 
@@ -111,7 +110,7 @@ def dollars_per_minute_stream(spark: SparkSession, paths: StreamPaths, files_per
 
 
 def area_hourly_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None,
-                       until_caught_up: bool = True, buckets: int = 16):
+                       until_caught_up: bool = True):
     """Hourly trips and revenue per pickup area by start hour, exact repeats counted once.
 
     Records may arrive weeks after later ones, so no watermark is used and no
@@ -131,7 +130,7 @@ def area_hourly_stream(spark: SparkSession, paths: StreamPaths, files_per_batch:
         F.col("pickup_community_area").alias("pickup_area"),
         hour_floor(F.col("trip_start_timestamp")).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n_trips"), F.sum(cents(F.col("trip_total"))).cast("double").alias("revenue"))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(_keyed_upsert(paths.result, ["pickup_area", "hour"], buckets))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(_keyed_upsert(paths.result))
     return _run(writer, paths.checkpoint, until_caught_up)
 
 
@@ -144,7 +143,7 @@ def pm10_latest_stream(spark: SparkSession, paths: StreamPaths, files_per_batch:
     r = read_stream(spark, paths.source, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        air.merge_readings(paths.result, batch)
+        air.merge_readings(paths.result, batch, f"{batch_id:012d}")
 
     return _run(r.writeStream.foreachBatch(write), paths.checkpoint, until_caught_up)
 
@@ -183,9 +182,9 @@ def read_appended_results(spark: SparkSession, path: str) -> DataFrame:
     return read_all(spark, path)
 
 
-def read_upserted_result(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stream's keyed result table."""
-    return read_merged(spark, path, "_bucket").drop("_batch")
+def read_upserted_result(spark: SparkSession, path: str, *key: str) -> DataFrame:
+    """The current row of each ``key`` in a stream's keyed result table."""
+    return read_merged(spark, path, key, ["_batch"]).drop("_batch")
 
 
 def _paths(spark: SparkSession, source: str, name: str) -> StreamPaths:
@@ -208,7 +207,7 @@ def run_stream_taxi_dollars_per_minute(spark, d):
 
     p = _paths(spark, table_path(d, TAXI_TRIPS), "stream-dollars-per-minute")
     dollars_per_minute_stream(spark, p)
-    return read_upserted_result(spark, p.result).select("taxi_id", "dollars_per_minute")
+    return read_upserted_result(spark, p.result, "taxi_id").select("taxi_id", "dollars_per_minute")
 
 
 def run_stream_area_hourly_trips(spark, d):
@@ -216,7 +215,7 @@ def run_stream_area_hourly_trips(spark, d):
 
     p = _paths(spark, table_path(d, TAXI_TRIPS), "stream-area-hourly")
     area_hourly_stream(spark, p)
-    return read_upserted_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
+    return read_upserted_result(spark, p.result, "pickup_area", "hour").select("pickup_area", "hour", "n_trips", "revenue")
 
 
 def run_stream_pm10_latest(spark, d):

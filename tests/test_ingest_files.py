@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tessera.sources.ingest import PM10_SCHEMA, read_answers_jsonl, read_pm10_csv, read_trips_jsonl, read_word_list
 
 HEADER = ",".join(f.name for f in PM10_SCHEMA.fields)
@@ -67,3 +69,16 @@ def test_word_list_with_both_line_endings(spark):
     _write(folder, "v.txt", ["nor", "it"], ending="\n")
     got = {r.word: r.n_lines for r in read_word_list(spark, folder).collect()}
     assert got == {"the": 2, "nor": 2, 'don"': 1, "with": 1, "it": 1}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_without_zone_keep_their_wall_clock(spark, tmp_path, zone):
+    # This hour does not exist in New York.
+    (tmp_path / "a.json").write_text('{"id": "1", "parent_id": "2", "score": "3", "creation_date": "2015-03-08T02:30:00.000"}\n')
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = read_answers_jsonl(spark, str(tmp_path)).table.select("creation_date").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.creation_date for r in rows] == [dt.datetime(2015, 3, 8, 2, 30)]

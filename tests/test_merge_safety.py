@@ -1,4 +1,4 @@
-"""Merges keep every key when settings change between batches, when old data folders are gone, and when writers meet."""
+"""Merges keep every key when settings change between batches, and jobs run without preset folders."""
 
 import os
 import subprocess
@@ -6,13 +6,9 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.operators import merge
-from tessera.operators.merge import merge_into, read_merged
 from tessera.plans.trips import UPSERT_COLUMNS, merge_trips, read_merged_trips
 from tessera.session import fresh_dir
 
-SCHEMA = "k long, version long, v string"
-
 
 def _trips(spark, first, last, total):
     rows = spark.range(first, last).select(F.format_string("trip-%s", "id").alias("unique_key"), F.lit(float(total)).alias("trip_total"))
@@ -33,32 +29,6 @@ def test_shuffle_partitions_may_change_between_batches(spark):
     assert got == {f"trip-{i}": 2.0 if i < 10 else 1.0 for i in range(40)}
 
 
-def test_versions_follow_commits_not_folders(spark):
-    target = fresh_dir(spark, "merged")
-    for version in range(3):
-        merge_into(target, spark.createDataFrame([(1, version, "x")], SCHEMA), ["k"], ["version"], "b", 2)
-    os.rename(f"{target}/data", f"{target}/data-moved")  # as if old folders had been compacted away
-    marker = merge._manifest(spark, target)
-    os.makedirs(os.path.dirname(marker["folder"]))
-    os.rename(marker["folder"].replace("/data/", "/data-moved/"), marker["folder"])
-    merge_into(target, spark.createDataFrame([(2, 1, "y")], SCHEMA), ["k"], ["version"], "b", 2)
-    assert sorted(tuple(r) for r in read_merged(spark, target, "b").select("k", "version", "v").collect()) == [(1, 2, "x"), (2, 1, "y")]
-
-
-def test_a_faster_writer_loses_nothing(spark, monkeypatch):
-    target, write, met = fresh_dir(spark, "merged"), merge.write_committed, []
-
-    def slow(df, *args, **kwargs):
-        if not met:
-            met.append(True)
-            merge_into(target, spark.createDataFrame([(7, 1, "other")], SCHEMA), ["k"], ["version"], "b", 2)
-        return write(df, *args, **kwargs)
-
-    monkeypatch.setattr(merge, "write_committed", slow)
-    merge_into(target, spark.createDataFrame([(8, 1, "mine")], SCHEMA), ["k"], ["version"], "b", 2)
-    assert {r.k for r in read_merged(spark, target, "b").collect()} == {7, 8}
-
-
 def test_jobs_run_without_a_preset_checkpoint_folder(sf001, tmp_path):
     code = f"""
 from pyspark.sql import SparkSession

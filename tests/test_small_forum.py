@@ -5,57 +5,51 @@ import pytest
 from tessera.plans import posts
 from tessera.sources.ingest import read_answers_jsonl, write_ingested
 
-LANGUAGES = ["scala", "python", "c++", "c", "java"]
+LANGUAGES = ["java", "python", "scala"]
 
 
 @pytest.fixture(scope="module")
 def questions(spark):
     return spark.createDataFrame([
-        (1, "Scala fun", "<p>python python hello hello world fun</p><code>val val val list list world hello print</code>", "c++"),
-        (2, "Fun", "<p>hello hello world fun</p><code>val val list list world world hello</code>", "c++|c"),
-        (3, "Scala, scala: fun!", "python hello world fun <code>val val val list world hello print</code>", "c++"),
-        (4, "Python", "python hello world fun <code>list world hello print</code>", "java"),
+        (501, "Sorting in Java", "<p>sort the list, sort it</p><code>list list list list sort</code>", "sorting"),
+        (502, "Python or Java?", "<p>which one is faster</p><code>run time run</code>", "performance"),
+        (503, "Regex in Python", "<p>match the line</p><pre><code>run match time match</code></pre>", "regex|python"),
+        (504, "Lists of lists", "<p>list in a list</p>", "scala"),
     ], "id long, title string, body string, tags string")
 
 
 @pytest.fixture(scope="module")
 def answers(spark):
     return spark.createDataFrame([
-        (1, 1, 11, 100), (2, 1, 12, 10), (3, 1, 14, 0), (4, 2, 11, 20), (5, 2, 12, 60), (6, 3, 12, 20), (7, 3, 13, 5), (8, 4, 13, 90),
+        (9001, 501, 71, 8), (9002, 501, 72, 15), (9003, 502, 71, 4), (9004, 502, 73, 30), (9005, 503, 72, 6), (9006, 504, 73, -2),
     ], "id long, parent_id long, owner_user_id long, score long")
 
 
 def test_language_popularity(questions):
     got = {r.language: r.n_questions for r in posts.language_popularity(questions, LANGUAGES).collect()}
-    assert got == {"c++": 3, "python": 3, "scala": 2, "c": 1, "java": 1}
+    assert got == {"java": 2, "python": 2, "scala": 1}
 
 
 def test_top_words_of_code_and_prose(spark, questions):
     stop = spark.createDataFrame([("the",)], "word string")
     found = {"code": [], "prose": []}
-    for r in posts.top_words_code_vs_prose(questions, stop, 5).orderBy("section", "rank").collect():
+    for r in posts.top_words_code_vs_prose(questions, stop, 3).orderBy("section", "rank").collect():
         found[r.section].append((r.word, r.n))
-    assert found == {
-        "code": [("val", 8), ("list", 6), ("world", 5), ("hello", 4), ("print", 3)],
-        "prose": [("fun", 7), ("hello", 6), ("python", 5), ("world", 4), ("scala", 3)],
-    }
+    assert found == {"code": [("list", 4), ("run", 3), ("match", 2)], "prose": [("in", 3), ("list", 3), ("java", 2)]}
 
 
 def test_top_experts(questions, answers):
     found = {}
     for r in posts.top_language_experts(questions, answers, LANGUAGES, 2).orderBy("language", "rank").collect():
         found.setdefault(r.language, []).append((r.user_id, r.total_score))
-    assert found == {
-        "scala": [(11, 100), (12, 30)], "c++": [(11, 120), (12, 90)], "python": [(11, 100), (13, 95)],
-        "java": [(13, 90)], "c": [(12, 60), (11, 20)],
-    }
+    assert found == {"java": [(73, 30), (72, 15)], "python": [(73, 30), (72, 6)], "scala": [(73, -2)]}
 
 
 def test_frequent_words_without_and_with_words(spark, questions):
     stop = spark.createDataFrame([("list",)], "word string")
     assert posts.approx_top_code_words(questions.limit(0), stop).count() == 0
     got = {r.word: r.est_n for r in posts.approx_top_code_words(questions, stop, k=4).collect()}
-    assert got == {"val": 8, "world": 5}
+    assert got == {"run": 3, "match": 2, "time": 2}
 
 
 def test_ingestion_report_counts_input_lines(spark, tmp_path):

@@ -66,7 +66,7 @@ def test_language_popularity_stream(spark, sf001):
 def test_dollars_per_minute_stream(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     p = _run_in_two_goes(spark, t, jobs.dollars_per_minute_stream)
-    got = jobs.read_upserted_result(spark, p.result).select("taxi_id", "dollars_per_minute")
+    got = jobs.read_upserted_result(spark, p.result, "taxi_id").select("taxi_id", "dollars_per_minute")
     want = trips.taxi_dollars_per_minute(t)
     g = {r.taxi_id: r.dollars_per_minute for r in got.collect()}
     w = {r.taxi_id: r.dollars_per_minute for r in want.collect()}
@@ -76,7 +76,7 @@ def test_dollars_per_minute_stream(spark, sf001):
 def test_area_hourly_stream(spark, sf001):
     t = read_table(spark, sf001, TAXI_TRIPS)
     p = _run_in_two_goes(spark, t, jobs.area_hourly_stream)
-    got = jobs.read_upserted_result(spark, p.result).select("pickup_area", "hour", "n_trips", "revenue")
+    got = jobs.read_upserted_result(spark, p.result, "pickup_area", "hour").select("pickup_area", "hour", "n_trips", "revenue")
     distinct_rows = t.dropDuplicates()
     want = distinct_rows.groupBy(
         F.col("pickup_community_area").alias("pickup_area"),
