@@ -13,22 +13,19 @@ METRES_PER_MILE = 1609.34
 EARTH_RADIUS_MILES = EARTH_RADIUS_M / METRES_PER_MILE
 
 
-def haversine_miles(lat: Column, lon: Column, lat0: float, lon0: float, angles: str = "degrees") -> Column:
-    """Great-circle miles from (lat0, lon0).
+def haversine_miles(lat: Column, lon: Column, lat0: Column | float, lon0: Column | float, angles: str = "degrees") -> Column:
+    """Great-circle miles from (lat0, lon0), a fixed point or two other columns.
 
     ``angles="degrees"`` converts degrees to radians first. ``angles="radians"``
     feeds the values to the trigonometry unconverted (the legacy behaviour).
     """
-    if angles == "degrees":
-        phi, lam = F.radians(lat), F.radians(lon)
-        phi0, lam0 = math.radians(lat0), math.radians(lon0)
-    elif angles == "radians":
-        phi, lam, phi0, lam0 = lat, lon, lat0, lon0
-    else:
+    if angles not in ("degrees", "radians"):
         raise ValueError(f"unknown angles {angles!r}; use degrees or radians")
-    a = F.pow(F.sin((phi - F.lit(phi0)) / 2), 2) + F.lit(math.cos(phi0)) * F.cos(phi) * F.pow(
-        F.sin((lam - F.lit(lam0)) / 2), 2
-    )
+    if angles == "degrees":
+        lat, lon = F.radians(lat), F.radians(lon)
+        lat0, lon0 = (F.radians(c) if isinstance(c, Column) else math.radians(c) for c in (lat0, lon0))
+    cos0 = F.cos(lat0) if isinstance(lat0, Column) else F.lit(math.cos(lat0))
+    a = F.pow(F.sin((lat - lat0) / 2), 2) + cos0 * F.cos(lat) * F.pow(F.sin((lon - lon0) / 2), 2)
     return F.lit(EARTH_RADIUS_MILES) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 

@@ -69,6 +69,12 @@ def mentioned_languages(text: Column, languages: Iterable[str]) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
+def tag_set(tags: Column) -> Column:
+    """The distinct tags of a pipe-separated list, trimmed, without empty ones; null for a null list."""
+    parts = F.transform(F.split(tags, r"\|"), lambda t: F.regexp_replace(t, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(parts, lambda t: t != ""))
+
+
 def code_spans(text: Column) -> Column:
     """Array of the contents of every code span, in order."""
     return F.regexp_extract_all(text, F.lit(CODE_SPAN), 1)

@@ -291,6 +291,60 @@ def pm10_nearest_sites(readings: DataFrame, lat: float = CENTRE[0], lon: float =
     )
 
 
+def pm10_site_correlation(readings: DataFrame) -> DataFrame:
+    """Every two sites that share an hour: shared hours, correlation and mean difference of their values, and their distance.
+
+    A site's value is the exact mean of its monitors' current readings of the hour. The correlation is null for a single shared hour, and where
+    either site's values are all equal. Only sites that measured in the same hour meet, and the pairs are summed up before they are shuffled.
+    """
+    name = F.concat_ws("-", *SITE)
+    usable = pm10_latest_readings(readings).where(is_number(F.col("sample_measurement")))
+    exact = (F.sum(F.col("sample_measurement").cast(EXACT_SUM)) / F.count("*")).cast("double")
+    hourly = usable.groupBy(name.alias("site"), "date_gmt", "time_gmt").agg(exact.alias("value"))
+    a, b = (hourly.select("date_gmt", "time_gmt", F.col("site").alias(f"site_{s}"), F.col("value").alias(f"value_{s}")) for s in "ab")
+    varied = (F.min("value_a") < F.max("value_a")) & (F.min("value_b") < F.max("value_b"))
+    # Spark's own coefficient fails for values that are all equal.
+    coefficient = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
+    pairs = a.join(b, ["date_gmt", "time_gmt"]).where("site_a < site_b").groupBy("site_a", "site_b").agg(
+        F.count("*").alias("n_hours"), F.when(varied, coefficient).alias("correlation"),
+        F.avg(F.col("value_a") - F.col("value_b")).alias("mean_difference"),
+    )
+    places = _site_positions(readings).select(name.alias("site"), "latitude", "longitude")
+    for s in "ab":
+        pairs = pairs.join(places.toDF(f"site_{s}", f"lat_{s}", f"lon_{s}"), f"site_{s}", "left")
+    miles = haversine_miles(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    return pairs.select("site_a", "site_b", "n_hours", "correlation", "mean_difference", miles.alias("distance_miles"))
+
+
+# PM10 concentrations and the air quality index over each range, both ends included.
+AQI_RANGES = ((0, 54, 0, 50), (55, 154, 51, 100), (155, 254, 101, 150), (255, 354, 151, 200), (355, 424, 201, 300), (425, 604, 301, 500))
+
+
+def air_quality_index(concentration: str) -> Column:
+    """The index of a column of whole concentrations: linear within each range, rounded; 0 below all ranges, 500 above them."""
+    cases = [
+        # Twice the exact value plus one, halved, rounds without floating point.
+        f"WHEN {concentration} <= {high} THEN {index} + (2 * ({concentration} - {low}) * {top - index} + {high - low}) div {2 * (high - low)}"
+        for low, high, index, top in AQI_RANGES
+    ]
+    return F.expr(f"CAST(CASE WHEN {concentration} < 0 THEN 0 {' '.join(cases)} ELSE 500 END AS INT)")
+
+
+def pm10_county_daily_aqi(readings: DataFrame) -> DataFrame:
+    """Per county and local day: the highest index among its sites, the site that has it (the least of equal ones), and the sites with a reading.
+
+    A site's concentration is the exact mean of its current readings of the day, cut to a whole number.
+    """
+    usable = pm10_latest_readings(readings).where(is_number(F.col("sample_measurement")))
+    daily = usable.groupBy(*SITE, F.col("date_local").alias("day")).agg(
+        F.sum(F.col("sample_measurement").cast(EXACT_SUM)).alias("total"), F.count("*").alias("n")
+    )
+    indexed = daily.withColumn("mean", F.expr("total div n")).withColumn("aqi", air_quality_index("mean"))
+    worst = F.min(F.struct((-F.col("aqi")).alias("below"), "site_num")).alias("worst")
+    county = indexed.groupBy("state_code", "county_code", "day").agg(worst, F.count("*").alias("n_sites"))
+    return county.select("state_code", "county_code", "day", (-F.col("worst.below")).alias("aqi"), "worst.site_num", "n_sites")
+
+
 def pm10_sites_within_radius(
     readings: DataFrame, lat: float = CENTRE[0], lon: float = CENTRE[1], radius_miles: float = RADIUS_MILES
 ) -> DataFrame:
@@ -419,6 +473,14 @@ def run_pm10_nearest_sites(spark, d):
     return pm10_nearest_sites(_r(spark, d))
 
 
+def run_pm10_site_correlation(spark, d):
+    return pm10_site_correlation(_r(spark, d))
+
+
+def run_pm10_county_daily_aqi(spark, d):
+    return pm10_county_daily_aqi(_r(spark, d))
+
+
 def run_pm10_sites_within_radius(spark, d):
     return pm10_sites_within_radius(_r(spark, d))
 

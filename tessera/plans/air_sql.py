@@ -161,3 +161,31 @@ SELECT state_code, county_code, site_num, parameter_code, poc, date_gmt, time_gm
 FROM ({_LATEST}) l
 """
 PM10_UPSERT_CORRECTIONS = f"SELECT * EXCLUDE (n_versions) FROM ({_LATEST}) l"
+_HOURLY = f"""
+SELECT concat_ws('-', state_code, county_code, site_num) AS site, date_gmt, time_gmt, avg(sample_measurement) AS v
+FROM ({_LATEST}) l WHERE sample_measurement IS NOT NULL AND NOT isnan(sample_measurement) GROUP BY 1, 2, 3
+"""
+_PLACES = """
+SELECT concat_ws('-', state_code, county_code, site_num) AS site, min({'la': latitude, 'lo': longitude}) AS p FROM pm10_hourly
+WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude) GROUP BY 1
+"""
+PM10_SITE_CORRELATION = f"""
+WITH h AS ({_HOURLY}), p AS ({_PLACES}),
+s AS (SELECT a.site AS site_a, b.site AS site_b, count(*)::BIGINT AS n_hours,
+             CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation, avg(a.v - b.v) AS mean_difference
+      FROM h a JOIN h b ON a.date_gmt = b.date_gmt AND a.time_gmt = b.time_gmt AND a.site < b.site GROUP BY 1, 2)
+SELECT site_a, site_b, n_hours, correlation, mean_difference,
+       {_R_MILES} * 2 * asin(least(1, sqrt(pow(sin(radians(a.p.la - b.p.la) / 2), 2)
+         + cos(radians(a.p.la)) * cos(radians(b.p.la)) * pow(sin(radians(a.p.lo - b.p.lo) / 2), 2)))) AS distance_miles
+FROM s LEFT JOIN p a ON a.site = site_a LEFT JOIN p b ON b.site = site_b
+"""
+PM10_COUNTY_DAILY_AQI = f"""
+WITH d AS (SELECT state_code, county_code, site_num, date_local AS day,
+                  greatest(trunc(sum(sample_measurement::DECIMAL(18, 6)) / count(*)), 0) AS c
+           FROM ({_LATEST}) l WHERE sample_measurement IS NOT NULL AND NOT isnan(sample_measurement) GROUP BY 1, 2, 3, 4),
+i AS (SELECT *, round(CASE WHEN c <= 54 THEN c * 50 / 54 WHEN c <= 154 THEN 51 + (c - 55) * 49 / 99 WHEN c <= 254 THEN 101 + (c - 155) * 49 / 99
+                           WHEN c <= 354 THEN 151 + (c - 255) * 49 / 99 WHEN c <= 424 THEN 201 + (c - 355) * 99 / 69
+                           WHEN c <= 604 THEN 301 + (c - 425) * 199 / 179 ELSE 500 END)::INT AS aqi FROM d)
+SELECT state_code, county_code, day, max(aqi) AS aqi, arg_min(site_num, (-aqi, site_num)) AS site_num, count(*)::BIGINT AS n_sites
+FROM i GROUP BY 1, 2, 3
+"""

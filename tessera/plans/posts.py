@@ -117,11 +117,9 @@ def language_popularity_by_year(questions: DataFrame, languages: Sequence[str] =
 
 def tag_counts(questions: DataFrame) -> DataFrame:
     """Questions carrying each tag; tags trimmed, empty parts ignored, repeats in a row counted once."""
-    parts = F.transform(F.split(F.col("tags"), r"\|"), lambda t: F.regexp_replace(t, r"^\s+|\s+$", ""))
-    tags = F.array_distinct(F.filter(parts, lambda t: t != ""))
     return (
         questions.where(F.col("tags").isNotNull())
-        .select(F.explode(tags).alias("tag"))
+        .select(F.explode(T.tag_set(F.col("tags"))).alias("tag"))
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("n_questions"))
     )
@@ -149,6 +147,21 @@ def prose_word_counts(questions: DataFrame, stopwords: DataFrame, mode: str = "c
     return drop_stopwords(_count_words(prose, "prose"), stopwords)
 
 
+def word_sequence_counts(questions: DataFrame, length: int = 3) -> DataFrame:
+    """How often each run of ``length`` consecutive words occurs in prose, and in how many questions.
+
+    Sorting a question's own sequences marks the first of equal ones, so occurrences and questions come from one aggregate.
+    """
+    words = _question_texts(questions).select(T.words(T.prose_text(F.col("text"), "clean")).alias("words")).where(F.size("words") >= length)
+    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    runs = words.select(F.array_sort(F.transform(starts, lambda i: F.array_join(F.slice("words", i, length), " "))).alias("runs"))
+    before = F.concat(F.array(F.lit("")), F.slice("runs", 1, F.size("runs") - 1))
+    marked = runs.select("runs", before.alias("before")).select(F.explode(F.arrays_zip("runs", "before")).alias("run"))
+    return marked.groupBy(F.col("run.runs").alias("sequence")).agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("run.runs") != F.col("run.before"), 1)).alias("n_questions")
+    )
+
+
 def top_words_code_vs_prose(questions: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
     """The k commonest words of code and of clean prose, from one scan of the questions."""
     texts = _question_texts(questions)
@@ -471,6 +484,10 @@ def run_prose_word_counts_draft(spark, d):
     return prose_word_counts(_q(spark, d), _s(spark, d), "draft")
 
 
+def run_word_sequence_counts(spark, d):
+    return word_sequence_counts(_q(spark, d))
+
+
 def run_top_words_code_vs_prose(spark, d):
     return top_words_code_vs_prose(_q(spark, d), _s(spark, d))
 

@@ -146,3 +146,8 @@ STREAM_LANGUAGE_POPULARITY = LANGUAGE_POPULARITY
 TOP_WORDS = f"""
 SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank, word, n FROM ({CODE_WORD_COUNTS}) c
 """
+WORD_SEQUENCE_COUNTS = f"""
+WITH w AS (SELECT id, regexp_extract_all({_PROSE_CLEAN}, '[A-Za-z0-9_'']+') AS w FROM ({_TEXT}) x),
+s AS (SELECT id, unnest(list_transform(range(1, len(w) - 1), lambda i: w[i] || ' ' || w[i + 1] || ' ' || w[i + 2])) AS sequence FROM w)
+SELECT sequence, count(*)::BIGINT AS n, count(DISTINCT id)::BIGINT AS n_questions FROM s GROUP BY sequence
+"""

@@ -23,6 +23,7 @@ from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
 from tessera.operators.merge import compact, read_merged
 from tessera.operators.ranking import SLICE, join_null_safe, rank_within, rows_of_groups, slice_in_order, top_k, with_previous
+from tessera.session import checkpointed
 from tessera.sources.commits import write_committed
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
 
@@ -351,6 +352,27 @@ def taxi_hourly_demand(trips: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_trips"), _exact_sum("trip_total").alias("revenue"))
 
 
+def taxi_demand_forecast(trips: DataFrame, days: int = 7, weeks: int = 4) -> DataFrame:
+    """Expected trips of every area and hour of the ``days`` days after the data: the mean of that weekday's last ``weeks`` dates.
+
+    The last dates are whole weeks, so they hold each weekday equally often, and an hour without trips is 0 by being absent from the sums. The
+    calendar has every area for every hour, quiet ones included.
+    """
+    demand = checkpointed(taxi_hourly_demand(trips).where(F.col("pickup_area").isNotNull()).select("pickup_area", "hour", "n_trips"))
+    last = demand.agg(F.max(F.to_date("hour")).alias("day")).first().day
+    if last is None:
+        return demand.select("pickup_area", "hour", F.col("n_trips").cast("double").alias("expected_trips"))
+    age = F.datediff(F.lit(last), F.to_date("hour"))
+    past = demand.where(age < 7 * weeks).groupBy("pickup_area", (age % 7).alias("age"), F.hour("hour").alias("clock")).agg(F.sum("n_trips").alias("n"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    calendar = demand.select("pickup_area").distinct().select("pickup_area", ahead).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("clock"))
+    calendar = calendar.withColumn("age", (7 - F.col("ahead") % 7) % 7)
+    hour = F.timestamp_add("HOUR", F.col("ahead") * 24 + F.col("clock"), F.lit(last).cast("timestamp_ntz"))
+    return calendar.join(past, ["pickup_area", "age", "clock"], "left").select(
+        "pickup_area", hour.alias("hour"), (F.coalesce("n", F.lit(0)) / weeks).alias("expected_trips")
+    )
+
+
 def taxi_company_stats(trips: DataFrame) -> DataFrame:
     """Per company: taxis, trips, revenue, tip share and earnings per minute."""
     t = taxi_trips_latest(trips, "taxi_id", "trip_seconds", "fare", "tips", "trip_total", "company")
@@ -426,6 +448,27 @@ def taxi_idle_gaps(trips: DataFrame) -> DataFrame:
     )
 
 
+def taxi_repositioning(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Moves from each dropoff area to the taxi's next pickup area at most ``gap_hours`` later: count, share of the area's moves, mean wait.
+
+    Trips are paired first, so a trip without an area is never skipped over; overlapping trips wait 0 seconds.
+    """
+    ordered = taxi_trips_latest(trips, *_TRIP_ORDER, "taxi_id", "pickup_community_area", "dropoff_community_area").select(
+        "taxi_id", *_TRIP_ORDER, "pickup_community_area", "dropoff_community_area",
+        epoch_seconds(F.col("trip_start_timestamp")).alias("start_s"), epoch_seconds(F.col("trip_end_timestamp")).alias("end_s"),
+    )
+    paired = with_previous(ordered, ["taxi_id"], list(_TRIP_ORDER), ["end_s", "dropoff_community_area"])
+    wait = F.col("start_s") - F.col("prev_end_s")
+    moves = paired.where(wait <= int(round(gap_hours * 3600))).select(
+        F.col("prev_dropoff_community_area").alias("from_area"), F.col("pickup_community_area").alias("to_area"), F.greatest(wait, F.lit(0)).alias("wait")
+    )
+    counts = moves.where("from_area is not null and to_area is not null").groupBy("from_area", "to_area").agg(
+        F.count("*").alias("n_moves"), F.avg("wait").alias("mean_wait_s")
+    )
+    share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_area"))
+    return counts.select("from_area", "to_area", "n_moves", share.alias("share"), "mean_wait_s")
+
+
 def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
     """Each taxi's trips split into shifts wherever the next start exceeds the latest end so far by
     more than ``gap_hours``.
@@ -533,6 +576,14 @@ def run_taxi_hourly_demand(spark, d):
     return taxi_hourly_demand(_t(spark, d))
 
 
+def run_taxi_demand_forecast(spark, d):
+    return taxi_demand_forecast(_t(spark, d))
+
+
+def run_taxi_repositioning(spark, d):
+    return taxi_repositioning(_t(spark, d))
+
+
 def run_taxi_company_stats(spark, d):
     return taxi_company_stats(_t(spark, d))
 

@@ -216,3 +216,20 @@ WHERE trip_end_timestamp < trip_start_timestamp OR trip_total >= 1000 OR pickup_
 TAXI_TRIPS_UPSERT = f"""
 SELECT unique_key, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_total, tips FROM ({_LATEST}) l
 """
+TAXI_DEMAND_FORECAST = f"""
+WITH h AS (SELECT * FROM ({TAXI_HOURLY_DEMAND}) x WHERE pickup_area IS NOT NULL), d AS (SELECT max(hour::DATE) AS d FROM h),
+f AS (SELECT a.pickup_area, d.d + i.i::INT AS day, i.i, c.c
+      FROM (SELECT DISTINCT pickup_area FROM h) a, d, range(1, 8) i(i), range(24) c(c))
+SELECT f.pickup_area, f.day::TIMESTAMP + to_hours(f.c) AS hour, coalesce(sum(h.n_trips), 0) / 4 AS expected_trips
+FROM f LEFT JOIN h ON h.pickup_area = f.pickup_area AND hour(h.hour) = f.c AND h.hour::DATE IN (f.day - 7, f.day - 14, f.day - 21, f.day - 28)
+GROUP BY 1, 2
+"""
+TAXI_REPOSITIONING = f"""
+WITH o AS (SELECT pickup_community_area AS to_area, trip_start_timestamp AS s,
+                  lag(dropoff_community_area) OVER w AS from_area, lag(trip_end_timestamp) OVER w AS e
+           FROM ({_LATEST}) l WINDOW w AS (PARTITION BY taxi_id ORDER BY trip_start_timestamp, trip_end_timestamp, unique_key)),
+m AS (SELECT from_area, to_area, greatest(epoch(s) - epoch(e), 0) AS wait FROM o
+      WHERE from_area IS NOT NULL AND to_area IS NOT NULL AND epoch(s) - epoch(e) <= 21600)
+SELECT from_area, to_area, count(*)::BIGINT AS n_moves, count(*) / sum(count(*)) OVER (PARTITION BY from_area) AS share, avg(wait) AS mean_wait_s
+FROM m GROUP BY 1, 2
+"""
