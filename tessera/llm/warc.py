@@ -1,8 +1,8 @@
 """WARC archives of web pages: a deterministic sharded writer and a reader.
 
-Pages are range-partitioned and sorted by id. Each task writes gzip members, one per record, and
-starts a new file when the compressed size reaches the limit. Record ids, digests and lengths are made
-anew from the page, so the same pages and partitioning give the same bytes. Files are written under temporary
+Pages are dealt out by ranges of ids, whose bounds follow from the ids alone, and sorted. Each range is written as gzip members, one per record, with
+a new file whenever the compressed size reaches the limit. Record ids, digests and lengths are made
+anew from the page, so the same pages give the same files. Files are written under temporary
 names; the list of files of the successful attempts is stored first, then each file takes its final
 name, and the manifest lists it. Both steps can be repeated after a lost executor.
 
@@ -15,13 +15,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,19 @@ def first_copies(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return rows.join(first, "digest").where("refers_to is not null and not page_id <=> refers_to").distinct()
 
 
+def id_ranges(ids: DataFrame, pages_each: int, most: int = 50_000) -> np.ndarray:
+    """Lower bounds of ranges of page_id that hold about ``pages_each`` pages, or as many more as ``most`` ranges need.
+
+    The bounds come from the ids whose hash falls into a small share of all hashes, about 40 for each range. So they depend on the ids alone, not on how the
+    table is stored or read.
+    """
+    pages = ids.count()
+    ranges = min(most, math.ceil(pages / pages_each))
+    sample = ids.where(F.pmod(F.xxhash64("page_id"), F.lit(max(1, pages // (40 * max(1, ranges))))) == 0)
+    found = np.sort(np.array([r.page_id for r in sample.where("page_id is not null").toLocalIterator()], dtype=np.int64))
+    return np.unique(found[np.arange(1, ranges) * len(found) // max(1, ranges)]) if len(found) else found
+
+
 class _Archive:
     """One archive file under its temporary name."""
 
@@ -107,9 +122,12 @@ def write_warc(
     file_bytes: int = 1_000_000_000,
     min_revisit_bytes: int = 100,
     date: str = "1970-01-01T00:00:00Z",
+    pages_each: int = 2_000,
 ) -> DataFrame:
     """Write one record per page and return the manifest of archive files.
 
+    The same pages give the same files, name by name and byte by byte. Each range of about ``pages_each`` ids has files of its own.
+
     A null html is an empty payload; a null url leaves out the target header. Copies of the first
     page's own row are responses like it. An empty table gives an empty manifest.
     """
@@ -117,22 +135,23 @@ def write_warc(
     schema = pa.schema([("name", pa.string()), ("temporary", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done, out = TaskContext.get().partitionId(), [], None
+        done, out, part, files = [], None, None, 0
         earlier: dict[tuple[int | None, str], int] = {}  # first copies of the current page's payloads
         for batch in batches:
-            for page_id, is_page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for here, page_id, is_page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if not is_page:
                     if earlier and next(iter(earlier))[0] != page_id:
                         earlier.clear()
                     earlier[page_id, digest] = refers_to
                     continue
+                if here != part or (out and out.bytes >= file_bytes):
+                    if out:
+                        done.append(out.close())
+                    part, files, out = here, files + 1 if here == part else 0, None
                 payload = (html or "").encode()
                 refers_to = earlier.get((page_id, hashlib.sha256(payload).hexdigest())) if earlier else None
-                out = out or _Archive(folder, part, len(done))
+                out = out or _Archive(folder, part, files)
                 out.add(record_bytes(page_id, url, payload, refers_to, date))
-                if out.bytes >= file_bytes:
-                    done.append(out.close())
-                    out = None
         if out:
             done.append(out.close())
         yield pa.RecordBatch.from_pylist(done, schema=schema)
@@ -151,8 +170,14 @@ def write_warc(
     # What a page refers to travels as a row of its own that sorts just before the page, so payloads are shuffled once.
     copies = first_copies(rows, min_revisit_bytes).withColumn("is_page", F.lit(False))
     both = rows.withColumn("is_page", F.lit(True)).unionByName(copies, allowMissingColumns=True)
-    ordered = both.select("page_id", "is_page", "url", "html", "digest", "refers_to").repartitionByRange("page_id")
-    ordered = ordered.sortWithinPartitions("page_id", "is_page", "url", "html")
+    bounds = id_ranges(rows.select("page_id"), pages_each)
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids, side="right"))
+
+    placed = both.select(range_of(F.coalesce("page_id", F.lit(-(1 << 63)))).alias("part"), "page_id", "is_page", "url", "html", "digest", "refers_to")
+    ordered = placed.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("part", "page_id", "is_page", "url", "html")
     ordered.mapInArrow(write, FILES).write.parquet(f"{folder}/written")
     written = spark.read.schema(FILES).parquet(f"{folder}/written")
     written.mapInArrow(take_final_name, FILES).drop("temporary").write.parquet(f"{folder}/manifest")

@@ -30,6 +30,18 @@ def test_archives_survive_a_round_trip(spark):
         assert archive.readline() == b"WARC/1.1\r\n"
 
 
+def test_equal_pages_give_equal_archives(spark):
+    rows = [(i * i, f"http://a/{i}", None if i % 50 == 0 else f"<p>{i % 7}</p>" * 40) for i in range(3000)] + [(None, "http://b/", "x"), (None, None, None)]
+    pages, written = spark.createDataFrame(rows, "page_id long, url string, html string"), []
+    for parts in (1, 7):
+        folder = fresh_dir(spark, "warc")
+        manifest = write_warc(pages.repartition(parts), folder, file_bytes=60_000, pages_each=500).orderBy("name").collect()
+        written.append({r["name"]: open(f"{folder}/{r['name']}", "rb").read() for r in manifest})
+    assert written[0] == written[1] and 6 <= len(written[0]) < 30
+    got = read_warc(spark.createDataFrame(manifest), folder).where("page_id is not null").count()
+    assert got == 3000
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     folder = fresh_dir(spark, "warc")
