@@ -6,7 +6,7 @@ each rule host the sweep takes over the stack of nested rules that are active th
 domains above it. A URL needs only the latest stack before it, since every rule host whose interval holds the
 URL's key also holds all keys between the two.
 
-The URLs are dealt evenly over many sweeps whatever their hosts, and every sweep gets all rule hosts.
+The sorted rows are cut into slices of about equal size, also within a common host, and each slice starts with the last stack of the slices before it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import ascii_lower
+from tessera.operators.ranking import SLICE, slice_in_order
 from tessera.sources.tables import read_table
 
 SITE_RULES = [
@@ -68,18 +69,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the verdict is ``default``. A null URL, or one without ``://``, has an empty host and path and fits no rule.
     Repeated rows are judged alike; no row is dropped. Other columns are not read.
     """
-    sweeps = 8 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     host = host_of(F.col("url"))
     urls = pages.select("page_id", F.col("url").cast("string").alias("url")).select(
-        (F.monotonically_increasing_id() % sweeps).alias("sweep"), host_key(host).alias("key"), F.lit(True).alias("is_url"),
-        "page_id", "url", host.alias("host"), path_of(F.col("url")).alias("path"),
+        host_key(host).alias("key"), F.lit(True).alias("is_url"), "page_id", "url", host.alias("host"), path_of(F.col("url")).alias("path"),
     )
-    nodes = rule_stacks(rules).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sweeps - 1).cast("long"))).alias("sweep"), F.col("node").alias("key"),
-        F.lit(False).alias("is_url"), "stack",
-    )
-    in_order = Window.partitionBy("sweep").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
-    swept = urls.unionByName(nodes, allowMissingColumns=True).withColumn("stack", F.last("stack", ignorenulls=True).over(in_order))
+    nodes = rule_stacks(rules).select(F.col("node").alias("key"), F.lit(False).alias("is_url"), "stack")
+    sliced = slice_in_order(urls.unionByName(nodes, allowMissingColumns=True), [], ["key", "is_url", "page_id"])
+    # One row per slice: the stack that is active at its start.
+    ends = sliced.groupBy(SLICE).agg(F.max_by("stack", F.when(~F.col("is_url"), F.col("key"))).alias("end"))
+    before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(SLICE, F.last("end", ignorenulls=True).over(before).alias("carried"))
+    in_order = Window.partitionBy(SLICE).orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
+    swept = sliced.withColumn("stack", F.last("stack", ignorenulls=True).over(in_order)).join(carried, SLICE).withColumn("stack", F.coalesce("stack", "carried"))
     fits = F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"]) & F.startswith(F.col("path"), r["path"]))
     return swept.where("is_url").withColumn("best", F.array_max(fits)).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),

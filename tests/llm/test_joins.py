@@ -66,6 +66,26 @@ def test_url_rules(spark):
         assert (r.host, r.path, r.rule, r.verdict) == (host.lower(), path, best[1], best[2])
 
 
+def test_no_urls_and_no_rules(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/es/"), (2, None)], "page_id long, url string")
+    rules = rules_table(spark, SITE_RULES)
+    assert judge_urls(pages.where("false"), rules).count() == 0
+    assert [(r.rule, r.verdict) for r in judge_urls(pages, rules.where("false"), default="block").collect()] == [(None, "block")] * 2
+
+
+def test_many_rules_and_a_common_host(spark):
+    rng = random.Random(6)
+    hosts = [".".join(rng.choice("abcd") for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    rules = {(rng.choice(hosts), "/" + "x" * rng.randint(0, 3)): rng.choice(["allow", "block"]) for _ in range(120)}
+    urls = [(i, f"http://{rng.choice(hosts) if i % 3 else 'a.b'}/{'x' * rng.randint(0, 4)}") for i in range(900)]
+    table = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    for r in judge_urls(spark.createDataFrame(urls, "page_id long, url string"), table).collect():
+        fits = [(len(h + p), h, p) for h, p in rules if ("." + r.host).endswith("." + h) and r.path.startswith(p)]
+        best = max(fits, default=None, key=lambda f: f[0])
+        assert (r.rule is None) == (best is None) and (best is None or len(r.rule) == best[0])
+        assert r.verdict in {rules[f[1:]] for f in fits if f[0] == best[0]} if fits else r.verdict == "allow"
+
+
 def test_similar_documents(spark):
     rng = random.Random(9)
     base = prose(1, 120).split()
