@@ -44,7 +44,8 @@ def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     A window with a word that no document has cannot occur and is left out.
     """
     places = windows.select("words", "items", F.posexplode("words").alias("offset", "word"))
-    counts = _document_words(docs).join(places.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("n"))
+    # Counted before the join, so that a very common word is one row for each task.
+    counts = _document_words(docs).groupBy("word").agg(F.count("*").alias("n"))
     rarest = places.join(counts, "word", "left").groupBy("words", "items").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest"))
     return rarest.where("rarest.n > 0").select(
         "rarest.word", "rarest.offset", F.size("words").alias("length"), F.array_join("words", " ").alias("window"), "items"
