@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
 from tessera.sources.tables import read_table
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -51,73 +53,88 @@ class SentenceModel:
         return float(-np.expm1(-clean)), found
 
 
-def telling_words(texts: list[str], labels: np.ndarray, evidence: float = 20.0) -> list[str]:
-    """Words whose spread over toxic and clean texts is not chance: a log-likelihood ratio of at least ``evidence``.
+def telling_words(texts: DataFrame, documents: int, toxic: int, evidence: float = 20.0) -> list[str]:
+    """Words whose spread over toxic and clean ``texts`` (text, toxic) is not chance: a log-likelihood ratio of at least ``evidence``.
 
-    Without this choice a model with a weight for every word learns toxic documents by heart from their rare words.
+    Without this choice a model with a weight for every word learns toxic documents by heart from their rare words. Only the chosen words are collected.
     """
-    both, toxic = Counter(), Counter()
-    for text, label in zip(texts, labels):
-        words = set(_WORD.findall((text or "").lower()))
-        both.update(words)
-        if label:
-            toxic.update(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both, bad = Counter(), Counter()
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = set(_WORD.findall((text or "").lower()))
+                both.update(words)
+                if label:
+                    bad.update(words)
+            columns = [pa.array(both.keys(), pa.string()), pa.array(both.values(), pa.int64()), pa.array([bad[w] for w in both], pa.int64())]
+            yield pa.record_batch(columns, names=["word", "n", "k"])
+
+    counts = texts.select("text", "toxic").mapInArrow(count, "word string, n long, k long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    n, k, share = F.col("n"), F.col("k"), toxic / documents
+    clean = F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0)
     # A word of clean texts only, or of very few, cannot reach the evidence for toxicity.
-    names = sorted(w for w, k in toxic.items() if k > 1)
-    n, k = np.array([both[w] for w in names], dtype=float), np.array([toxic[w] for w in names], dtype=float)
-    share = labels.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * (np.where(k > 0, k * np.log(k / (n * share)), 0) + np.where(n > k, (n - k) * np.log((n - k) / (n * (1 - share))), 0))
-    return [w for w, r in zip(names, ratio) if r >= evidence]
+    found = counts.where("k > 1").where(2 * (k * F.log(k / (n * share)) + clean) >= evidence)
+    return sorted(r.word for r in found.select("word").collect())
 
 
-def fit(texts: list[str], labels: np.ndarray, bias: float = -9.0, steps: int = 300, decay: float = 1e-5) -> SentenceModel:
+def fit(labels: np.ndarray, owner: np.ndarray, words: list[list[int]], known: list[str], bias: float = -9.0, steps: int = 300, decay: float = 1e-5) -> SentenceModel:
     """Noisy-or likelihood of the document labels, maximised with Adam over all sentences at once.
 
-    ``bias`` is the log odds without telling words. Only sentences that have some take part, each with what it adds to that.
-    Without documents of both labels every score is near zero.
+    ``bias`` is the log odds without telling words. Only sentences that have some take part: ``owner`` holds the document of each and ``words``
+    the numbers of its words in ``known``.
     """
-    labels = np.asarray(labels).astype(int)
-    known = {w: i for i, w in enumerate(telling_words(texts, labels))} if 0 < labels.sum() < len(labels) else {}
-    texts_of, pairs = [], []
-    for i, text in enumerate(texts):
-        for _, _, words in sentence_words(text):
-            if telling := known.keys() & words:
-                pairs += [(len(texts_of), known[w]) for w in telling]
-                texts_of.append(i)
-    owner = np.array(texts_of, dtype=np.int64)
-    if not pairs:
+    if not words:
         return SentenceModel(bias, {})
-    sentence, word = np.array(pairs, dtype=np.int64).T
+    word, sentence = np.concatenate(words).astype(np.int64), np.repeat(np.arange(len(words)), [len(w) for w in words])
     theta, m, v = np.zeros(len(known)), np.zeros(len(known)), np.zeros(len(known))
     toxic, calm = labels[owner] == 1, np.logaddexp(0, bias)
     for step in range(1, steps + 1):
         z = bias + np.bincount(sentence, weights=theta[word], minlength=len(owner))
         p = np.where(z >= bias, 1 / (1 + np.exp(-z)), 0)
-        clean = calm + np.bincount(owner, weights=np.maximum(np.logaddexp(0, z) - calm, 0), minlength=len(texts))[owner]
+        clean = calm + np.bincount(owner, weights=np.maximum(np.logaddexp(0, z) - calm, 0), minlength=len(labels))[owner]
         # For a toxic document the pull of a sentence is its share of the blame.
         pull = np.where(toxic, -p / np.maximum(np.expm1(clean), 1e-9), p)
-        grad = np.bincount(word, weights=pull[sentence], minlength=len(known)) / len(texts) + decay * theta
+        grad = np.bincount(word, weights=pull[sentence], minlength=len(known)) / len(labels) + decay * theta
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
         theta -= 0.3 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    return SentenceModel(bias, {w: float(theta[i]) for w, i in known.items()})
+    return SentenceModel(bias, dict(zip(known, theta.tolist())))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> SentenceModel:
     """Fit on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has doc_id and toxic; null labels, null ids and repeated rows of a label are left out. Equal texts count once.
+    ``labels`` has doc_id and toxic; null labels, null ids and repeated rows of a label are left out. Equal texts count once, as toxic if any of them is.
+    Without documents of both labels every score is near zero. No text leaves the tasks, only the telling words of its sentences.
     """
     labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").limit(max_documents).toPandas().drop_duplicates("text")
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    texts = checkpointed(texts.select(F.xxhash64("doc_id", "text").alias("number"), "text", "toxic"))
+    known_labels = {r.number: r.toxic for r in texts.select("number", "toxic").collect()}
+    toxic = sum(known_labels.values())
+    known = telling_words(texts, len(known_labels), toxic) if 0 < toxic < len(known_labels) else []
+    numbers = {w: i for i, w in enumerate(known)}
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (number, sorted(numbers[w] for w in numbers.keys() & words))
+                for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for _, _, words in sentence_words(text)
+            ]
+            found = [f for f in found if f[1]]
+            yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(pa.int32()))], names=["number", "words"])
+
+    sentences = sorted(texts.select("number", "text").mapInArrow(telling, "number long, words array<int>").collect()) if known else []
+    place = {number: i for i, number in enumerate(sorted(known_labels))}
+    owner = np.array([place[s.number] for s in sentences], dtype=np.int64)
+    return fit(np.array([known_labels[n] for n in place]), owner, [s.words for s in sentences], known)
 
 
 def toxicity_of(model: SentenceModel, threshold: float = 0.5) -> Callable[[Column | str], Column]:
     """A function of a text column that returns its score and the sentences at or over ``threshold``.
 
-    A null or empty text has no sentences and scores 0.
+    A null or empty text has no sentences and scores 0. Equal texts have equal scores, however often they occur.
     """
 
     @F.pandas_udf(VERDICT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.divergence import js_distances, language_references, quality_verdict, repeated_lines, repeated_words
 from tessera.llm.language_id import identify, language_prototypes, run_language_id
-from tessera.llm.toxicity import fit, run_toxicity, toxicity_of, train
+from tessera.llm.toxicity import run_toxicity, toxicity_of, train
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -91,17 +91,17 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
 def test_the_offending_sentence_is_found(spark):
     # Invented insults stand for toxic words.
     texts = [prose(i, 60) + (" You utter zorgblat." if i % 4 == 0 else "") for i in range(80)]
-    model = fit(texts, np.array([i % 4 == 0 for i in range(80)]))
+    model = train(documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int"))
     new = ["A calm start. What a Zorgblat you are! The end.", prose(500, 3000), None, ""]
     got = documents(spark, new).select("doc_id", toxicity_of(model)("text").alias("t")).orderBy("doc_id").collect()
     assert got[0].t.score >= 0.5 and [new[0][s.start : s.start + s.length].strip() for s in got[0].t.sentences] == ["What a Zorgblat you are!"]
     assert all(r.t.score < 0.5 and not r.t.sentences for r in got[1:])
 
 
-def test_long_clean_texts_stay_clean():
+def test_long_clean_texts_stay_clean(spark):
     # Invented insults stand for toxic words.
     texts = [prose(i, 60) + (" You utter zorgblat." if i % 4 == 0 else "") for i in range(80)]
-    model = fit(texts, np.array([i % 4 == 0 for i in range(80)]))
+    model = train(documents(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int"))
     assert model.document("A calm day. " * 20_000, 0.5)[0] < 0.01
     assert model.document("A calm day. " * 20_000 + "You zorgblat.", 0.5)[0] >= 0.5
 
@@ -109,6 +109,7 @@ def test_long_clean_texts_stay_clean():
 def test_training_without_labels(spark):
     labels = spark.createDataFrame([(0, None), (None, 1)], "doc_id long, toxic int")
     assert train(documents(spark, ["text"]), labels).weights == {}
+    assert train(documents(spark, ["text"]).where("false"), labels).weights == {}
 
 
 def test_toxicity_on_held_out_documents(spark, sf001):
