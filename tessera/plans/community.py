@@ -1,4 +1,4 @@
-"""Jobs over the people who answer: whom to ask, and who comes back."""
+"""Jobs over the people who answer: whom to ask, who comes back, how long answers take, and who is linked to whom."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.operators.ranking import top_k_within
 from tessera.plans.posts import LANGS, user_language_scores
+from tessera.session import checkpointed
 from tessera.sources.tables import ANSWERS, QUESTIONS, kept_questions, read_table
 
 
@@ -56,6 +57,62 @@ def answerer_retention(answers: DataFrame) -> DataFrame:
     return counts.select("cohort_month", "months_since", "n_users", (F.col("n_users") / everyone).alias("share"))
 
 
+def answer_wait_curves(
+    questions: DataFrame, answers: DataFrame, languages: Sequence[str] = LANGS, hours: Sequence[int] = (1, 6, 24, 72, 168, 720)
+) -> DataFrame:
+    """The share of questions about each language that are answered within some hours, and how many are open longer.
+
+    Questions without an answer wait until the tables end; the Kaplan-Meier estimate takes them into account for as long as they were seen waiting. Waits are
+    counted per second up to the longest of the ``hours``, so however many questions there are, a language's curve is a bounded number of rows.
+    """
+    first = answers.groupBy(F.col("parent_id").alias("id")).agg(F.min("creation_date").alias("first"))
+    last = questions.select("creation_date").union(answers.select("creation_date")).agg(F.max("creation_date").alias("last")).first()["last"]
+    mentioned = kept_questions(questions).select("id", "creation_date", F.explode(T.mentioned_languages(T.mention_text(), languages)).alias("language"))
+    end = F.coalesce("first", F.lit(last).cast("timestamp_ntz"))
+    waited = F.greatest(F.timestamp_diff("SECOND", F.col("creation_date"), end), F.lit(0))
+    longest = 3600 * max(hours) + 1
+    waits = mentioned.join(first, "id", "left").groupBy("language", F.least(waited, F.lit(longest)).alias("wait")).agg(
+        F.count("*").alias("n"), F.count("first").alias("answered")
+    )
+    at_least = F.sum("n").over(Window.partitionBy("language").orderBy(F.desc("wait")))
+    steps = waits.withColumn("open", 1 - F.col("answered") / at_least).withColumn("hours", F.explode(F.array(*[F.lit(int(h)) for h in hours])))
+    within = F.col("wait") <= 3600 * F.col("hours")
+    return steps.groupBy("language", "hours").agg(
+        (1 - F.product(F.when(within, F.col("open")).otherwise(1.0))).alias("share_answered"),
+        F.sum(F.when(within, 0).otherwise(F.col("n"))).alias("n_open"),
+    ).select("language", "hours", "share_answered", "n_open")
+
+
+def community_core(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """For every user linked to others by answering: the number of links, and the core of the network that the user belongs to.
+
+    The core is the largest c for which some group has everyone linked to at least c others of it. Each user starts with the number of links as an
+    estimate and lowers it to the largest c for which c neighbours have an estimate of at least c. Once nothing changes all estimates are exact. Neighbours are
+    counted per estimate, so a user with very many links never becomes one long list.
+    """
+    asked = questions.where(F.col("owner_user_id").isNotNull()).select(F.col("id").alias("parent_id"), F.col("owner_user_id").alias("a"))
+    gave = answers.where(F.col("owner_user_id").isNotNull()).select("parent_id", F.col("owner_user_id").alias("b")).distinct()
+    pairs = asked.join(gave, "parent_id").where("a != b").select("a", "b")
+    links = checkpointed(pairs.union(pairs.select("b", "a")).distinct())
+    users = checkpointed(links.groupBy("a").agg(F.count("*").alias("n_links")))
+    cores, total = users.select("a", F.col("n_links").cast("int").alias("core")), None
+    while (now := cores.agg(F.sum("core")).first()[0]) != total:
+        total = now
+        near = links.join(cores.select(F.col("a").alias("b"), F.col("core").alias("other")), "b").join(cores, "a")
+        counts = near.groupBy("a", F.least("core", "other").alias("core")).agg(F.count("*").alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("core")))
+        cores = checkpointed(counts.select("a", F.least("core", at_least).cast("int").alias("core")).groupBy("a").agg(F.max("core").alias("core")))
+    return users.join(cores, "a").select(F.col("a").alias("user_id"), "n_links", "core")
+
+
+def run_answer_wait_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_wait_curves(read_table(spark, tables_dir, QUESTIONS), read_table(spark, tables_dir, ANSWERS))
+
+
+def run_community_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return community_core(read_table(spark, tables_dir, QUESTIONS), read_table(spark, tables_dir, ANSWERS))
+
+
 def run_experts_for_unanswered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experts_for_unanswered(read_table(spark, tables_dir, QUESTIONS), read_table(spark, tables_dir, ANSWERS))
 

@@ -508,6 +508,26 @@ def taxi_shifts(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
 # ---------------------------------------------------------------- runners over a tables folder
 
 
+def taxi_fleet_use(trips: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Taxis on duty and taxis with passengers at every full quarter of an hour at which any is on duty.
+
+    A taxi's shifts never overlap, so they are simply counted; its trips may, so a taxi counts once per moment.
+    """
+
+    def moments(rows: DataFrame, start: str, end: str) -> DataFrame:
+        """``taxi_id`` and the quarters of an hour since 1970 from ``start`` on and before ``end``."""
+        first, after = (F.ceil(epoch_seconds(F.col(c)) / 900).cast("int") for c in (start, end))
+        inside = rows.select("taxi_id", first.alias("first"), after.alias("after")).where("first < after")
+        return inside.select("taxi_id", F.explode(F.sequence("first", F.col("after") - 1)).alias("quarter"))
+
+    on_duty = moments(taxi_shifts(trips, gap_hours), "shift_start", "shift_end").groupBy("quarter").agg(F.count("*").alias("n_on_duty"))
+    current = taxi_trips_latest(trips, "taxi_id", "trip_start_timestamp", "trip_end_timestamp")
+    occupied = moments(current, "trip_start_timestamp", "trip_end_timestamp").distinct().groupBy("quarter").agg(F.count("*").alias("n"))
+    both = on_duty.join(occupied, "quarter", "left").withColumn("n_occupied", F.coalesce("n", F.lit(0).cast("long")))
+    moment = F.timestamp_add("MINUTE", F.col("quarter") * 15, ntz_literal(0))
+    return both.select(moment.alias("moment"), "n_on_duty", "n_occupied", (F.col("n_occupied") / F.col("n_on_duty")).alias("share_occupied"))
+
+
 def _t(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, TAXI_TRIPS)
 
@@ -576,6 +596,10 @@ def run_taxi_hourly_demand(spark, d):
     return taxi_hourly_demand(_t(spark, d))
 
 
+def run_taxi_fleet_use(spark, d):
+    return taxi_fleet_use(_t(spark, d))
+
+
 def run_taxi_demand_forecast(spark, d):
     return taxi_demand_forecast(_t(spark, d))
 

@@ -233,3 +233,10 @@ m AS (SELECT from_area, to_area, greatest(epoch(s) - epoch(e), 0) AS wait FROM o
 SELECT from_area, to_area, count(*)::BIGINT AS n_moves, count(*) / sum(count(*)) OVER (PARTITION BY from_area) AS share, avg(wait) AS mean_wait_s
 FROM m GROUP BY 1, 2
 """
+TAXI_FLEET_USE = f"""
+WITH m AS (SELECT unnest(generate_series((SELECT date_trunc('hour', min(trip_start_timestamp)) FROM taxi_trips),
+                                         (SELECT max(trip_end_timestamp) FROM taxi_trips), INTERVAL 15 MINUTE)) AS t),
+d AS (SELECT m.t, count(DISTINCT taxi_id) AS n FROM m JOIN ({TAXI_SHIFTS}) s ON s.shift_start <= m.t AND m.t < s.shift_end GROUP BY 1),
+o AS (SELECT m.t, count(DISTINCT taxi_id) AS n FROM m JOIN ({_LATEST}) l ON l.trip_start_timestamp <= m.t AND m.t < l.trip_end_timestamp GROUP BY 1)
+SELECT d.t AS moment, d.n::BIGINT AS n_on_duty, coalesce(o.n, 0)::BIGINT AS n_occupied, coalesce(o.n, 0) / d.n AS share_occupied FROM d LEFT JOIN o ON o.t = d.t
+"""

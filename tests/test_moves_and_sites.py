@@ -44,6 +44,15 @@ def test_forecast(spark):
     assert trips.taxi_demand_forecast(table.where("pickup_community_area is null")).count() == 0
 
 
+def test_fleet_use(spark):
+    table = trip_table(
+        spark, ("a", "2020-01-01 08:00", "2020-01-01 08:30", 1, 2), ("a", "2020-01-01 08:15", "2020-01-01 08:30", 1, 2), ("a", "2020-01-01 08:45", "2020-01-01 09:00", 1, 2),
+        ("b", "2020-01-01 08:20", "2020-01-01 08:31", None, 2), ("c", "2020-01-01 08:00", "2020-01-01 08:00", 1, 2), ("d", "2020-01-01 08:00", "2020-01-01 07:00", 1, 2),
+    )
+    got = [(r.moment.strftime("%H:%M"), r.n_on_duty, r.n_occupied, r.share_occupied) for r in trips.taxi_fleet_use(table).orderBy("moment").collect()]
+    assert got == [("08:00", 1, 1, 1.0), ("08:15", 1, 1, 1.0), ("08:30", 2, 1, 0.5), ("08:45", 1, 1, 1.0)]
+
+
 def readings(spark, *rows):
     """Readings from (county, site, monitor, hour, value) of one day."""
     day = dt.date(2010, 5, 1)
@@ -89,6 +98,7 @@ def test_the_worst_site_sets_the_county_index(spark):
 @pytest.mark.parametrize("job, sql", [
     (air.run_pm10_site_correlation, air_sql.PM10_SITE_CORRELATION), (air.run_pm10_county_daily_aqi, air_sql.PM10_COUNTY_DAILY_AQI),
     (trips.run_taxi_demand_forecast, trips_sql.TAXI_DEMAND_FORECAST), (trips.run_taxi_repositioning, trips_sql.TAXI_REPOSITIONING),
+    (trips.run_taxi_fleet_use, trips_sql.TAXI_FLEET_USE),
 ], ids=lambda c: getattr(c, "__name__", ""))
 def test_matches_statement(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)

@@ -87,6 +87,43 @@ def test_retention(spark):
     ]
 
 
+def test_waiting_for_answers(spark):
+    start = dt.datetime(2015, 1, 1)
+    waits = {1: 1800, 2: 7200, 3: None, 4: 90_000, 5: -60}  # seconds to the first answer; the third question is never answered
+    questions = spark.createDataFrame([(i, "java", "b", "t", start) for i in waits], "id long, title string, body string, tags string, creation_date timestamp_ntz")
+    answers = [(i, start + dt.timedelta(seconds=s)) for i, s in waits.items() if s is not None] + [(1, start + dt.timedelta(seconds=9000)), (99, start + dt.timedelta(hours=5))]
+    got = community.answer_wait_curves(questions, spark.createDataFrame(answers, "parent_id long, creation_date timestamp_ntz"), hours=(1, 2, 24, 30)).collect()
+    assert sorted((r.hours, round(r.share_answered, 9), r.n_open) for r in got) == [(1, 0.4, 3), (2, 0.6, 2), (24, 0.6, 2), (30, 0.8, 0)]
+
+
+def cores(pairs):
+    """Users and their cores, by taking away whoever has the fewest links left."""
+    near, found, core = {}, {}, 0
+    for a, b in pairs:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    links = {u: len(n) for u, n in near.items()}
+    while near:
+        user = min(near, key=lambda u: len(near[u]))
+        core = max(core, len(near[user]))
+        found[user] = (links[user], core)
+        for other in near.pop(user):
+            near[other].discard(user)
+    return found
+
+
+def test_community_core(spark):
+    rng = random.Random(2)
+    # Four users who all answer each other, a chain, and a star; then random links.
+    pairs = [(a, b) for a in range(4) for b in range(a)] + [(i, i + 1) for i in range(3, 20)] + [(50, i) for i in range(60, 90)]
+    pairs += [(rng.randint(100, 160), rng.randint(100, 160)) for _ in range(400)]
+    questions = spark.createDataFrame([(i, a) for i, (a, _) in enumerate(pairs)] + [(9999, None)], "id long, owner_user_id long")
+    answers = spark.createDataFrame([(i, b) for i, (_, b) in enumerate(pairs)] * 2 + [(9999, 1), (-5, 1), (0, None)], "parent_id long, owner_user_id long")
+    got = {r.user_id: (r.n_links, r.core) for r in community.community_core(questions, answers).collect()}
+    assert got == cores([p for p in pairs if p[0] != p[1]]) and got[0][1] == 3 and got[50] == (30, 1)
+    assert community.community_core(questions.where("false"), answers).count() == 0
+
+
 def test_word_sequences(spark):
     rows = [(1, "Go, go", "<p>go<code>x</code> go!</p> go", "t", 1), (2, "go", "go go", "t", 1), (3, "two", "words", "t", 1), (4, "go go", "go", None, 1)]
     questions = spark.createDataFrame(rows, QUESTION)
@@ -97,7 +134,7 @@ def test_word_sequences(spark):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (tags.run_suggest_tags, tags_sql.SUGGEST_TAGS), (community.run_experts_for_unanswered, community_sql.EXPERTS_FOR_UNANSWERED),
-    (community.run_answerer_retention, community_sql.ANSWERER_RETENTION), (posts.run_word_sequence_counts, posts_sql.WORD_SEQUENCE_COUNTS),
+    (community.run_answer_wait_curves, community_sql.ANSWER_WAIT_CURVES), (community.run_answerer_retention, community_sql.ANSWERER_RETENTION), (posts.run_word_sequence_counts, posts_sql.WORD_SEQUENCE_COUNTS),
 ], ids=lambda c: getattr(c, "__name__", ""))
 def test_matches_statement(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
