@@ -101,8 +101,10 @@ def components(source: DataFrame, texts: DataFrame, meeting: Callable[[list[tupl
     shared = members.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "print")).alias("first")).where("n > 1")
     shared = stored(shared.select("key", "first"), "buckets")
     places = stored(likely_in(members, shared, "key").join(shared, "key"), "places")
-    parts, number = F.ceil(F.col("total") / block).cast("int"), F.xxhash64("id", "print")
+    number = F.xxhash64("id", "print")
 
+    # A further task costs one more copy of the first text only, so these meetings are small.
+    parts = F.ceil(8 * F.col("total") / block).cast("int")
     pairs = places.where("id != first.id or print != first.print").select("first", "id", "print", "size").distinct()
     totals = pairs.groupBy("first").agg(F.sum("size").alias("total"))
     name = [F.col("first.id").alias("key"), F.col("first.print").alias("p")]
@@ -113,6 +115,7 @@ def components(source: DataFrame, texts: DataFrame, meeting: Callable[[list[tupl
     # Buckets whose members besides the first one are in more than one component.
     roots = stored(connected(links), "roots")
     rooted = places.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    parts = F.ceil(F.col("total") / block).cast("int")
     other_root = F.when(F.col("id") != F.col("first.id"), F.col("root"))
     open_keys = rooted.groupBy("key").agg(F.min(other_root).alias("low"), F.max(other_root).alias("high"), F.sum("size").alias("total")).where("low != high")
     blocks = rooted.join(open_keys.select("key", parts.alias("parts")), "key").withColumn("side", F.pmod(number, F.col("parts")).cast("int"))
