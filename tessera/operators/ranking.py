@@ -140,3 +140,18 @@ def with_previous(
     )
     rest = local.where(F.col("_local") > 1)
     return rest.unionByName(firsts).drop(SLICE, "_local", "_last")
+
+
+def with_sums_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], cols: Sequence[str], prefix: str = "before_", slices: int | None = None
+) -> DataFrame:
+    """Each row with the sums of ``cols`` over the rows before it in its group by ``order`` (a total order); 0 for a group's first row."""
+    sliced = slice_in_order(df, keys, order, slices)
+    zero = F.lit(0)
+    rows = Window.partitionBy(SLICE, *keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select("*", *[F.coalesce(F.sum(c).over(rows), zero).alias(f"_local_{c}") for c in cols])
+    parts = sliced.groupBy(*keys, SLICE).agg(*[F.sum(c).alias(f"_part_{c}") for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, SLICE, *[F.coalesce(F.sum(f"_part_{c}").over(earlier), zero).alias(f"_offset_{c}") for c in cols])
+    joined = join_null_safe(local, offsets, [*keys, SLICE])
+    return joined.select(*df.columns, *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(prefix + c) for c in cols])

@@ -13,10 +13,12 @@ at most one current reading per hour.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.geo import haversine_miles, is_number, latitude_band
+from tessera.functions.geo import EARTH_RADIUS_MILES, haversine_miles, is_number, latitude_band
 from tessera.functions.numeric import EXACT_SUM, float_truncate2, truncated_mean2
 from tessera.functions.time import epoch_seconds, hour_instant
 from tessera.operators.merge import compact, read_merged
@@ -316,6 +318,58 @@ def pm10_site_correlation(readings: DataFrame) -> DataFrame:
     return pairs.select("site_a", "site_b", "n_hours", "correlation", "mean_difference", miles.alias("distance_miles"))
 
 
+def _grid_around(sites: DataFrame, step: float, radius_miles: float) -> DataFrame:
+    """``sites`` with lat_no and lon_no of every grid point that can lie within the radius, and a few more.
+
+    One latitude at a time: the haversine formula, solved for the difference in longitude, gives how far a latitude's points reach. Around a pole that is
+    all of them, and across the 180th meridian they go on at the other side.
+    """
+    low, high = latitude_band(0.0, radius_miles)
+    top, side = int(90 / step + 1e-9), int(180 / step + 1e-9)
+    first, last = F.ceil((F.col("latitude") + low) / step), F.floor((F.col("latitude") + high) / step)
+    first, last = F.greatest(first, F.lit(-top)).cast("int"), F.least(last, F.lit(top)).cast("int")
+    rows = sites.where(first <= last).withColumn("lat_no", F.explode(F.sequence(first, last)))
+    # Cells of one year and latitude stay together from here on, so a fine grid is spread over all tasks without shuffling its points.
+    rows = rows.repartition(int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")), "year", "lat_no")
+    lat, at = F.radians("latitude"), F.radians(F.col("lat_no") * step)
+    # Slightly more, since near the poles the smallest rounding turns into many degrees of longitude.
+    reach = math.sin(min(math.pi, radius_miles / EARTH_RADIUS_MILES) / 2) ** 2 + 1e-12
+    share = F.try_divide(F.lit(reach) - F.pow(F.sin((lat - at) / 2), 2), F.cos(lat) * F.cos(at))
+    width = F.when(share < 1, F.degrees(2 * F.asin(F.sqrt(F.greatest(share, F.lit(0.0)))))).otherwise(180.0) + 1e-4
+
+    def numbers(turn: int) -> Column:
+        centre = F.col("longitude") + turn
+        start = F.greatest(F.ceil((centre - width) / step), F.lit(-side)).cast("int")
+        end = F.least(F.floor((centre + width) / step), F.lit(side)).cast("int")
+        return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
+
+    return rows.withColumn("lon_no", F.explode(F.array_distinct(F.concat(*[numbers(turn) for turn in (-360, 0, 360)]))))
+
+
+def pm10_map(readings: DataFrame, step: float = 0.1, radius_miles: float = 25.0) -> DataFrame:
+    """Each year's PM10 at the points of a regular grid, from the sites within ``radius_miles``.
+
+    Points lie at whole multiples of ``step`` degrees. A site's value is the mean of its current readings of the year. Nearer sites count more, by the inverse square of
+    their distance; sites on the point itself (within two millimetres) leave the others out. Points without a site in reach have no row.
+    """
+    usable = pm10_latest_readings(readings).where(is_number(F.col("sample_measurement")) & F.col("date_local").isNotNull())
+    exact = (F.sum(F.col("sample_measurement").cast(EXACT_SUM)) / F.count("*")).cast("double")
+    yearly = usable.groupBy(*SITE, F.year("date_local").alias("year")).agg(exact.alias("value"))
+    placed = yearly.join(_site_positions(readings).select(*SITE, "latitude", "longitude"), list(SITE)).drop(*SITE)
+    miles = haversine_miles(F.col("latitude"), F.col("longitude"), F.col("lat_no") * step, F.col("lon_no") * step)
+    near = _grid_around(placed, step, radius_miles).withColumn("miles", miles).where(F.col("miles") <= radius_miles)
+    on, value = F.col("miles") < 1e-6, F.col("value")
+    weight = F.when(~on, 1 / (F.col("miles") * F.col("miles")))
+    points = near.groupBy("year", "lat_no", "lon_no").agg(
+        F.avg(F.when(on, value)).alias("here"), F.min(F.when(on, value)).alias("here_low"), F.max(F.when(on, value)).alias("here_high"),
+        (F.sum(value * weight) / F.sum(weight)).alias("around"), F.min(value).alias("low"), F.max(value).alias("high"),
+        F.count("*").alias("n_sites"), F.min("miles").alias("nearest_miles"),
+    )
+    # Rounding must not carry a mean past the values it is made from.
+    mean = F.greatest(F.coalesce("here_low", "low"), F.least(F.coalesce("here_high", "high"), F.coalesce("here", "around")))
+    return points.select("year", "lat_no", "lon_no", mean.alias("avg_pm10"), "n_sites", "nearest_miles")
+
+
 # PM10 concentrations and the air quality index over each range, both ends included.
 AQI_RANGES = ((0, 54, 0, 50), (55, 154, 51, 100), (155, 254, 101, 150), (255, 354, 151, 200), (355, 424, 201, 300), (425, 604, 301, 500))
 
@@ -477,6 +531,10 @@ def run_pm10_site_correlation(spark, d):
     return pm10_site_correlation(_r(spark, d))
 
 
+def run_pm10_map(spark, d):
+    return pm10_map(_r(spark, d))
+
+
 def run_pm10_county_daily_aqi(spark, d):
     return pm10_county_daily_aqi(_r(spark, d))
 

@@ -189,3 +189,15 @@ i AS (SELECT *, round(CASE WHEN c <= 54 THEN c * 50 / 54 WHEN c <= 154 THEN 51 +
 SELECT state_code, county_code, day, max(aqi) AS aqi, arg_min(site_num, (-aqi, site_num)) AS site_num, count(*)::BIGINT AS n_sites
 FROM i GROUP BY 1, 2, 3
 """
+PM10_MAP = f"""
+WITH y AS (SELECT concat_ws('-', state_code, county_code, site_num) AS site, year(date_local)::INT AS year, avg(sample_measurement) AS v
+           FROM ({_LATEST}) l WHERE NOT isnan(sample_measurement) AND date_local IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT year, v, p.la, p.lo, 0.5 / cos(radians(p.la)) AS wide FROM y JOIN ({_PLACES}) p USING (site)),
+a AS (SELECT *, unnest(range(floor((la - 0.5) / 0.1)::INT, ceil((la + 0.5) / 0.1)::INT)) AS lat_no FROM s),
+g AS (SELECT *, unnest(range(floor((lo - wide) / 0.1)::INT, ceil((lo + wide) / 0.1)::INT)) AS lon_no FROM a),
+m AS (SELECT *, {_R_MILES} * 2 * asin(sqrt(pow(sin(radians(la - lat_no * 0.1::DOUBLE) / 2), 2)
+                + cos(radians(la)) * cos(radians(lat_no * 0.1::DOUBLE)) * pow(sin(radians(lo - lon_no * 0.1::DOUBLE) / 2), 2))) AS d FROM g)
+SELECT year, lat_no::INT AS lat_no, lon_no::INT AS lon_no,
+       coalesce(avg(v) FILTER (WHERE d < 1e-6), sum(v / (d * d)) / sum(1 / (d * d))) AS avg_pm10, count(*)::BIGINT AS n_sites, min(d) AS nearest_miles
+FROM m WHERE d <= 25 GROUP BY 1, 2, 3
+"""

@@ -19,10 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.geo import is_number
 from tessera.functions.numeric import cents, rate_per_minute
 from tessera.functions.time import epoch_seconds, hour_floor, ntz_literal, utc_seconds
 from tessera.operators.merge import compact, read_merged
-from tessera.operators.ranking import SLICE, join_null_safe, rank_within, rows_of_groups, slice_in_order, top_k, with_previous
+from tessera.operators.ranking import SLICE, join_null_safe, rank_within, rows_of_groups, slice_in_order, top_k, with_previous, with_sums_before
 from tessera.session import checkpointed
 from tessera.sources.commits import write_committed
 from tessera.sources.tables import TAXI_TRIPS, read_table, trip_legs
@@ -71,6 +72,34 @@ def taxi_rate_stats(trips: DataFrame) -> DataFrame:
     )
 
 
+def taxi_rate_culprits(trips: DataFrame, max_rate: float = 3.0) -> DataFrame:
+    """For each taxi that earns more than ``max_rate`` dollars a minute in total, the fewest records without which it does not.
+
+    A record's excess is its total less what its minutes may earn, so a taxi is plausible when its excesses sum to 0 or less, and the culprits are its
+    records with the largest ones (then by key, then the larger total) until the rest is plausible. All of this is exact: sums are
+    over sixty times the excess, in decimals. Every record counts on its own; copies are counted first and listed one by one.
+    ``max_rate`` has six decimals at most.
+    """
+    total, seconds = F.col("trip_total"), F.col("trip_seconds")
+    usable = trips.where(F.col("taxi_id").isNotNull() & is_number(total) & (F.abs(total) < float("inf")) & seconds.isNotNull())
+    allowed = F.lit(str(max_rate)).cast("decimal(12,6)") * seconds.cast("decimal(19,0)")
+    over = (total.cast("decimal(20,2)") * F.lit(60) - allowed).cast("decimal(32,6)")
+    rows = usable.select("taxi_id", "unique_key", "trip_total", "trip_seconds", over.alias("over"))
+    suspects = rows.groupBy("taxi_id").agg(F.sum("over").alias("taxi_over")).where("taxi_over > 0")
+    # Removing a record without an excess never helps.
+    counted = rows.where("over > 0").groupBy(*rows.columns).agg(F.count("*").alias("copies")).join(suspects, "taxi_id")
+    counted = counted.withColumn("copies_over", (F.col("over") * F.col("copies")).cast("decimal(38,6)"))
+    order = [F.desc("over"), F.asc("unique_key"), F.desc("trip_total")]
+    placed = with_sums_before(counted, ["taxi_id"], order, ["copies", "copies_over"])
+    placed = placed.withColumn("rest", F.col("taxi_over") - F.col("before_copies_over")).where("rest > 0")
+    needed = F.least("copies", F.expr("rest div over + IF(rest % over > 0, 1, 0)"))
+    culprits = placed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), needed)))
+    return culprits.select(
+        "taxi_id", (F.col("before_copies") + F.col("copy")).cast("int").alias("rank"), "unique_key", "trip_total", "trip_seconds",
+        (F.col("over").cast("double") / 60).alias("excess"),
+    )
+
+
 def approx_taxi_rate_quantiles(
     trips: DataFrame,
     probabilities: Sequence[float] = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99),
@@ -540,6 +569,10 @@ def run_taxi_rate_stats(spark, d):
     return taxi_rate_stats(_t(spark, d))
 
 
+def run_taxi_rate_culprits(spark, d):
+    return taxi_rate_culprits(_t(spark, d))
+
+
 def run_approx_taxi_rate_quantiles(spark, d):
     return approx_taxi_rate_quantiles(_t(spark, d))
 

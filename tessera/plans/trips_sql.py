@@ -240,3 +240,10 @@ d AS (SELECT m.t, count(DISTINCT taxi_id) AS n FROM m JOIN ({TAXI_SHIFTS}) s ON
 o AS (SELECT m.t, count(DISTINCT taxi_id) AS n FROM m JOIN ({_LATEST}) l ON l.trip_start_timestamp <= m.t AND m.t < l.trip_end_timestamp GROUP BY 1)
 SELECT d.t AS moment, d.n::BIGINT AS n_on_duty, coalesce(o.n, 0)::BIGINT AS n_occupied, coalesce(o.n, 0) / d.n AS share_occupied FROM d LEFT JOIN o ON o.t = d.t
 """
+TAXI_RATE_CULPRITS = """
+WITH r AS (SELECT taxi_id, unique_key, trip_total, trip_seconds, trip_total::DECIMAL(18, 2) * 60 - 3 * trip_seconds AS over FROM taxi_trips
+           WHERE taxi_id IS NOT NULL AND isfinite(trip_total) AND trip_seconds IS NOT NULL),
+s AS (SELECT *, row_number() OVER w AS rank, sum(over) OVER (PARTITION BY taxi_id) - sum(over) OVER w + over AS rest
+      FROM r WINDOW w AS (PARTITION BY taxi_id ORDER BY over DESC, unique_key, trip_total DESC ROWS UNBOUNDED PRECEDING))
+SELECT taxi_id, rank::INT AS rank, unique_key, trip_total, trip_seconds, over / 60 AS excess FROM s WHERE rest > 0
+"""
