@@ -30,14 +30,14 @@ def _terms(text: Column) -> Column:
 def write_question_index(questions: DataFrame, folder: str) -> None:
     """Write the word index of all kept questions to the new folder ``folder``.
 
-    ``postings`` has one row for each word of a question: how often it occurs (``n``) and how many words the question has. It is ordered by word, so a search reads
-    only the parts of the files that hold its words; a word of nearly every question fills several files. ``totals`` has the numbers of questions and of words.
+    ``postings`` has one row for each word of a question: how often it occurs (``n``) and how many words the question has. Each file is ordered by word, so a
+    search reads only the pages that hold its words; the questions of a frequent word are spread evenly over all files. ``totals`` has the numbers of questions and of words.
     """
     kept = kept_questions(questions)
     words = kept.select("id", _terms(T.mention_text()).alias("terms")).select("id", F.size("terms").alias("length"), F.explode("terms").alias("word"))
     postings = words.groupBy("word", "id", "length").agg(F.count("*").alias("n"))
     path = os.path.join(folder, "postings")
-    postings.repartitionByRange("word", "id").sortWithinPartitions("word", "id").write.parquet(path)
+    postings.sortWithinPartitions("word", "id").write.parquet(path)
     n_words = questions.sparkSession.read.parquet(path).agg(F.lit("words").alias("name"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     kept.agg(F.lit("questions").alias("name"), F.count("*").alias("n")).union(n_words).write.parquet(os.path.join(folder, "totals"))
 
