@@ -82,6 +82,14 @@ def test_site_correlation(spark):
     assert got["1", "9"].distance_miles is None and got["1", "3"].n_hours == 1
 
 
+def test_site_correlation_broadcasts_no_hours(spark, tmp_path, capsys):
+    # Only a table in files has a size that Spark could take for small.
+    readings(spark, *[("1", site, 1, h, float(h)) for site in "12" for h in range(4)]).write.parquet(str(tmp_path / "readings"))
+    air.pm10_site_correlation(spark.read.parquet(str(tmp_path / "readings"))).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [date_gmt" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_air_quality_index(spark):
     values = {-3.0: 0, 0.0: 0, 54.0: 50, 55.0: 51, 154.0: 100, 155.0: 101, 200.0: 123, 254.0: 150, 255.0: 151, 354.0: 200, 355.0: 201, 424.0: 300, 425.0: 301, 604.0: 500, 605.0: 500}
     table = readings(spark, *[(str(i), "1", 1, 0, v) for i, v in enumerate(values)])
