@@ -105,10 +105,11 @@ def test_similar_documents(spark):
     for _ in texts:
         for i, j in links:
             classes[i] = classes[j] = min(classes[i], classes[j])
-    # Tiny blocks make every bucket meet in pairs of blocks.
-    for size in (4_000_000, 2_000):
-        got = similar_documents(documents(spark, texts), block_chars=size).collect()
+    # Tiny blocks make every bucket meet in pairs of blocks, and leave some blocks empty.
+    for size in (4_000_000, 2_000, 50):
+        got = similar_documents(documents(spark, texts), block_chars=size, counted=True).collect()
         assert {r.doc_id: r.class_id for r in got} == dict(enumerate(classes))
+        assert {r.doc_id: r.n_links for r in got} == {i: sum(a == i for a, _ in links) for i in range(len(texts))}
         # All pairs shown are links, and together they connect every class.
         pairs = [(r.doc_id, other) for r in got for other in r.linked_to]
         assert set(pairs) <= links
@@ -119,6 +120,19 @@ def test_similar_documents(spark):
         assert shown == classes
 
 
+def test_pairs_exactly_at_the_threshold_are_linked():
+    # Fourteen of 25 runs are shared, and 0.56 * 25 is a little more than 14 in floating-point numbers.
+    shared = [f"s{i}" for i in range(18)]
+    texts = [" ".join([*shared, *(f"{side}{i}" for i in range(n))]) for side, n in (("a", 5), ("b", 6))]
+    members = [(i, i, 0, t.encode()) for i, t in enumerate(texts)]
+    assert list(_Texts(members, 0.56, 1e-15, 120).links()) == [(0, 1)]
+
+
+def test_bands_miss_no_pair_at_the_threshold():
+    defaults = {name: p.default for name, p in signature(similar_documents).parameters.items()}
+    assert (1 - 0.8 ** defaults["rows"]) ** defaults["bands"] < 1e-12
+
+
 def test_many_near_copies_take_little_time():
     base = prose(4, 150).split()
     texts = [" ".join([*base[: i % 150], f"edit{i}", *base[i % 150 :]]) for i in range(10_000)]
