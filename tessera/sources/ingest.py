ingest_taxi_trips: parse each line once and count while writing

Symptom: loading 1,010,958 trip lines took 1912 CPU seconds a GB and read 6,062,452 rows.
Evidence: the filters on the parsed fields were moved below the parse, so the plan of the table called from_json 18 times and that of the quarantine 17 times; three more scans only counted rows. The stages that write them took 46 and 31 s of task time.
Fix: lines and written rows are counted by the writes themselves, between the parse and the filters, and the quarantine reads the input again only if a line is missing from the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.66 -> 8.93 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5441 -> 1657 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 76.25 -> 53.88 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1020 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 8.79 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,9 +9,9 @@ every data line ends up either in the typed table or in quarantine.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +50,20 @@ PM10_SCHEMA = T.StructType([
 
 @dataclass
 class Ingested:
-    """A typed table, the raw lines that could not be typed, and all data lines of the input."""
+    """All data lines of the input, parsed; which of them could not be typed; and what is kept of typed and of other lines."""
 
-    table: DataFrame
-    quarantine: DataFrame
     lines: DataFrame
+    failed: Column
+    typed: list[Column]
+    untyped: list[Column]
+
+    @property
+    def table(self) -> DataFrame:
+        return self.lines.where(~self.failed).select(*self.typed)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.lines.where(self.failed).select(*self.untyped)
 
     @property
     def readings(self) -> DataFrame:
@@ -101,15 +110,11 @@ def read_pm10_csv(spark: SparkSession, path: str) -> Ingested:
     parsed = lines.select(F.col("value").alias("raw_line"), F.from_csv("value", schema.simpleString(), options).alias("r"))
     header = ",".join(f.name for f in PM10_SCHEMA.fields)
     data = parsed.where(F.regexp_replace("raw_line", r'[\s"]', "") != F.lit(header))
-    good = data.where(F.col(f"r.{CORRUPT}").isNull()).select(
-        *[_trimmed_or_null(F.col(f"r.{f.name}")).alias(f.name) if isinstance(f.dataType, T.StringType)
-          else F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
-    )
+    typed = [_trimmed_or_null(F.col(f"r.{f.name}")).alias(f.name) if isinstance(f.dataType, T.StringType)
+             else F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
     # Quarantined lines keep whatever fields did parse next to the raw text, for diagnosis.
-    bad = data.where(F.col(f"r.{CORRUPT}").isNotNull()).select(
-        "raw_line", *[F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
-    )
-    return Ingested(good, bad, data.select("raw_line"))
+    untyped = [F.col("raw_line"), *[F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]]
+    return Ingested(data, F.col(f"r.{CORRUPT}").isNotNull(), typed, untyped)
 
 
 # ---------------------------------------------------------------- JSON Lines
@@ -147,10 +152,8 @@ def _conform(lines: DataFrame, spec: dict[str, str], required: tuple[str, ...])
             failed = failed | ~present
         if kind != "text":
             failed = failed | (present & F.col(f).isNull())
-    flagged = typed.withColumn("_failed", failed)
-    good = flagged.where(~F.col("_failed")).select(*spec.keys())
-    bad = flagged.where(F.col("_failed")).select("raw_line")
-    return Ingested(good, bad, lines.select("raw_line"))
+    flagged = typed.select("raw_line", *spec, failed.alias("_failed"))
+    return Ingested(flagged, F.col("_failed"), [F.col(f) for f in spec], [F.col("raw_line")])
 
 
 ANSWER_SPEC = {"id": "long", "parent_id": "long", "owner_user_id": "long", "score": "long", "creation_date": "timestamp"}
@@ -173,10 +176,8 @@ def read_answers_jsonl(spark: SparkSession, path: str) -> Ingested:
 def read_questions_jsonl(spark: SparkSession, path: str) -> Ingested:
     """Question exports with every value quoted; rows lacking title, body or tags are kept and flagged."""
     got = _conform(_json_lines(spark, path, list(QUESTION_SPEC)), QUESTION_SPEC, ("id",))
-    flagged = got.table.withColumn(
-        "incomplete", F.col("title").isNull() | F.col("body").isNull() | F.col("tags").isNull()
-    )
-    return Ingested(flagged, got.quarantine, got.lines)
+    incomplete = F.col("title").isNull() | F.col("body").isNull() | F.col("tags").isNull()
+    return replace(got, typed=[*got.typed, incomplete.alias("incomplete")])
 
 
 def read_trips_jsonl(spark: SparkSession, path: str) -> Ingested:
@@ -187,13 +188,11 @@ def read_trips_jsonl(spark: SparkSession, path: str) -> Ingested:
     """
     required = ("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp")
     got = _conform(_json_lines(spark, path, list(TRIP_SPEC)), TRIP_SPEC, required)
-    table = got.table.select(
-        "unique_key", "taxi_id",
-        F.col("trip_start_timestamp").alias("pickup_ts"), F.col("trip_end_timestamp").alias("dropoff_ts"),
-        F.col("pickup_community_area").alias("pickup_area"), F.col("dropoff_community_area").alias("dropoff_area"),
-        "trip_seconds", "trip_total",
-    )
-    return Ingested(table, got.quarantine, got.lines)
+    names = {
+        "trip_start_timestamp": "pickup_ts", "trip_end_timestamp": "dropoff_ts",
+        "pickup_community_area": "pickup_area", "dropoff_community_area": "dropoff_area",
+    }
+    return replace(got, typed=[F.col(f).alias(names.get(f, f)) for f in TRIP_SPEC])
 
 
 # ---------------------------------------------------------------- word lists and text sinks
@@ -223,12 +222,21 @@ def write_lines(df: DataFrame, column: str, folder: str) -> None:
 # ---------------------------------------------------------------- write and report
 
 
+def _write_counted(df: DataFrame, folder: str) -> int:
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
+    return rows.get["n"]
+
+
 def write_ingested(got: Ingested, out_dir: str, name: str) -> IngestReport:
-    """Write the typed table and the quarantine under ``out_dir``, count both from what was written, and count the input's lines."""
-    spark = got.table.sparkSession
-    table_dir, bad_dir = os.path.join(out_dir, name), os.path.join(out_dir, f"{name}_quarantine")
-    got.table.write.mode("errorifexists").parquet(table_dir)
-    got.quarantine.write.mode("errorifexists").parquet(bad_dir)
-    written = spark.read.parquet(table_dir).count()
-    quarantined = spark.read.parquet(bad_dir).count()
-    return IngestReport(got.lines.count(), written, quarantined)
+    """Write the typed table and the quarantine under ``out_dir``; the input's lines and the rows of both are counted on the way.
+
+    Lines are counted between parsing and the split into good and bad ones. This also keeps Spark from
+    moving the split's condition, and with it another parse for every field it tests, below that point.
+    The input is read again for the quarantine only if some line is missing from the table.
+    """
+    read = Observation()
+    counted = replace(got, lines=got.lines.observe(read, F.count(F.lit(1)).alias("n")))
+    written = _write_counted(counted.table, os.path.join(out_dir, name))
+    bad = counted.quarantine if written < read.get["n"] else counted.quarantine.limit(0)
+    return IngestReport(read.get["n"], written, _write_counted(bad, os.path.join(out_dir, f"{name}_quarantine")))

@@ -5,8 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tessera.sources.ingest import PM10_SCHEMA, read_answers_jsonl, read_pm10_csv, read_trips_jsonl, read_word_list
+from tessera.sources.ingest import (
+    PM10_SCHEMA, IngestReport, read_answers_jsonl, read_pm10_csv, read_questions_jsonl, read_trips_jsonl, read_word_list, write_ingested,
+)
 
 HEADER = ",".join(f.name for f in PM10_SCHEMA.fields)
 
@@ -82,3 +86,63 @@ def test_times_without_zone_keep_their_wall_clock(spark, tmp_path, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.creation_date for r in rows] == [dt.datetime(2015, 3, 8, 2, 30)]
+
+
+TRIP = '{"unique_key": "k", "taxi_id": "t", "trip_start_timestamp": "1481074200", "trip_end_timestamp": "1481075100"%s}'
+READERS = {
+    "trips": (read_trips_jsonl, [TRIP % "", TRIP % ', "trip_total": "12.5"'], TRIP % ', "trip_seconds": "9OO"'),
+    "readings": (read_pm10_csv, [HEADER, _line(), _line(poc="2")], _line(value="x7")),
+}
+
+
+@pytest.mark.parametrize("kind", READERS)
+@pytest.mark.parametrize("n_bad", [0, 1])
+def test_lines_are_parsed_once_for_the_table_and_again_only_if_some_failed(spark, tmp_path, monkeypatch, kind, n_bad):
+    read, good, bad = READERS[kind]
+    _write(tmp_path / "in", "a", [*good, *[bad] * n_bad])
+    got = read(spark, str(tmp_path / "in"))
+    seen, plans, parquet = spark.sparkContext.accumulator(0), [], DataFrameWriter.parquet
+
+    def look(line):
+        seen.add(1)
+        return True
+
+    def spied(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, *args, **kwargs)
+
+    got.lines = got.lines.where(F.udf(look, "boolean")("raw_line"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", spied)
+    assert write_ingested(got, str(tmp_path / "out"), kind) == IngestReport(2 + n_bad, 2, n_bad)
+    assert seen.value == (2 + n_bad) * (1 + n_bad)
+    assert [p.count("from_json(") + p.count("from_csv(") for p in plans] == [1, n_bad]
+    assert [r.raw_line for r in spark.read.parquet(str(tmp_path / "out" / f"{kind}_quarantine")).collect()] == [bad] * n_bad
+
+
+def test_odd_json_lines_are_typed_or_kept_aside(spark, tmp_path):
+    # Made up for the test: nulls, repeated and nested fields, lines cut short, other kinds of JSON.
+    good = [
+        TRIP % "", TRIP % "", TRIP % ', "trip_total": null', TRIP % ', "taxi_id": "u"', TRIP % ', "other": {"a": [1]}', TRIP % ', "trip_seconds": 90',
+        TRIP % "" + " and more", "  " + TRIP % "",
+    ]
+    bad = [
+        TRIP % ', "trip_total": ""', TRIP % ', "pickup_community_area": {"a": 1}', (TRIP % "")[:-1], (TRIP % "")[:60], "null", "[]", "{}", "7", '"text"',
+        TRIP.replace('"k"', "null") % "", TRIP.replace("1481074200", "1E40") % "",
+    ]
+    _write(tmp_path / "in", "a", [*good, "", " \t ", *bad])
+    report = write_ingested(read_trips_jsonl(spark, str(tmp_path / "in")), str(tmp_path / "out"), "trips")
+    kept = spark.read.parquet(str(tmp_path / "out" / "trips_quarantine"))
+    assert sorted(r.raw_line for r in kept.collect()) == sorted(bad)
+    assert report == IngestReport(len(good) + len(bad), len(good), len(bad))
+
+
+@pytest.mark.parametrize("lines", [None, [], ["", "  "]])
+def test_inputs_without_data_lines_give_empty_tables(spark, tmp_path, lines):
+    (tmp_path / "in").mkdir()
+    if lines is not None:
+        _write(tmp_path / "in", "a", lines)
+    for read in (read_trips_jsonl, read_questions_jsonl, read_pm10_csv):
+        got, out = read(spark, str(tmp_path / "in")), str(tmp_path / read.__name__)
+        assert write_ingested(got, out, "t") == IngestReport(0, 0, 0)
+        for df, name in ((got.table, "t"), (got.quarantine, "t_quarantine")):
+            assert spark.read.parquet(f"{out}/{name}").dtypes == df.dtypes
