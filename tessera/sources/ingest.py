ingest_pm10_csv: trim each field once, leave lines as they are to find headers

Symptom: loading 872,549 CSV lines took 10058 CPU seconds a GB and read 5,222,178 rows.
Evidence: three scans only counted rows; without them it still took 7525 and the table's stage 43 s of task time. There, two patterns rewrote every line just to see if it was blank or a header, and each of the 15 text fields was trimmed twice.
Fix: match blank lines and headers in place, where the pattern gives up early, and use nullif, which trims a field once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 649 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 5.36 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6705 -> 2937 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.15 -> 32.25 GB, longest task 93 -> 100 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1297 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 5.36 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -81,8 +81,11 @@ class IngestReport:
 
 
 def _trimmed_or_null(c: Column) -> Column:
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t != "", t)
+    return F.nullif(F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit(""))
+
+
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
 
 
 # ---------------------------------------------------------------- PM10 CSV
@@ -106,10 +109,11 @@ def read_pm10_csv(spark: SparkSession, path: str) -> Ingested:
         "ignoreTrailingWhiteSpace": "true",
         "dateFormat": "yyyy-MM-dd",
     }
-    lines = spark.read.text(path).where(F.regexp_replace("value", r"\s", "") != "")
-    parsed = lines.select(F.col("value").alias("raw_line"), F.from_csv("value", schema.simpleString(), options).alias("r"))
-    header = ",".join(f.name for f in PM10_SCHEMA.fields)
-    data = parsed.where(F.regexp_replace("raw_line", r'[\s"]', "") != F.lit(header))
+    # A header may have blanks and quotes anywhere. The pattern gives up at the first other character of a data line.
+    gap = r'[\s"]*'
+    header = f"^{gap}{gap.join(','.join(PM10_SCHEMA.names))}{gap}\\z"
+    lines = _filled_lines(spark, path).where(~F.col("value").rlike(header))
+    data = lines.select(F.col("value").alias("raw_line"), F.from_csv("value", schema.simpleString(), options).alias("r"))
     typed = [_trimmed_or_null(F.col(f"r.{f.name}")).alias(f.name) if isinstance(f.dataType, T.StringType)
              else F.col(f"r.{f.name}").alias(f.name) for f in PM10_SCHEMA.fields]
     # Quarantined lines keep whatever fields did parse next to the raw text, for diagnosis.
@@ -122,8 +126,7 @@ def read_pm10_csv(spark: SparkSession, path: str) -> Ingested:
 
 def _json_lines(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    lines = spark.read.text(path).where(F.regexp_replace("value", r"\s", "") != "")
-    return lines.select(F.col("value").alias("raw_line"), F.from_json("value", schema).alias("r"))
+    return _filled_lines(spark, path).select(F.col("value").alias("raw_line"), F.from_json("value", schema).alias("r"))
 
 
 def _typed(field: str, kind: str) -> Column:

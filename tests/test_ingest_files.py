@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.sources.ingest import (
     PM10_SCHEMA, IngestReport, read_answers_jsonl, read_pm10_csv, read_questions_jsonl, read_trips_jsonl, read_word_list, write_ingested,
@@ -146,3 +147,23 @@ def test_inputs_without_data_lines_give_empty_tables(spark, tmp_path, lines):
         assert write_ingested(got, out, "t") == IngestReport(0, 0, 0)
         for df, name in ((got.table, "t"), (got.quarantine, "t_quarantine")):
             assert spark.read.parquet(f"{out}/{name}").dtypes == df.dtypes
+
+
+def test_odd_csv_lines_are_typed_dropped_or_kept_aside(spark, tmp_path):
+    # Made up for the test: headers with blanks and quotes, lines that only resemble a header, blank and quoted fields.
+    names = HEADER.split(",")
+    headers = [HEADER, ",".join(f'"{n}"' for n in names), "\t" + " , ".join(names) + "  ", HEADER.replace("_", ' "_ ')]
+    near = [HEADER.removesuffix(",date_of_last_change"), HEADER.upper(), HEADER + ",", HEADER + "\u0085", "\u00a0"]
+    good = [_line(), _line(), _line(method='"\t Two  words "'), _line(method='"  "'), _line(method='""'), _line(method="\u00a0"), _line(state='"0""6"')]
+    _write(tmp_path / "in", "a", [*headers, "", " \t ", *near, *good])
+    got = read_pm10_csv(spark, str(tmp_path / "in"))
+    assert write_ingested(got, str(tmp_path / "out"), "t") == IngestReport(len(near) + len(good), len(good), len(near))
+    rows = spark.read.parquet(str(tmp_path / "out" / "t")).collect()
+    assert [r.method_name for r in rows] == ["Method, with comma"] * 2 + ["Two  words", None, None, "\u00a0", "Method, with comma"]
+    assert sorted(r.raw_line for r in spark.read.parquet(str(tmp_path / "out" / "t_quarantine")).collect()) == sorted(near)
+
+
+def test_each_text_field_is_trimmed_once_and_lines_are_not_rewritten(spark, tmp_path):
+    _write(tmp_path, "a", [HEADER, _line()])
+    plan = read_pm10_csv(spark, str(tmp_path)).table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == sum(isinstance(f.dataType, StringType) for f in PM10_SCHEMA)
